@@ -14,8 +14,10 @@ from pyspark.sql.types import StringType
 from orderlens.functions.dates import parse_date
 from orderlens.functions.markers import null_if_marker, nullify_markers
 from orderlens.operators import cleaning, quality
-from orderlens.plans import analyses, reports
-from orderlens.sources.tables import read_day_labels, read_order_lines
+from orderlens.plans import analyses, incremental, landing, reports
+from orderlens.session import job_location
+from orderlens.sinks import tables
+from orderlens.sources.tables import read_day_labels, read_landed_files, read_order_lines
 
 
 def cleaned_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -151,3 +153,95 @@ def loss_making_products(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_lines_by_sub_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.negative_lines_by(cleaned_orders(spark, root), "sub_category")
+
+
+# Tables written by the load jobs (names in the session catalog).
+ORDERS_TABLE = "orders"
+ORDERS_BY_MONTH_TABLE = "orders_by_month"
+LANDED_ORDERS_TABLE = "landed_orders"
+
+
+def orders_table_replace(spark: SparkSession, root: str, table: str = ORDERS_TABLE) -> DataFrame:
+    """Replace the orders table with the cleaned order lines and read it back."""
+    return tables.replace_table(cleaned_orders(spark, root), table)
+
+
+def orders_partitioned_write(spark: SparkSession, root: str, table: str = ORDERS_BY_MONTH_TABLE) -> DataFrame:
+    """Replace a copy of the orders table partitioned by order year and month."""
+    return tables.replace_partitioned_table(cleaned_orders(spark, root), table)
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the plain landed CSV files."""
+    return landing.csv_cells(read_landed_files(spark, root))
+
+
+def zip_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the landed ZIP archives, with unreadable archives reported."""
+    return landing.zip_cells(read_landed_files(spark, root))
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised header names per landed file, with collisions flagged."""
+    return landing.normalized_headers(read_landed_files(spark, root))
+
+
+def require_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns missing from each readable landed file."""
+    return landing.required_columns_check(read_landed_files(spark, root))
+
+
+def parse_dates_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """The order-date layout chosen for each landed file, and its date range."""
+    return landing.date_layouts(read_landed_files(spark, root))
+
+
+def landed_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files the load rejects or skips, with the reason."""
+    load = landing.plan_load(read_landed_files(spark, root))
+    return load.quarantine
+
+
+def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: loaded, rejected or skipped, and the rows it adds."""
+    load = landing.plan_load(read_landed_files(spark, root))
+    return load.audit
+
+
+def landed_file_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing cells per raw header of each readable landed file."""
+    return landing.file_profile(read_landed_files(spark, root))
+
+
+def orders_etl_replace_load(spark: SparkSession, root: str, table: str = LANDED_ORDERS_TABLE) -> DataFrame:
+    """Load every landed extract and replace the orders table with the clean rows.
+
+    Rejected and skipped files are written to ``<table>_quarantine``; the per-file
+    profile, the negative-value warning and the summary are logged.
+    """
+    load = landing.plan_load(read_landed_files(spark, root))
+    orders = load.orders
+    tables.replace_table(load.quarantine, f"{table}_quarantine")
+    stored = tables.replace_table(orders, table)
+    landing.report_load(load, stored)
+    return stored
+
+
+def incremental_append_load(
+    spark: SparkSession, root: str, cutoff: str = "2023-01-01 00:00:00", table_dir: str | None = None
+) -> DataFrame:
+    """Build the orders table from the files landed before ``cutoff``, then append the
+    files landed from ``cutoff`` on; each file is loaded once, also across restarts.
+
+    The state folder is derived from the input path unless ``table_dir`` is given, so
+    rerunning the job resumes where it stopped.
+    """
+    files = read_landed_files(spark, root)
+    table_dir = table_dir or job_location(spark, "incremental_append_load", root)
+    cut = F.lit(cutoff).cast("timestamp")
+    incremental.append_files(files.where(F.col("modification_time") < cut), table_dir)
+    incremental.append_files(files.where(F.col("modification_time") >= cut), table_dir)
+    stored = incremental.read_orders(spark, table_dir)
+    if stored is None:
+        return spark.createDataFrame([], landing.LOADED_SCHEMA)
+    return stored.select(*landing.LOADED_COLUMNS)
