@@ -9,4 +9,6 @@ Every operator takes and returns a ``pyspark.sql.DataFrame`` and is planned by
 Catalyst; the only Python running on executors is the CSV/ZIP cell parser.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming"]

@@ -237,7 +237,7 @@ def incremental_append_load(
     rerunning the job resumes where it stopped.
     """
     files = read_landed_files(spark, root)
-    table_dir = table_dir or job_location(spark, "incremental_append_load", root)
+    table_dir = table_dir or job_location(spark, "incremental_append_load", root, landing.LOADED_SCHEMA)
     cut = F.lit(cutoff).cast("timestamp")
     incremental.append_files(files.where(F.col("modification_time") < cut), table_dir)
     incremental.append_files(files.where(F.col("modification_time") >= cut), table_dir)

@@ -40,8 +40,14 @@ def state_root(spark: SparkSession) -> str:
 
 
 def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, so that a rerun resumes its state."""
-    digest = hashlib.sha256("\x00".join(inputs).encode()).hexdigest()[:16]
+    """A stable folder for one job over given inputs, so that a rerun resumes its state.
+
+    The package version is part of the key: a new release starts with fresh state
+    rather than resuming from state an older release wrote.
+    """
+    from orderlens import __version__
+
+    digest = hashlib.sha256("\x00".join((__version__, *inputs)).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/{job}/{digest}"
 
 
