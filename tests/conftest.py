@@ -16,8 +16,11 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="orderlens-test-warehouse-")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.sql.warehouse.dir", warehouse)
+        .config("spark.ui.showConsoleProgress", "false")
         .appName("orderlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
