@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,16 @@ def table_folder(spark: SparkSession, name: str, root: str | None = None) -> str
     return f"{base}/{name.replace('.', '/')}"
 
 
+def _plain_path(path: str) -> str:
+    """A local path without its ``file:`` scheme; other schemes are kept as they are."""
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
+
+
 def _refuse_source(df: DataFrame, folder: str) -> None:
-    target = folder.rstrip("/").removeprefix("file:")
+    target = _plain_path(folder)
     for path in df.inputFiles():
-        if path.removeprefix("file:").startswith(target + "/") or path.removeprefix("file:") == target:
+        path = _plain_path(path)
+        if path == target or path.startswith(target + "/"):
             raise ValueError(f"refusing to replace table stored at {folder}: the job reads it as its source")
 
 
