@@ -125,6 +125,7 @@ def transform_orders(
     markers: tuple[str, ...] = NULL_MARKERS,
     date_format: str | None = None,
     report: bool = True,
+    keep_inputs: bool = False,
 ) -> DataFrame:
     """Clean raw order lines; every row is kept.
 
@@ -132,7 +133,8 @@ def transform_orders(
     pricing, parse ``order_date`` with one layout for the column, and drop the pricing
     inputs. Other columns pass through in their order; the derived columns come last.
     With ``report`` the negative sale and profit counts are logged as a warning, from
-    the same aggregate that picks the date layout.
+    the same aggregate that picks the date layout. ``keep_inputs`` keeps the pricing
+    inputs, for models that may use list price and discount but not cost.
     """
     require_columns(raw, REQUIRED_COLUMNS)
     priced = derive_pricing(nullify_markers(raw, markers))
@@ -143,4 +145,4 @@ def transform_orders(
             _warn_negatives(survey)
     if date_format is not None:
         priced = priced.withColumn("order_date", parse_date(F.col("order_date"), date_format))
-    return priced.drop(*PRICING_INPUTS)
+    return priced if keep_inputs else priced.drop(*PRICING_INPUTS)

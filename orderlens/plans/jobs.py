@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderlens.functions.dates import parse_date
+from orderlens.functions.dates import parse_date, year_month
 from orderlens.functions.markers import null_if_marker, nullify_markers
-from orderlens.operators import cleaning, quality
-from orderlens.plans import analyses, incremental, landing, reports
+from orderlens.operators import approx, cleaning, models, quality
+from orderlens.plans import analyses, incremental, landing, reports, suite
 from orderlens.session import job_location
 from orderlens.sinks import tables
 from orderlens.sources.tables import read_day_labels, read_landed_files, read_order_lines
@@ -245,3 +245,54 @@ def incremental_append_load(
     if stored is None:
         return spark.createDataFrame([], landing.LOADED_SCHEMA)
     return stored.select(*landing.LOADED_COLUMNS)
+
+
+def approx_distinct_customers_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers per region, with exact line counts."""
+    return approx.approx_distinct_by(cleaned_orders(spark, root), "region", "customer_id", "approx_customers").select(
+        "region", "approx_customers", "order_count"
+    )
+
+
+def approx_distinct_products_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products sold per year-month, with exact line counts."""
+    month = year_month(F.col("order_date")).alias("year_month")
+    return approx.approx_distinct_by(cleaned_orders(spark, root), month, "product_id", "approx_products").select(
+        "year_month", "approx_products", "order_count"
+    )
+
+
+def approx_sale_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line sale price per category."""
+    return approx.approx_quantiles_by(cleaned_orders(spark, root), "category", "sale_price")
+
+
+def approx_top_products_by_lines(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Products on at least ``share`` of all order lines, with their line counts."""
+    return approx.frequent_items(cleaned_orders(spark, root), "product_id", share)
+
+
+def rfm_kmeans_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Customers clustered into ``k`` segments by standardised recency, frequency and spend."""
+    return models.kmeans_segments(models.rfm_features(cleaned_orders(spark, root)), k)
+
+
+def loss_line_classifier(spark: SparkSession, root: str, train_year: int = 2022, score_year: int = 2023) -> DataFrame:
+    """Probability that a line loses money, from what is known before costing; trained
+    on ``train_year`` and scored on ``score_year``."""
+    lines = cleaning.transform_orders(read_order_lines(spark, root), keep_inputs=True)
+    priced = lines.where(F.col("profit").isNotNull())
+    train = priced.where(F.year("order_date") == train_year)
+    score = priced.where(F.year("order_date") == score_year)
+    return models.train_and_score_losses(train, score).select("order_id", "order_date", "product_id", "loss_probability")
+
+
+def monthly_sales_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Next quarter's monthly sales per category, from the monthly sales history."""
+    return models.monthly_forecast(cleaned_orders(spark, root), "category", horizon)
+
+
+def analysis_report_suite(spark: SparkSession, root: str, table: str = ORDERS_TABLE) -> DataFrame:
+    """Load the orders table once, then publish all eight analyses over it."""
+    stored = tables.replace_table(cleaned_orders(spark, root), table)
+    return suite.run_report_suite(stored, read_day_labels(spark, root))
