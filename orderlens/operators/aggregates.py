@@ -12,11 +12,24 @@ from orderlens.functions.money import percent
 def in_years(df: DataFrame, date: str, years: tuple[int, ...]) -> DataFrame:
     """Rows whose date falls in one of ``years``; null dates drop out.
 
-    The span is also written as a date range, which Parquet can prune on when the date
-    is stored as a date.
+    Written as a date range (plus the exact years when they are not consecutive),
+    which Parquet prunes on when the date is a stored column.
     """
     c = F.col(date)
-    return df.where(year_range(c, min(years), max(years)) & F.year(c).isin(*years))
+    keep = year_range(c, min(years), max(years))
+    if sorted(set(years)) != list(range(min(years), max(years) + 1)):
+        keep = keep & F.year(c).isin(*years)
+    return df.where(keep)
+
+
+def in_years_count(date: str, years: tuple[int, ...]) -> Column:
+    """Rows of a group whose date falls in one of ``years``.
+
+    Used as a group filter instead of a row filter when the date is computed (parsed
+    from text): a row filter would make Catalyst inline the parse into each of its
+    predicates, while the aggregate evaluates it once per row.
+    """
+    return F.count_if(F.year(F.col(date)).isin(*years))
 
 
 def year_sum(value: str, date: str, year: int) -> Column:

@@ -7,6 +7,7 @@ only thing the Spark driver holds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -75,46 +76,65 @@ def _distance_to_own(centers: list[list[float]], features: tuple[str, ...]) -> C
     return dist
 
 
-def kmeans_segments(points: DataFrame, k: int = 4, features: tuple[str, ...] = RFM_FEATURES, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_segments(
+    points: DataFrame, k: int = 4, features: tuple[str, ...] = RFM_FEATURES, seed: int = 7, max_rounds: int = 100
+) -> DataFrame:
     """Assign each point a segment 0..k-1 at a fixed point of Lloyd's algorithm.
 
-    MLlib's k-means (k-means|| seeding) gives the starting centres; Lloyd rounds then
-    continue until no point changes segment, so that every centre is the mean of its
-    members and every point is nearest its own centre. A segment left empty is
-    re-seeded with the point farthest from its centre.
+    MLlib's k-means (k-means|| seeding, run to convergence) gives the starting centres. Each Lloyd round is
+    then one aggregate over the checkpointed points: members' means under the new
+    centres, and how many points the new centres moved. Rounds stop when none moved, so
+    every centre is the mean of its members and every point is nearest its own centre.
+    A segment left empty is re-seeded with the point farthest from its centre. Only the
+    k centres travel to the Spark driver.
     """
     points = checkpoint(points.select("customer_id", *features))
     distinct = points.select(*features).distinct().limit(k).count()
     k_eff = min(k, distinct) if distinct else 1
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points)
-    model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50, tol=0.0).fit(assembled)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points).select("_v")
+    # MLlib iterates over cached vectors; converged this far, the exact rounds below
+    # usually need one or two passes.
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=100, tol=1e-9).fit(assembled)
+    assembled.unpersist()
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
-    assigned = points.withColumn("segment", _nearest(centers, features))
+    previous = None
     for _ in range(max_rounds):
-        rows = assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()
+        current = _nearest(centers, features)
+        moved = (current != _nearest(previous, features)) if previous else F.lit(True)
+        rows = (
+            points.groupBy(current.alias("segment"))
+            .agg(*[F.avg(f).alias(f) for f in features], F.count_if(moved).alias("_moved"))
+            .collect()
+        )
+        changed = sum(r["_moved"] for r in rows)
+        if previous is not None and changed == 0 and len(rows) == k_eff:
+            break
         means = {r["segment"]: [r[f] for f in features] for r in rows}
         for j in range(k_eff):
             if j not in means:
-                far = assigned.withColumn("_d", _distance_to_own(centers, features)).orderBy(F.desc("_d"), "customer_id").first()
+                far = (
+                    points.withColumn("segment", current)
+                    .withColumn("_d", _distance_to_own(centers, features))
+                    .orderBy(F.desc("_d"), "customer_id")
+                    .first()
+                )
                 means[j] = [far[f] for f in features]
-        centers = [means[j] for j in range(k_eff)]
-        moved = checkpoint(assigned.withColumn("_next", _nearest(centers, features)))
-        changed = moved.where(F.col("_next") != F.col("segment")).count()
-        assigned = moved.drop("segment").withColumnRenamed("_next", "segment")
-        if changed == 0 and len(rows) == k_eff:
-            break
-    return assigned.select("customer_id", F.col("segment").cast("int").alias("segment"))
+        previous, centers = centers, [means[j] for j in range(k_eff)]
+    return points.select("customer_id", _nearest(centers, features).cast("int").alias("segment"))
 
 
 # Loss prediction -----------------------------------------------------------------
 
 
 def _cost_ratio() -> Column:
-    """Share of the list price that is cost, for a training line (None without a price)."""
-    return F.when(
-        F.col("list_price") > 0,
-        (F.col("list_price") - F.col("discount") - F.col("profit")) / F.col("list_price"),
-    ).cast("double")
+    """Share of the list price that is cost, for a training line (None without a price).
+
+    A model feature, so double precision is enough and avoids wide-decimal division.
+    """
+    list_price = F.col("list_price").cast("double")
+    cost = list_price - F.col("discount").cast("double") - F.col("profit").cast("double")
+    return F.when(list_price > 0, cost / list_price)
 
 
 def loss_features(lines: DataFrame, product_cost: DataFrame, sub_cost: DataFrame, overall: float) -> DataFrame:
@@ -153,7 +173,10 @@ def train_and_score_losses(train: DataFrame, score: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
         ]
     )
+    # The optimiser reads the training set once per iteration: materialise it once.
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(training)
+    training.unpersist()
     scored = model.transform(loss_features(score, product_cost, sub_cost, overall))
     return scored.withColumn("loss_probability", vector_to_array("probability")[1])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import weekday_sunday0, year_month
 from orderlens.functions.money import as_double, percent, round_mean
-from orderlens.operators.aggregates import in_years, share_of_total, year_sum
+from orderlens.operators.aggregates import in_years, in_years_count, share_of_total, year_sum
 from orderlens.operators.cleaning import require_columns
 from orderlens.operators.ranking import global_ntile, top_per_group
 
@@ -73,19 +73,34 @@ def top_products_by_region(df: DataFrame, n: int = 5) -> DataFrame:
     return top_products_by(df, "region", n)
 
 
+def _two_years(df: DataFrame, years: tuple[int, int], prune: bool) -> DataFrame:
+    # A stored date column prunes with a range filter; a parsed one is cheaper to
+    # select per group (see ``in_years_count``).
+    return in_years(df, "order_date", years) if prune else df
+
+
 def monthly_growth(
-    df: DataFrame, base_year: int = 2022, target_year: int = 2023, by: str | None = None
+    df: DataFrame, base_year: int = 2022, target_year: int = 2023, by: str | None = None, prune: bool = False
 ) -> DataFrame:
     """Each calendar month's sales in ``base_year`` against ``target_year``.
 
     Only months with a line in either year appear; a missing side counts as 0.
-    ``growth_pct`` divides by the base as it is (not its absolute value).
+    ``growth_pct`` divides by the base as it is (not its absolute value). With
+    ``prune`` the years are also a row filter that Parquet can push down (for a table
+    whose order_date is stored as a date).
     """
     keys = ([by] if by else []) + [F.month("order_date").cast("long").alias("order_month")]
     base, target = f"sales_{base_year}", f"sales_{target_year}"
-    sums = in_years(df, "order_date", (base_year, target_year)).groupBy(*keys).agg(
-        year_sum("sale_price", "order_date", base_year).alias(base),
-        year_sum("sale_price", "order_date", target_year).alias(target),
+    years = (base_year, target_year)
+    sums = (
+        _two_years(df, years, prune)
+        .groupBy(*keys)
+        .agg(
+            year_sum("sale_price", "order_date", base_year).alias(base),
+            year_sum("sale_price", "order_date", target_year).alias(target),
+            in_years_count("order_date", years).alias("_in_years"),
+        )
+        .where(F.col("_in_years") > 0)
     )
     growth = F.col(target) - F.col(base)
     return sums.orderBy(*([F.asc_nulls_first(by)] if by else []), "order_month").select(
@@ -140,19 +155,28 @@ def profit_growth(
     base_year: int = 2022,
     target_year: int = 2023,
     limit: int | None = None,
+    prune: bool = False,
 ) -> DataFrame:
     """Year-over-year profit change per ``by`` value, with both years' sales.
 
     ``profit_growth_pct`` divides by the absolute base profit, so growth out of a loss
     keeps its sign. Ordered by growth, largest first; ``limit=1`` gives the winner.
+    ``prune`` as in ``monthly_growth``.
     """
     pb, pt = f"profit_{base_year}", f"profit_{target_year}"
     sb, st = f"sales_{base_year}", f"sales_{target_year}"
-    sums = in_years(df, "order_date", (base_year, target_year)).groupBy(by).agg(
-        year_sum("profit", "order_date", base_year).alias(pb),
-        year_sum("profit", "order_date", target_year).alias(pt),
-        year_sum("sale_price", "order_date", base_year).alias(sb),
-        year_sum("sale_price", "order_date", target_year).alias(st),
+    years = (base_year, target_year)
+    sums = (
+        _two_years(df, years, prune)
+        .groupBy(by)
+        .agg(
+            year_sum("profit", "order_date", base_year).alias(pb),
+            year_sum("profit", "order_date", target_year).alias(pt),
+            year_sum("sale_price", "order_date", base_year).alias(sb),
+            year_sum("sale_price", "order_date", target_year).alias(st),
+            in_years_count("order_date", years).alias("_in_years"),
+        )
+        .where(F.col("_in_years") > 0)
     )
     growth = F.col(pt) - F.col(pb)
     ranked = sums.withColumn("_growth", growth).orderBy(F.desc_nulls_last("_growth"), F.asc_nulls_first(by))

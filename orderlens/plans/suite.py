@@ -25,9 +25,9 @@ def run_report_suite(
     reports = {
         "top_products": analyses.top_products(orders),
         "top_products_by_region": analyses.top_products_by(orders, "region"),
-        "monthly_growth": analyses.monthly_growth(orders, base_year, target_year),
+        "monthly_growth": analyses.monthly_growth(orders, base_year, target_year, prune=True),
         "peak_month": analyses.peak_month(orders, "category"),
-        "profit_growth": analyses.profit_growth(orders, "sub_category", base_year, target_year),
+        "profit_growth": analyses.profit_growth(orders, "sub_category", base_year, target_year, prune=True),
         "weekday_seasonality": analyses.weekday_seasonality(orders, labels),
         "ship_mode_performance": analyses.ship_mode_performance(orders),
         "rfm_segments": analyses.rfm_segments(orders),

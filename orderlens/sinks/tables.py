@@ -51,7 +51,7 @@ def _new_version(folder: str) -> str:
     return f"{folder}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _point_table(spark: SparkSession, name: str, location: str, partition_by: list[str] | None) -> None:
+def _point_table(spark: SparkSession, name: str, location: str, schema, partition_by: list[str] | None) -> None:
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         if partition_by:
@@ -59,8 +59,10 @@ def _point_table(spark: SparkSession, name: str, location: str, partition_by: li
         spark.catalog.refreshTable(name)
     else:
         parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
-        schema = spark.read.parquet(location).schema
-        ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        # Partition columns come last in a partitioned table's schema.
+        fields = [f for f in schema.fields if f.name not in (partition_by or [])]
+        fields += [schema[c] for c in partition_by or []]
+        ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet{parts} LOCATION '{location}'")
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
@@ -86,7 +88,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    _point_table(spark, name, location, partition_by)
+    _point_table(spark, name, location, df.schema, partition_by)
     log.info("table %s now holds version %s", name, location.rsplit("/", 1)[-1])
     return spark.table(name)
 
