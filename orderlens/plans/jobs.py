@@ -7,7 +7,9 @@ first, unless it profiles the raw input on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,6 +22,14 @@ from orderlens.sinks import tables
 from orderlens.sources.tables import read_day_labels, read_landed_files, read_order_lines
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ``text`` read as UTC, whatever the session time zone."""
+    moment = dt.datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(moment.timestamp()))
+
+
 def cleaned_orders(spark: SparkSession, root: str) -> DataFrame:
     """``transform_orders`` over every line of ``order_lines``."""
     return cleaning.transform_orders(read_order_lines(spark, root))
@@ -216,12 +226,14 @@ def landed_file_profile(spark: SparkSession, root: str) -> DataFrame:
 def orders_etl_replace_load(spark: SparkSession, root: str, table: str = LANDED_ORDERS_TABLE) -> DataFrame:
     """Load every landed extract and replace the orders table with the clean rows.
 
-    Rejected and skipped files are written to ``<table>_quarantine``; the per-file
-    profile, the negative-value warning and the summary are logged.
+    Rejected and skipped files are written to ``<table>_quarantine`` and the per-file
+    audit (status, rows, null cells) to ``<table>_file_audit``; totals, the
+    negative-value warning and the summary are logged.
     """
     load = landing.plan_load(read_landed_files(spark, root))
     orders = load.orders
     tables.replace_table(load.quarantine, f"{table}_quarantine")
+    tables.replace_table(load.audit, f"{table}_file_audit")
     stored = tables.replace_table(orders, table)
     landing.report_load(load, stored)
     return stored
@@ -238,7 +250,7 @@ def incremental_append_load(
     """
     files = read_landed_files(spark, root)
     table_dir = table_dir or job_location(spark, "incremental_append_load", root, landing.LOADED_SCHEMA)
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = utc_instant(cutoff)
     incremental.append_files(files.where(F.col("modification_time") < cut), table_dir)
     incremental.append_files(files.where(F.col("modification_time") >= cut), table_dir)
     stored = incremental.read_orders(spark, table_dir)

@@ -185,9 +185,20 @@ def load_audit(decisions: DataFrame) -> DataFrame:
     )
 
 
-def order_rows(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Clean order lines of the loaded files, in the orders-table columns."""
+# Per-file decisions are broadcast to the record join up to this many files (about
+# 200 bytes each); beyond it the join shuffles and AQE splits a file with many rows.
+BROADCAST_FILES = 50_000
+
+
+def order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None = None) -> DataFrame:
+    """Clean order lines of the loaded files, in the orders-table columns.
+
+    ``n_files`` (the number of landed files, when known) lets the per-file decisions be
+    broadcast when they are provably small.
+    """
     keep = decisions.where(F.col("status") == LOADED).select("path", F.col("date_format").alias("_fmt"))
+    if n_files is not None and n_files <= BROADCAST_FILES:
+        keep = F.broadcast(keep)
     records = record_rows(parsed).join(keep, "path")
     d = _value("order_date")
     order_date = F.lit(None).cast("date")
@@ -210,10 +221,11 @@ class LandedLoad:
 
     parsed: DataFrame
     decisions: DataFrame
+    n_files: int | None = None
 
     @property
     def orders(self) -> DataFrame:
-        return order_rows(self.parsed, self.decisions)
+        return order_rows(self.parsed, self.decisions, self.n_files)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -233,14 +245,22 @@ def plan_load(files: DataFrame, materialize: bool = True) -> LandedLoad:
     parsed = parse_landed_files(files)
     if materialize:
         parsed = checkpoint(parsed)
-    return LandedLoad(parsed, file_decisions(files, parsed))
+    n_files = files.select("path").count()
+    return LandedLoad(parsed, file_decisions(files, parsed), n_files)
 
 
 def report_load(load: LandedLoad, orders: DataFrame) -> dict:
-    """Log the per-file profile, the negative-value warning and the load summary."""
-    audit = {r["path"]: r for r in load.audit.collect()}
-    for path, r in sorted(audit.items()):
-        log.info("file %s: %s%s, %d rows, %d null cells", path, r["status"], f" ({r['reason']})" if r["reason"] else "", r["rows_loaded"], r["null_cells"])
+    """Log file totals per status and reason, the negative-value warning and the load
+    summary. The per-file figures stay a DataFrame (``load.audit``); only totals reach
+    the Spark driver."""
+    totals = load.audit.groupBy("status", "reason").agg(
+        F.count("*").alias("files"), F.sum("rows_loaded").alias("rows"), F.sum("null_cells").alias("null_cells")
+    )
+    for r in totals.collect():
+        log.info(
+            "%d files %s%s: %d rows, %d null cells",
+            r["files"], r["status"], f" ({r['reason']})" if r["reason"] else "", r["rows"] or 0, r["null_cells"] or 0,
+        )
     summary = orders.agg(
         F.count("*").alias("rows"),
         F.min("order_date").alias("min_date"),
