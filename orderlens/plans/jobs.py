@@ -230,13 +230,7 @@ def orders_etl_replace_load(spark: SparkSession, root: str, table: str = LANDED_
     audit (status, rows, null cells) to ``<table>_file_audit``; totals, the
     negative-value warning and the summary are logged.
     """
-    load = landing.plan_load(read_landed_files(spark, root))
-    orders = load.orders
-    tables.replace_table(load.quarantine, f"{table}_quarantine")
-    tables.replace_table(load.audit, f"{table}_file_audit")
-    stored = tables.replace_table(orders, table)
-    landing.report_load(load, stored)
-    return stored
+    return landing.run_etl(read_landed_files(spark, root), table)
 
 
 def incremental_append_load(

@@ -359,3 +359,17 @@ def file_profile(files: DataFrame, markers: tuple[str, ...] = NULL_MARKERS) -> D
         .join(sizes, "path")
         .select("path", "header", "missing_cells", "row_count", "column_count")
     )
+
+
+def run_etl(files: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    """The whole load: parse, check and clean the landed ``files``, then replace
+    ``table`` (with ``<table>_quarantine`` and ``<table>_file_audit`` beside it), log
+    the report, and return the table as stored."""
+    from orderlens.sinks import tables
+
+    load = plan_load(files)
+    tables.replace_table(load.quarantine, f"{table}_quarantine", root)
+    tables.replace_table(load.audit, f"{table}_file_audit", root)
+    stored = tables.replace_table(load.orders, table, root)
+    report_load(load, stored)
+    return stored

@@ -99,3 +99,25 @@ def test_transform_keeps_rows_and_drops_inputs(spark):
     assert out.columns == ["order_id", "order_date", "region", "discount", "sale_price", "profit"]
     got = out.collect()
     assert len(got) == 2 and got[0]["region"] is None and got[0]["order_date"] == dt.date(2023, 1, 5)
+
+
+def test_read_csv_matches_the_landed_path(spark, scratch):
+    import os
+
+    from orderlens.sources.csv import BadNumberError, read_csv
+    from test_golden import GOLDEN_CSV
+
+    path = os.path.join(scratch, "orders.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(GOLDEN_CSV)
+    raw = read_csv(spark, path)
+    assert raw.count() == 10
+    assert dict(raw.dtypes)["list_price"] == "decimal(12,2)" and dict(raw.dtypes)["order_id"] == "bigint"
+    clean = cleaning.transform_orders(raw)
+    assert clean.where(F.col("ship_mode").isNull()).count() == 3
+    assert [float(r["sale_price"]) for r in clean.where(F.col("order_id") == 6).collect()] == [-5.0]
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w", encoding="utf-8") as handle:
+        handle.write("Order Id,Order Date,cost price,List Price,Discount Percent\n1,2023-01-01,abc,2,0\n")
+    with pytest.raises(BadNumberError):
+        read_csv(spark, bad)
