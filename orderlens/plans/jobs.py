@@ -302,3 +302,14 @@ def analysis_report_suite(spark: SparkSession, root: str, table: str = ORDERS_TA
     """Load the orders table once, then publish all eight analyses over it."""
     stored = tables.replace_table(cleaned_orders(spark, root), table)
     return suite.run_report_suite(stored, read_day_labels(spark, root))
+
+
+def segment_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, customers, average sale, profit and margin per customer segment."""
+    return reports.segment_performance(cleaned_orders(spark, root))
+
+
+def discount_band_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, profit, margin and loss-line share per discount band."""
+    lines = cleaning.transform_orders(read_order_lines(spark, root), keep_inputs=True)
+    return reports.discount_band_profitability(lines)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
-from orderlens.functions.money import as_double, percent
+from orderlens.functions.money import as_double, percent, round_mean
 
 
 def monthly_sales_by_region(clean: DataFrame) -> DataFrame:
@@ -99,3 +99,67 @@ def negative_lines_by(clean: DataFrame, by: str = "sub_category") -> DataFrame:
             percent(F.col("negative_profit_count"), F.col("order_count")).alias("negative_profit_pct"),
         )
     )
+
+
+def segment_performance(clean: DataFrame) -> DataFrame:
+    """Lines, distinct customers, average sale, profit and margin per customer segment."""
+    return (
+        clean.groupBy("segment")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.countDistinct("customer_id").alias("customers"),
+            F.sum("sale_price").alias("_sales"),
+            F.count("sale_price").alias("_priced"),
+            F.sum("profit").alias("_profit"),
+        )
+        .orderBy(F.desc_nulls_last("_profit"), F.asc_nulls_first("segment"))
+        .select(
+            "segment",
+            "order_count",
+            F.col("customers").cast("long").alias("customers"),
+            round_mean(F.col("_sales"), F.col("_priced")).alias("avg_sale"),
+            as_double(F.col("_profit")).alias("total_profit"),
+            percent(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
+        )
+    )
+
+
+# Upper bounds (inclusive, in percent) of the discount bands; above the last is one band.
+DISCOUNT_BANDS: tuple[int, ...] = (0, 5, 10, 20, 30, 50, 100)
+
+
+def discount_band(percent_col: F.Column, bands: tuple[int, ...] = DISCOUNT_BANDS) -> F.Column:
+    """Band label of a discount percent: '0', '(0,5]', ..., '>100'; null stays null."""
+    label = F.lit(f">{bands[-1]}")
+    for lo, hi in reversed(list(zip((None, *bands[:-1]), bands))):
+        text = str(hi) if lo is None else f"({lo},{hi}]"
+        label = F.when(percent_col <= hi, F.lit(text)).otherwise(label)
+    return F.when(percent_col.isNotNull(), label)
+
+
+def discount_band_profitability(lines: DataFrame, bands: tuple[int, ...] = DISCOUNT_BANDS) -> DataFrame:
+    """Per discount band: lines, sales, profit, margin and the share of loss lines.
+
+    Needs ``discount_percent`` (clean with ``keep_inputs=True``). Shows where deeper
+    discounts stop paying for themselves.
+    """
+    return (
+        lines.groupBy(discount_band(F.col("discount_percent"), bands).alias("discount_band"))
+        .agg(
+            F.min("discount_percent").alias("_lo"),
+            F.count("*").alias("order_count"),
+            F.sum("sale_price").alias("_sales"),
+            F.sum("profit").alias("_profit"),
+            F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        )
+        .orderBy(F.asc_nulls_first("_lo"))
+        .select(
+            "discount_band",
+            "order_count",
+            as_double(F.col("_sales")).alias("total_sales"),
+            as_double(F.col("_profit")).alias("total_profit"),
+            percent(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
+            "loss_lines",
+            percent(F.col("loss_lines"), F.col("order_count")).alias("loss_line_pct"),
+        )
+    )
