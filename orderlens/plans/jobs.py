@@ -166,9 +166,9 @@ def negative_lines_by_sub_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Tables written by the load jobs (names in the session catalog).
-ORDERS_TABLE = "orders"
-ORDERS_BY_MONTH_TABLE = "orders_by_month"
-LANDED_ORDERS_TABLE = "landed_orders"
+ORDERS_TABLE = "sales_orders"
+ORDERS_BY_MONTH_TABLE = "sales_orders_by_month"
+LANDED_ORDERS_TABLE = "landed_sales_orders"
 
 
 def orders_table_replace(spark: SparkSession, root: str, table: str = ORDERS_TABLE) -> DataFrame:

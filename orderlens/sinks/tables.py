@@ -27,10 +27,18 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``name`` in the session's current catalog and database, so that a temporary view
+    of the same name is never mistaken for the table."""
+    if "." in name:
+        return name
+    return f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+
+
 def table_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder holding the versions of table ``name``."""
     base = (root or warehouse_root(spark)).rstrip("/")
-    return f"{base}/{name.replace('.', '/')}"
+    return f"{base}/{name.rsplit('.', 1)[-1]}"
 
 
 def _plain_path(path: str) -> str:
@@ -88,9 +96,10 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    _point_table(spark, name, location, df.schema, partition_by)
-    log.info("table %s now holds version %s", name, location.rsplit("/", 1)[-1])
-    return spark.table(name)
+    full = qualified(spark, name)
+    _point_table(spark, full, location, df.schema, partition_by)
+    log.info("table %s now holds version %s", full, location.rsplit("/", 1)[-1])
+    return spark.table(full)
 
 
 def with_order_period(df: DataFrame, date: str = "order_date") -> DataFrame:
