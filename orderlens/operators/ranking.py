@@ -8,10 +8,11 @@ one task, with a range-partitioned form whose work is spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import checkpoint
+
 
 def top_per_group(
     df: DataFrame,
@@ -37,12 +38,11 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     """Append the 1-based position of each row in the total order ``order``.
 
     ``order`` must be a strict total order (end it in a unique key). The rows are
-    range-partitioned on it and sorted within each partition, then persisted: the
-    per-partition counts and the positions below both read that one cached plan, whose
-    shuffle holds the sampled range bounds, so they cannot disagree (a lost cache block
-    is recomputed from the same shuffle, with the same bounds). Per-partition counts
-    (one row per partition, a size set by ``partitions``) are prefix-summed and
-    broadcast back.
+    range-partitioned on it and sorted within each partition; the partition id and the
+    row's index inside its partition are fixed by a checkpoint in the shared checkpoint
+    folder, so the sampled range bounds cannot change between the two reads below, and
+    a lost executor costs a re-read, not a different answer. Per-partition counts (one
+    row per partition, a size set by ``partitions``) are prefix-summed and broadcast back.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -54,7 +54,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
         # monotonically_increasing_id is (partition << 33) + index in partition order.
         .withColumn("_local", F.monotonically_increasing_id() - (F.col("_part").cast("long") * F.lit(1 << 33)))
     )
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = checkpoint(ordered)
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_rows"))
     # A window over one row per partition: bounded by ``partitions`` rows.
     offsets = counts.select(
