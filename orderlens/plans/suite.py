@@ -2,11 +2,14 @@
 
 The cleaned orders are written once to the orders table; every analysis then reads
 that table (a Parquet scan with column pruning, not the raw lines again) and its
-result set is published as a table of its own.
+result set is published as a table of its own. The eight publications are independent
+Spark jobs and are submitted together, so the cluster runs them side by side.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,15 @@ from orderlens.sinks import tables
 
 
 def run_report_suite(
-    orders: DataFrame, labels: DataFrame | None = None, prefix: str = "report", base_year: int = 2022, target_year: int = 2023
+    orders: DataFrame,
+    labels: DataFrame | None = None,
+    prefix: str = "report",
+    base_year: int = 2022,
+    target_year: int = 2023,
+    parallel: int = 4,
 ) -> DataFrame:
-    """Publish the eight analyses of ``orders`` as tables ``<prefix>_<analysis>``.
+    """Publish the eight analyses of ``orders`` as tables ``<prefix>_<analysis>``,
+    ``parallel`` at a time.
 
     Returns one row per analysis: its name, its table and its row count.
     """
@@ -32,9 +41,12 @@ def run_report_suite(
         "ship_mode_performance": analyses.ship_mode_performance(orders),
         "rfm_segments": analyses.rfm_segments(orders),
     }
-    published = []
-    for name, result in reports.items():
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, result = item
         table = f"{prefix}_{name}"
-        stored = tables.replace_table(result, table)
-        published.append((name, table, stored.count()))
+        return name, table, tables.replace_table(result, table).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        published = list(pool.map(publish, reports.items()))
     return spark.createDataFrame(published, "report string, table_name string, row_count long").orderBy(F.col("report"))
