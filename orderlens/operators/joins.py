@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup table is broadcast (a few tens of megabytes of keys and
+# figures); larger tables are joined by shuffle, where adaptive execution splits a
+# key that holds many rows of the other side.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``lookup`` marked for broadcast when a count shows at most ``max_rows`` rows.
+
+    The count is one aggregate over the (already aggregated) lookup table. Returns the
+    table and whether it will be broadcast.
+    """
+    small = lookup.count() <= max_rows
+    return (F.broadcast(lookup) if small else lookup), small

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
+from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import checkpoint
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
@@ -163,8 +164,12 @@ def train_and_score_losses(train: DataFrame, score: DataFrame) -> DataFrame:
     """Fit a logistic regression on ``train`` (label: profit < 0) and return ``score``
     with ``loss_probability``. Only training rows inform the product encodings."""
     priced = train.where(F.col("profit").isNotNull())
-    product_cost = priced.groupBy("product_id").agg(F.avg(_cost_ratio()).alias("_product_cost"))
-    sub_cost = priced.groupBy("sub_category").agg(F.avg(_cost_ratio()).alias("_sub_cost"))
+    # One product may carry a large share of all lines: join its statistics by
+    # broadcast when the per-product table is provably small.
+    product_cost = checkpoint(priced.groupBy("product_id").agg(F.avg(_cost_ratio()).alias("_product_cost")))
+    product_cost, _ = broadcast_if_small(product_cost)
+    sub_cost = checkpoint(priced.groupBy("sub_category").agg(F.avg(_cost_ratio()).alias("_sub_cost")))
+    sub_cost, _ = broadcast_if_small(sub_cost)
     overall = priced.agg(F.avg(_cost_ratio())).first()[0] or 0.0
     training = loss_features(priced, product_cost, sub_cost, overall).withColumn("label", (F.col("profit") < 0).cast("double"))
     pipeline = Pipeline(
