@@ -3,9 +3,10 @@ job over the same rows ends."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -14,13 +15,6 @@ from orderlens.sources.tables import read_landed_files, read_order_lines
 from orderlens.streaming import jobs as stream_jobs
 
 
-def _land_in_parts(spark, source, folder, parts, order_by):
-    """Write ``source`` into ``folder`` as ``parts`` Parquet files in arrival order."""
-    ordered = source.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(*order_by)))
-    for i in range(1, parts + 1):
-        ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
-
-
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
@@ -79,3 +73,35 @@ def test_watermark_emits_closed_days_once(spark, scratch):
     last = clean.agg(F.max("order_date")).first()[0]
     emitted = days.agg(F.max("order_date")).first()[0]
     assert emitted is not None and (last - emitted).days >= 7
+
+
+LINE_SCHEMA = (
+    "order_id long, order_date string, ship_mode string, segment string, country string, city string, "
+    "state string, postal_code string, region string, category string, sub_category string, product_id string, "
+    "customer_id string, quantity long, cost_price decimal(12,2), list_price decimal(12,2), "
+    "discount_percent decimal(5,2), src_file string, ingested_at timestamp"
+)
+
+
+def _line(i, day, landed, region="West"):
+    """A made-up order line for the test: 10.00 list price, no discount, 4.00 cost."""
+    return (i, day, "Standard", "Consumer", "Aurelia", "Town", "State", "00001", region, "Furniture", "Chairs",
+            "FUR-CH-1", "CU-1", 1, Decimal("4.00"), Decimal("10.00"), Decimal("0.00"), "f.csv", dt.datetime.fromisoformat(landed))
+
+
+def test_watermark_drops_lines_for_closed_days(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    state = os.path.join(scratch, "wm")
+    first = [_line(i, f"2023-01-{d:02d}", f"2023-01-{d:02d} 12:00:00") for i, d in enumerate(range(1, 31))]
+    spark.createDataFrame(first, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    stream_jobs.daily_sales_watermark(spark, folder, "*.parquet", state_dir=state)
+    # Jan 5 arrives after its day closed (watermark is Jan 23); Jan 25 is still open;
+    # a Feb 20 line moves the watermark past the end of January.
+    second = [_line(100, "2023-01-05", "2023-02-01 00:00:00"), _line(101, "2023-01-25", "2023-02-01 00:00:00"),
+              _line(102, "2023-02-20", "2023-02-21 00:00:00")]
+    spark.createDataFrame(second, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    days = {r["order_date"].isoformat(): r["order_count"] for r in stream_jobs.daily_sales_watermark(spark, folder, "*.parquet", state_dir=state).collect()}
+    assert days["2023-01-05"] == 1
+    assert days["2023-01-25"] == 2
+    assert "2023-02-20" not in days
+    assert len([d for d in days if d.startswith("2023-01")]) == 30
