@@ -30,14 +30,19 @@ def utc_instant(text: str) -> Column:
     return F.timestamp_seconds(F.lit(moment.timestamp()))
 
 
-def cleaned_orders(spark: SparkSession, root: str) -> DataFrame:
-    """``transform_orders`` over every line of ``order_lines``."""
-    return cleaning.transform_orders(read_order_lines(spark, root))
+def cleaned_orders(spark: SparkSession, root: str, report: bool = False) -> DataFrame:
+    """``transform_orders`` over every line of ``order_lines``.
+
+    Analyses skip the negative-value warning (``report``): counting it prices every
+    line in wide decimals, a second time, only to log two numbers.
+    """
+    return cleaning.transform_orders(read_order_lines(spark, root), report=report)
 
 
 def transform_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned order lines: markers null, dates parsed, pricing derived, inputs dropped."""
-    return cleaned_orders(spark, root)
+    """Cleaned order lines: markers null, dates parsed, pricing derived, inputs dropped;
+    the counts of negative sale prices and profits are logged as a warning."""
+    return cleaned_orders(spark, root, report=True)
 
 
 def null_markers(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +291,7 @@ def rfm_kmeans_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame
 def loss_line_classifier(spark: SparkSession, root: str, train_year: int = 2022, score_year: int = 2023) -> DataFrame:
     """Probability that a line loses money, from what is known before costing; trained
     on ``train_year`` and scored on ``score_year``."""
-    lines = cleaning.transform_orders(read_order_lines(spark, root), keep_inputs=True)
+    lines = cleaning.transform_orders(read_order_lines(spark, root), report=False, keep_inputs=True)
     priced = lines.where(F.col("profit").isNotNull())
     train = priced.where(F.year("order_date") == train_year)
     score = priced.where(F.year("order_date") == score_year)
@@ -311,5 +316,5 @@ def segment_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_band_profitability(spark: SparkSession, root: str) -> DataFrame:
     """Sales, profit, margin and loss-line share per discount band."""
-    lines = cleaning.transform_orders(read_order_lines(spark, root), keep_inputs=True)
+    lines = cleaning.transform_orders(read_order_lines(spark, root), report=False, keep_inputs=True)
     return reports.discount_band_profitability(lines)
