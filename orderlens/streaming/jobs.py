@@ -60,7 +60,7 @@ def _updated(
     spark: SparkSession, job: str, folder: str, glob: str, agg: DataFrame, keys: list[str], state_dir: str | None
 ) -> DataFrame:
     output, checkpoint = _places(spark, job, folder, glob, agg, state_dir)
-    run_updates(agg, output, checkpoint)
+    run_updates(agg, output, checkpoint, keys)
     return latest_rows(spark, output, keys, _schema_of(agg))
 
 

@@ -5,10 +5,13 @@ Two sink shapes cover the stream jobs:
 * ``run_append`` — a stateless or watermarked stream appended to a Parquet file sink.
   The sink's commit log makes each row land exactly once, also across restarts.
 * ``run_updates`` — a stateful aggregation in update mode. Each micro-batch writes the
-  groups it changed to its own ``batch=<id>`` partition with dynamic partition
+  groups it changed to its own ``_batch=<id>`` partition with dynamic partition
   overwrite, so a retried batch replaces itself. The current result is the latest
   row of each group (``latest_rows``), a distributed read that never gathers the
-  state in one place.
+  state in one place. Every ``snapshot_every`` batches the current result is also
+  written whole to a snapshot folder and recorded in a small index; readers start from
+  the latest snapshot and only read the batches after it, so reading stays bounded
+  however long the stream runs.
 
 Both checkpoint their progress and state under a stable folder, so a job started
 again resumes where it stopped instead of reprocessing or losing input.
@@ -16,6 +19,8 @@ again resumes where it stopped instead of reprocessing or losing input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,10 +43,37 @@ def run_append(stream: DataFrame, output: str, checkpoint: str, once: bool = Tru
         query.awaitTermination()
 
 
-def run_updates(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> None:
-    """Run a streaming aggregation in update mode, one output partition per batch."""
+SNAPSHOT_EVERY = 100
+
+
+def _snapshots(output: str) -> str:
+    return output.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest committed snapshot, if any."""
+    try:
+        index = spark.read.parquet(f"{_snapshots(output)}/index")
+    except AnalysisException:
+        return None
+    row = index.orderBy(F.desc("batch_id")).select("batch_id", "path").first()
+    return (row["batch_id"], row["path"]) if row else None
+
+
+def run_updates(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    keys: list[str] | None = None,
+    once: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> None:
+    """Run a streaming aggregation in update mode, one output partition per batch, and
+    a full snapshot of the result every ``snapshot_every`` batches (needs ``keys``)."""
+    schema = StructType(list(stream.schema.fields))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         (
             batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -49,6 +81,15 @@ def run_updates(stream: DataFrame, output: str, checkpoint: str, once: bool = Tr
             .partitionBy(BATCH_COLUMN)
             .parquet(output)
         )
+        if keys and snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            current = latest_rows(spark, output, keys, schema, upto=batch_id)
+            folder = f"{_snapshots(output)}/at-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            current.write.mode("errorifexists").parquet(folder)
+            # Appending the index row commits the snapshot; a retried batch adds an
+            # equivalent one.
+            spark.createDataFrame([(batch_id, folder)], "batch_id long, path string").write.mode("append").parquet(
+                f"{_snapshots(output)}/index"
+            )
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -68,9 +109,17 @@ def read_or_empty(spark: SparkSession, output: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest_rows(spark: SparkSession, output: str, keys: list[str], schema) -> DataFrame:
-    """The current value of each group: its row from the latest batch that changed it."""
+def latest_rows(spark: SparkSession, output: str, keys: list[str], schema, upto: int | None = None) -> DataFrame:
+    """The current value of each group: its row from the latest batch that changed it,
+    starting from the newest snapshot (batches up to ``upto`` when given)."""
     with_batch = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     rows = read_or_empty(spark, output, with_batch)
+    if upto is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+    snapshot = _latest_snapshot(spark, output)
+    if snapshot is not None and (upto is None or snapshot[0] <= upto):
+        at, folder = snapshot
+        base = spark.read.parquet(folder).withColumn(BATCH_COLUMN, F.lit(at).cast("long"))
+        rows = rows.where(F.col(BATCH_COLUMN) > at).unionByName(base)
     newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     return rows.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)

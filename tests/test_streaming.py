@@ -105,3 +105,21 @@ def test_watermark_drops_lines_for_closed_days(spark, scratch):
     assert days["2023-01-25"] == 2
     assert "2023-02-20" not in days
     assert len([d for d in days if d.startswith("2023-01")]) == 30
+
+
+def test_update_results_read_from_snapshots(spark, scratch):
+    from orderlens.streaming.jobs import table_stream
+    from orderlens.streaming.runner import latest_rows, run_updates
+
+    lines = read_order_lines(spark, data_dir("sf0.001"))
+    folder = os.path.join(scratch, "parts")
+    for region_group in range(5):
+        lines.where(F.abs(F.hash("order_id")) % 5 == region_group).coalesce(1).write.mode("append").parquet(folder)
+    stream = table_stream(spark, folder, "*.parquet", max_files_per_trigger=1)
+    totals = stream.groupBy("region").agg(F.count("*").alias("n"), F.sum("list_price").alias("s"))
+    output, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_updates(totals, output, checkpoint, ["region"], snapshot_every=2)
+    assert os.path.isdir(output + "_snapshots/index")
+    got = latest_rows(spark, output, ["region"], totals.schema)
+    expected = lines.groupBy("region").agg(F.count("*").alias("n"), F.sum("list_price").alias("s"))
+    assert _rows(got) == _rows(expected)
