@@ -231,9 +231,10 @@ def landed_file_profile(spark: SparkSession, root: str) -> DataFrame:
 def orders_etl_replace_load(spark: SparkSession, root: str, table: str = LANDED_ORDERS_TABLE) -> DataFrame:
     """Load every landed extract and replace the orders table with the clean rows.
 
-    Rejected and skipped files are written to ``<table>_quarantine`` and the per-file
-    audit (status, rows, null cells) to ``<table>_file_audit``; totals, the
-    negative-value warning and the summary are logged.
+    Rejected and skipped files are written to ``<table>_quarantine``, the per-file
+    audit (status, rows, null cells) to ``<table>_file_audit`` and the profile before
+    cleaning (rows, columns, missing cells per raw header) to ``<table>_file_profile``;
+    totals, the negative-value warning and the summary are logged.
     """
     return landing.run_etl(read_landed_files(spark, root), table)
 

@@ -348,7 +348,12 @@ def date_layouts(files: DataFrame) -> DataFrame:
 def file_profile(files: DataFrame, markers: tuple[str, ...] = NULL_MARKERS) -> DataFrame:
     """Per readable file and raw header with a missing cell: missing cells, data lines
     and headers. A cell is missing when absent from its line or a null marker."""
-    parsed = readable(parse_landed_files(files))
+    return profile_parsed(parse_landed_files(files), markers)
+
+
+def profile_parsed(parsed: DataFrame, markers: tuple[str, ...] = NULL_MARKERS) -> DataFrame:
+    """``file_profile`` over already parsed files."""
+    parsed = readable(parsed)
     sizes = header_rows(parsed).select("path", F.size("headers").cast("long").alias("column_count"))
     lines = record_rows(parsed).groupBy("path").agg(F.count("*").alias("row_count"))
     cells = file_cells(parsed)
@@ -363,13 +368,14 @@ def file_profile(files: DataFrame, markers: tuple[str, ...] = NULL_MARKERS) -> D
 
 def run_etl(files: DataFrame, table: str, root: str | None = None) -> DataFrame:
     """The whole load: parse, check and clean the landed ``files``, then replace
-    ``table`` (with ``<table>_quarantine`` and ``<table>_file_audit`` beside it), log
-    the report, and return the table as stored."""
+    ``table`` (with ``<table>_quarantine``, ``<table>_file_audit`` and the pre-cleaning
+    ``<table>_file_profile`` beside it), log the report, and return the table as stored."""
     from orderlens.sinks import tables
 
     load = plan_load(files)
     tables.replace_table(load.quarantine, f"{table}_quarantine", root)
     tables.replace_table(load.audit, f"{table}_file_audit", root)
+    tables.replace_table(profile_parsed(load.parsed), f"{table}_file_profile", root)
     stored = tables.replace_table(load.orders, table, root)
     report_load(load, stored)
     return stored

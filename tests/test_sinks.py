@@ -62,3 +62,15 @@ def test_incremental_equals_replace_and_survives_reruns(spark, scratch, scale):
     assert incremental.append_files(files, table_dir) == 0
     got = sorted(tuple(r) for r in incremental.read_orders(spark, table_dir).select(*landing.LOADED_COLUMNS).collect())
     assert got == expected
+
+
+def test_run_etl_publishes_side_tables(spark):
+    root = data_dir("sf0.001")
+    files = read_landed_files(spark, root)
+    stored = landing.run_etl(files, "etl_side_test")
+    assert stored.count() == landing.plan_load(files).orders.count()
+    profile = spark.table("etl_side_test_file_profile")
+    assert sorted(tuple(r) for r in profile.collect()) == sorted(tuple(r) for r in landing.file_profile(files).collect())
+    audit = spark.table("etl_side_test_file_audit")
+    assert audit.agg(F.sum("rows_loaded")).first()[0] == stored.count()
+    assert spark.table("etl_side_test_quarantine").count() == audit.where(F.col("status") != "loaded").count()
