@@ -122,16 +122,19 @@ def write_jdbc(
     table: str,
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
+    ping: str = "SELECT 1",
 ) -> None:
     """Drop and recreate ``table`` in a relational database with the rows of ``df``.
 
     Rows are inserted in batches of ``batch_size``, one connection per partition. The
-    connection is checked first, so an unreachable database fails the job before
-    anything is dropped. The URL, which may hold a password, is never logged.
+    connection is checked first with ``ping`` (a statement the database accepts, e.g.
+    ``VALUES 1`` or ``SELECT 1 FROM DUAL`` where a bare ``SELECT 1`` is not valid), so
+    an unreachable database fails the job before anything is dropped. A failed insert
+    fails the job. The URL, which may hold a password, is never logged.
     """
     spark = df.sparkSession
     options = dict(properties or {})
-    probe = spark.read.format("jdbc").option("url", url).option("query", "SELECT 1 AS ok")
+    probe = spark.read.format("jdbc").option("url", url).option("query", ping)
     for key, value in options.items():
         probe = probe.option(key, value)
     probe.load().collect()
