@@ -63,7 +63,7 @@ def derive_pricing(df: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DateSurvey:
+class LayoutCounts:
     """Result of the one aggregate that picks the order-date layout."""
 
     failures: dict[str, int]
@@ -79,7 +79,7 @@ class DateSurvey:
         raise DateFormatError(f"no single date format reads every order date ({detail})")
 
 
-def survey_dates(df: DataFrame, column: str = "order_date", with_negatives: bool = False) -> DateSurvey:
+def count_layout_failures(df: DataFrame, column: str = "order_date", with_negatives: bool = False) -> LayoutCounts:
     """Count, in one aggregate, the values each candidate layout cannot read."""
     text = F.col(column)
     aggs = [F.count_if(fails(text, fmt)).alias(f"f{i}") for i, fmt in enumerate(DATE_FORMATS)]
@@ -92,8 +92,8 @@ def survey_dates(df: DataFrame, column: str = "order_date", with_negatives: bool
     row = df.agg(*aggs).first()
     failures = {fmt: int(row[f"f{i}"]) for i, fmt in enumerate(DATE_FORMATS)}
     if with_negatives:
-        return DateSurvey(failures, int(row["neg_sale"]), int(row["neg_profit"]), int(row["rows"]))
-    return DateSurvey(failures)
+        return LayoutCounts(failures, int(row["neg_sale"]), int(row["neg_profit"]), int(row["rows"]))
+    return LayoutCounts(failures)
 
 
 def parse_order_dates(df: DataFrame, column: str = "order_date", fmt: str | None = None) -> DataFrame:
@@ -105,18 +105,18 @@ def parse_order_dates(df: DataFrame, column: str = "order_date", fmt: str | None
     if isinstance(df.schema[column].dataType, DateType):
         return df
     if fmt is None:
-        fmt = survey_dates(df, column).chosen_format()
+        fmt = count_layout_failures(df, column).chosen_format()
     return df.withColumn(column, parse_date(F.col(column), fmt))
 
 
-def _warn_negatives(survey: DateSurvey) -> None:
-    if survey.negative_sale_count or survey.negative_profit_count:
+def _warn_negatives(counts: LayoutCounts) -> None:
+    if counts.negative_sale_count or counts.negative_profit_count:
         log.warning(
             "order lines with negative sale price: %d, with negative profit: %d (%.1f%% of %d); kept",
-            survey.negative_sale_count,
-            survey.negative_profit_count,
-            100.0 * (survey.negative_profit_count or 0) / max(survey.row_count or 1, 1),
-            survey.row_count,
+            counts.negative_sale_count,
+            counts.negative_profit_count,
+            100.0 * (counts.negative_profit_count or 0) / max(counts.row_count or 1, 1),
+            counts.row_count,
         )
 
 
@@ -139,10 +139,10 @@ def transform_orders(
     require_columns(raw, REQUIRED_COLUMNS)
     priced = derive_pricing(nullify_markers(raw, markers))
     if isinstance(priced.schema["order_date"].dataType, StringType) and date_format is None:
-        survey = survey_dates(priced, "order_date", with_negatives=report)
-        date_format = survey.chosen_format()
+        counts = count_layout_failures(priced, "order_date", with_negatives=report)
+        date_format = counts.chosen_format()
         if report:
-            _warn_negatives(survey)
+            _warn_negatives(counts)
     if date_format is not None:
         priced = priced.withColumn("order_date", parse_date(F.col("order_date"), date_format))
     return priced if keep_inputs else priced.drop(*PRICING_INPUTS)

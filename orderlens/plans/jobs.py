@@ -66,7 +66,7 @@ def parse_dates(spark: SparkSession, root: str) -> DataFrame:
     raw = read_order_lines(spark, root).select(
         "order_id", F.col("order_date").alias("order_date_text"), null_if_marker(F.col("order_date")).alias("_d")
     )
-    fmt = cleaning.survey_dates(raw, "_d").chosen_format()
+    fmt = cleaning.count_layout_failures(raw, "_d").chosen_format()
     return raw.select("order_id", "order_date_text", parse_date(F.col("_d"), fmt).alias("order_date"))
 
 

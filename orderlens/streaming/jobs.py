@@ -9,7 +9,7 @@ result stays the same.
 
 A stream cannot look at a whole column before it starts, so streamed order dates are
 read with one layout fixed up front (``yyyy-M-d`` by default) instead of the layout
-survey ``transform_orders`` runs on a table.
+layout scan ``transform_orders`` runs on a table.
 """
 
 from __future__ import annotations
