@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import DATE_FORMATS, fails, parse_date
 from orderlens.functions.markers import NULL_MARKERS, is_missing, null_if_marker
-from orderlens.functions.money import percent, round_amount
 from orderlens.operators.cleaning import pricing_columns
 from orderlens.session import checkpoint
 from orderlens.sources.landed import UNREADABLE_ARCHIVE, cell, file_cells, is_archive, parse_landed_files
@@ -249,7 +249,53 @@ def plan_load(files: DataFrame, materialize: bool = True) -> LandedLoad:
     return LandedLoad(parsed, file_decisions(files, parsed), n_files)
 
 
-def report_load(load: LandedLoad, orders: DataFrame) -> dict:
+def load_metrics(orders: DataFrame) -> tuple[DataFrame, Observation]:
+    """``orders`` with the load summary observed while it is written (no extra pass)."""
+    metrics = Observation("orders_load")
+    observed = orders.observe(
+        metrics,
+        F.count("*").alias("rows"),
+        F.min("order_date").alias("min_date"),
+        F.max("order_date").alias("max_date"),
+        F.count_if(F.col("sale_price") < 0).alias("negative_sale_count"),
+        F.count_if(F.col("profit") < 0).alias("negative_profit_count"),
+        F.sum("sale_price").alias("sales"),
+        F.sum("profit").alias("profit"),
+    )
+    return observed, metrics
+
+
+def _half_up(value: Decimal, places: str) -> float:
+    return float(value.quantize(Decimal(places), rounding=ROUND_HALF_UP))
+
+
+def _percent_half_up(part: Decimal, whole: Decimal) -> float:
+    # Totals carry at most six decimals, so 60 significant digits hold the quotient
+    # exactly far past the rounding digit.
+    with localcontext() as ctx:
+        ctx.prec = 60
+        return _half_up(part * 100 / whole, "0.1")
+
+
+def summarize(metrics: dict) -> dict:
+    """Rows, date range, totals (2 decimals, 0 when all are null) and margin (1 decimal,
+    from the unrounded totals; None when sales are 0)."""
+    sales = metrics["sales"] if metrics["sales"] is not None else Decimal(0)
+    profit = metrics["profit"] if metrics["profit"] is not None else Decimal(0)
+    margin = None if sales == 0 else _percent_half_up(profit, sales)
+    return {
+        "rows": metrics["rows"],
+        "min_date": metrics["min_date"],
+        "max_date": metrics["max_date"],
+        "negative_sale_count": metrics["negative_sale_count"],
+        "negative_profit_count": metrics["negative_profit_count"],
+        "total_sales": _half_up(sales, "0.01"),
+        "total_profit": _half_up(profit, "0.01"),
+        "profit_margin_pct": margin,
+    }
+
+
+def report_load(load: LandedLoad, summary: dict) -> dict:
     """Log file totals per status and reason, the negative-value warning and the load
     summary. The per-file figures stay a DataFrame (``load.audit``); only totals reach
     the Spark driver."""
@@ -261,16 +307,6 @@ def report_load(load: LandedLoad, orders: DataFrame) -> dict:
             "%d files %s%s: %d rows, %d null cells",
             r["files"], r["status"], f" ({r['reason']})" if r["reason"] else "", r["rows"] or 0, r["null_cells"] or 0,
         )
-    summary = orders.agg(
-        F.count("*").alias("rows"),
-        F.min("order_date").alias("min_date"),
-        F.max("order_date").alias("max_date"),
-        F.count_if(F.col("sale_price") < 0).alias("negative_sale_count"),
-        F.count_if(F.col("profit") < 0).alias("negative_profit_count"),
-        round_amount(F.coalesce(F.sum("sale_price"), F.lit(0))).alias("total_sales"),
-        round_amount(F.coalesce(F.sum("profit"), F.lit(0))).alias("total_profit"),
-        percent(F.sum("profit"), F.sum("sale_price")).alias("profit_margin_pct"),
-    ).first().asDict()
     if summary["negative_sale_count"] or summary["negative_profit_count"]:
         log.warning(
             "loaded lines with negative sale price: %d, with negative profit: %d; kept",
@@ -376,6 +412,7 @@ def run_etl(files: DataFrame, table: str, root: str | None = None) -> DataFrame:
     tables.replace_table(load.quarantine, f"{table}_quarantine", root)
     tables.replace_table(load.audit, f"{table}_file_audit", root)
     tables.replace_table(profile_parsed(load.parsed), f"{table}_file_profile", root)
-    stored = tables.replace_table(load.orders, table, root)
-    report_load(load, stored)
+    observed, metrics = load_metrics(load.orders)
+    stored = tables.replace_table(observed, table, root)
+    report_load(load, summarize(metrics.get))
     return stored

@@ -158,3 +158,15 @@ def test_archive_gives_the_same_rows(spark, golden):
 def test_file_summary_counts(spark, golden):
     assert golden.count() == 10
     assert golden.where(F.col("order_date").isNull()).count() == 1
+
+
+def test_load_summary_is_observed_during_the_write(spark):
+    from orderlens.plans.landing import load_metrics, summarize
+
+    files = landed(spark, ("landing/golden.csv", GOLDEN_CSV.encode()))
+    observed, metrics = load_metrics(landing.plan_load(files, materialize=False).orders)
+    observed.write.format("noop").mode("overwrite").save()
+    summary = summarize(metrics.get)
+    assert (summary["rows"], summary["total_sales"], summary["total_profit"], summary["profit_margin_pct"]) == (10, 1042.0, 207.0, 19.9)
+    assert (summary["negative_sale_count"], summary["negative_profit_count"]) == (1, 3)
+    assert (summary["min_date"], summary["max_date"]) == (dt.date(2021, 12, 25), dt.date(2023, 3, 2))
