@@ -180,7 +180,9 @@ def train_and_score_losses(train: DataFrame, score: DataFrame) -> DataFrame:
     )
     # The optimiser reads the training set once per iteration: materialise it once.
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
-    model = pipeline.fit(training)
+    # Score with a copy: the fitted model's training summary holds the session, which
+    # cannot travel with the prediction function once the session observes metrics.
+    model = pipeline.fit(training).copy()
     training.unpersist()
     scored = model.transform(loss_features(score, product_cost, sub_cost, overall))
     return scored.withColumn("loss_probability", vector_to_array("probability")[1])

@@ -116,3 +116,13 @@ def test_report_suite_publishes_eight_tables(spark):
     assert len(published) == 8
     for row in published:
         assert spark.table(row["table_name"]).count() == row["row_count"]
+
+
+def test_loss_classifier_after_observed_metrics(spark):
+    from pyspark.sql import Observation
+
+    root = data_dir("sf0.001")
+    seen = Observation("rows_seen")
+    jobs.cleaned_orders(spark, root).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] > 0
+    assert jobs.loss_line_classifier(spark, root).count() > 0
