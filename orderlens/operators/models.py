@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,12 +179,16 @@ def train_and_score_losses(train: DataFrame, score: DataFrame) -> DataFrame:
     )
     # The optimiser reads the training set once per iteration: materialise it once.
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
-    # Score with a copy: the fitted model's training summary holds the session, which
-    # cannot travel with the prediction function once the session observes metrics.
-    model = pipeline.fit(training).copy()
+    fitted = pipeline.fit(training).stages[-1]
     training.unpersist()
-    scored = model.transform(loss_features(score, product_cost, sub_cost, overall))
-    return scored.withColumn("loss_probability", vector_to_array("probability")[1])
+    # Score with the coefficients as a column expression: no model object travels to
+    # the executors (a fitted model keeps its training summary, which holds the session).
+    weights = [float(w) for w in fitted.coefficients.toArray()]
+    margin = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURE_COLUMNS, weights):
+        margin = margin + F.lit(weight) * F.col(name)
+    scored = loss_features(score, product_cost, sub_cost, overall)
+    return scored.withColumn("loss_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
 # Forecasting ---------------------------------------------------------------------
