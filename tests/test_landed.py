@@ -175,3 +175,24 @@ def test_resent_copy_is_skipped(spark):
     files = _landed(spark, ("first.csv", TRICKY), ("retry/first.csv", TRICKY))
     audit = {r["path"]: (r["status"], r["reason"], r["rows_loaded"]) for r in landing.plan_load(files, materialize=False).audit.collect()}
     assert audit == {"first.csv": ("loaded", None, 4), "retry/first.csv": ("skipped", "resent", 0)}
+
+
+def test_landing_folder_reads_like_the_listing(spark, scratch):
+    import os
+
+    from orderlens.sources.tables import read_landing_folder
+
+    folder = os.path.join(scratch, "landing", "2023", "01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "wb") as handle:
+        handle.write(TRICKY)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("orders.csv", TRICKY.replace(b"1,2023-01-02", b"9,2023-01-02"))
+    with open(os.path.join(folder, "b.csv.zip"), "wb") as handle:
+        handle.write(buffer.getvalue())
+    files = read_landing_folder(spark, os.path.join(scratch, "landing"))
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    assert files.count() == 2
+    audit = {os.path.basename(r["path"]): (r["status"], r["rows_loaded"]) for r in landing.plan_load(files, materialize=False).audit.collect()}
+    assert audit == {"a.csv": ("loaded", 4), "b.csv.zip": ("loaded", 4)}
