@@ -10,6 +10,8 @@ import re
 import zipfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -196,3 +198,22 @@ def test_landing_folder_reads_like_the_listing(spark, scratch):
     assert files.count() == 2
     audit = {os.path.basename(r["path"]): (r["status"], r["rows_loaded"]) for r in landing.plan_load(files, materialize=False).audit.collect()}
     assert audit == {"a.csv": ("loaded", 4), "b.csv.zip": ("loaded", 4)}
+
+
+# Made-up cell text for the test, rich in delimiters, quotes and line breaks.
+cell_text = st.text(alphabet=st.sampled_from(list('ab ,"\r\nxé-')), max_size=12)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.lists(cell_text, min_size=3, max_size=3), min_size=1, max_size=8))
+def test_csv_cells_round_trip(spark, records):
+    buffer = io.StringIO(newline="")
+    writer = csv.writer(buffer, quoting=csv.QUOTE_ALL, lineterminator="\r\n")
+    writer.writerow(["h1", "h2", "h3"])
+    writer.writerows(records)
+    got = landing.csv_cells(_landed(spark, ("r.csv", buffer.getvalue().encode("utf-8")))).collect()
+    cells = {(r["line_no"], r["header"]): r["value"] for r in got}
+    for line_no, record in enumerate(records, start=1):
+        for header, value in zip(["h1", "h2", "h3"], record):
+            assert cells[(line_no, header)] == value
+    assert len(got) == 3 * len(records)
