@@ -56,3 +56,18 @@ def test_stored_dates_prune_by_range(spark):
     stored = jobs.orders_table_replace(spark, data_dir("sf0.001"), table="plan_orders")
     plan = plan_of(analyses.monthly_growth(stored, prune=True))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    root = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                [sorted(map(str, job(spark, root).collect())) for job in (jobs.late_arrival_report, jobs.monthly_growth, jobs.weekday_seasonality)]
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
