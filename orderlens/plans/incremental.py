@@ -7,7 +7,8 @@ State lives in two Parquet folders under one table folder:
   content digest, status and reason.
 
 A batch is written with dynamic partition overwrite of its own ``load_batch`` only,
-rows first and file record second. Re-running a batch id (after a stop at any point)
+rows first and file record second; the record commits the batch, and rows without one
+are not part of the table. Re-running a batch id (after a stop at any point)
 rewrites exactly that batch, so nothing is lost or doubled; a file recorded by any
 other batch is never loaded again, whether matched by path or by identical bytes.
 """
@@ -20,7 +21,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.landing import LOADED, REJECTED, SKIPPED, LandedLoad, plan_load
+from orderlens.plans.landing import BROADCAST_FILES, LOADED, LOADED_COLUMNS, REJECTED, SKIPPED, LandedLoad, plan_load
+from orderlens.session import checkpoint
+from orderlens.sinks.tables import publish_view, qualified
 
 log = logging.getLogger("orderlens")
 
@@ -41,9 +44,22 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """The appended orders table (all batches), or None before the first batch."""
-    found = _read_or_none(spark, f"{table_dir}/rows")
-    return found.drop("load_batch") if found is not None else None
+    """The appended orders table, or None before the first batch.
+
+    Only batches with a file record count: rows of a batch that stopped before its record
+    was written belong to no load, and their files load again under another batch.
+    """
+    found, record = _read_or_none(spark, f"{table_dir}/rows"), _read_or_none(spark, f"{table_dir}/files")
+    if found is None or record is None:
+        return None
+    return found.join(record.select("load_batch").distinct(), "load_batch", "left_semi").drop("load_batch")
+
+
+def publish_orders(spark: SparkSession, table_dir: str, table: str) -> None:
+    """Name the appended orders ``table`` in the catalog; later batches show without a new call."""
+    columns = ", ".join(f"`{c}`" for c in LOADED_COLUMNS)
+    done = f"SELECT load_batch FROM parquet.`{table_dir}/files`"
+    publish_view(spark, qualified(spark, table), f"SELECT {columns} FROM parquet.`{table_dir}/rows` WHERE load_batch IN ({done})")
 
 
 def batch_id_for(files: DataFrame) -> tuple[int, str]:
@@ -68,10 +84,12 @@ def append_files(files: DataFrame, table_dir: str, batch_id: str | None = None)
     record = loaded_files(spark, table_dir)
     if batch_id is not None:
         record = record.where(F.col("load_batch") != batch_id)
-    fresh = files.join(record.select("path"), "path", "left_anti")
-    n_files, derived = batch_id_for(fresh)
+    # New paths are found without the content, which then is read for those files only.
+    paths = checkpoint(files.select("path").join(record.select("path"), "path", "left_anti"))
+    n_files, derived = batch_id_for(paths)
     if n_files == 0:
         return 0
+    fresh = files.join(F.broadcast(paths) if n_files <= BROADCAST_FILES else paths, "path", "left_semi")
     batch = batch_id or derived
     load = plan_load(fresh)
     seen_digests = record.where(F.col("status") == LOADED).select(F.col("digest").alias("_seen"))

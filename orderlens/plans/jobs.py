@@ -240,13 +240,17 @@ def orders_etl_replace_load(spark: SparkSession, root: str, table: str = LANDED_
 
 
 def incremental_append_load(
-    spark: SparkSession, root: str, cutoff: str = "2023-01-01 00:00:00", table_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    cutoff: str = "2023-01-01 00:00:00",
+    table_dir: str | None = None,
+    table: str = "appended_sales_orders",
 ) -> DataFrame:
     """Build the orders table from the files landed before ``cutoff``, then append the
     files landed from ``cutoff`` on; each file is loaded once, also across restarts.
 
     The state folder is derived from the input path unless ``table_dir`` is given, so
-    rerunning the job resumes where it stopped.
+    rerunning the job resumes where it stopped. The result is also published as ``table``.
     """
     files = read_landed_files(spark, root)
     table_dir = table_dir or job_location(spark, "incremental_append_load", root, landing.LOADED_SCHEMA)
@@ -256,6 +260,7 @@ def incremental_append_load(
     stored = incremental.read_orders(spark, table_dir)
     if stored is None:
         return spark.createDataFrame([], landing.LOADED_SCHEMA)
+    incremental.publish_orders(spark, table_dir, table)
     return stored.select(*landing.LOADED_COLUMNS)
 
 

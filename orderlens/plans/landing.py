@@ -60,11 +60,12 @@ LOADED_COLUMNS: tuple[str, ...] = (
 LOADED_SCHEMA = (
     "order_id long, order_date date, "
     + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
-    + ", quantity long, discount decimal(21,6), sale_price decimal(22,6), profit decimal(23,6)"
+    + ", quantity long, discount decimal(29,10), sale_price decimal(30,10), profit decimal(31,10)"
 )
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TYPES = {"list_price": "decimal(12,2)", "cost_price": "decimal(12,2)", "discount_percent": "decimal(5,2)"}
+# A number that its type cannot hold exactly is a bad number; none is rounded on load.
+DECIMAL_TYPES = {"list_price": "decimal(18,4)", "cost_price": "decimal(18,4)", "discount_percent": "decimal(7,4)"}
 
 REJECTED, SKIPPED, LOADED = "rejected", "skipped", "loaded"
 
@@ -73,11 +74,16 @@ def _value(name: str) -> Column:
     return null_if_marker(cell(F.col("columns"), F.col("cells"), name))
 
 
+def _exact(text: Column, kind: str) -> Column:
+    """Whether the number in ``text`` fits ``kind`` with all its digits."""
+    return F.coalesce(text.try_cast(kind) == text.try_cast("decimal(38,18)"), F.lit(False))
+
+
 def _bad_number() -> Column:
     bad = F.lit(False)
     for name in DECIMAL_COLUMNS:
         v = _value(name)
-        bad = bad | (v.isNotNull() & (~v.rlike(DECIMAL_TEXT) | v.try_cast(DECIMAL_TYPES[name]).isNull()))
+        bad = bad | (v.isNotNull() & (~v.rlike(DECIMAL_TEXT) | ~_exact(v, DECIMAL_TYPES[name])))
     for name in WHOLE_COLUMNS:
         v = _value(name)
         bad = bad | (v.isNotNull() & (~v.rlike(WHOLE_TEXT) | v.try_cast("long").isNull()))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,28 +39,17 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/orderlens"
 
 
-def _code_digest() -> str:
-    """Digest of this package's source: state written by other code is never resumed."""
-    root = pathlib.Path(__file__).parent
-    h = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.relative_to(root).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()
-
-
-_CODE = _code_digest()
+# Raise when a job's stored state changes its meaning; older state is then left alone.
+STATE_VERSION = 2
 
 
 def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so that a rerun resumes its state.
 
-    The package version and its source digest are part of the key: changed code starts
-    with fresh state rather than resuming from state an older version wrote.
+    ``STATE_VERSION`` is part of the key, the code is not: state survives any release
+    that still understands it.
     """
-    from orderlens import __version__
-
-    digest = hashlib.sha256("\x00".join((__version__, _CODE, *inputs)).encode()).hexdigest()[:16]
+    digest = hashlib.sha256("\x00".join((str(STATE_VERSION), *inputs)).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/{job}/{digest}"
 
 

@@ -2,8 +2,8 @@
 
 ``replace_table`` gives readers an atomic swap without a table format: each run
 writes a complete new version folder, and only after the write has committed does
-the catalog entry switch to it (``CREATE TABLE`` or ``ALTER TABLE ... SET
-LOCATION``). A reader of the table sees the old rows or the new rows, never a mix,
+the catalog entry switch to it (``CREATE OR REPLACE VIEW`` over the new folder), with
+the new columns and partitions and nothing of the old. A reader of the table sees the old rows or the new rows, never a mix,
 and a run stopped half-way leaves an orphan folder that no table points to. Earlier
 versions are left in place for the retention policy of the storage to remove.
 """
@@ -46,10 +46,20 @@ def _plain_path(path: str) -> str:
     return re.sub(r"^file:/+", "/", path).rstrip("/")
 
 
+def _source_roots(df: DataFrame) -> list[str]:
+    """Root folders the plan of ``df`` reads; a few paths, however many files they hold."""
+    roots, leaves = [], df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
+
+
 def _refuse_source(df: DataFrame, folder: str) -> None:
     target = _plain_path(folder)
-    for path in df.inputFiles():
-        path = _plain_path(path)
+    for path in map(_plain_path, _source_roots(df)):
         if path == target or path.startswith(target + "/"):
             raise ValueError(f"refusing to replace table stored at {folder}: the job reads it as its source")
 
@@ -59,21 +69,17 @@ def _new_version(folder: str) -> str:
     return f"{folder}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _point_table(spark: SparkSession, name: str, location: str, schema, partition_by: list[str] | None) -> None:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(name)} SYNC PARTITIONS")
-        spark.catalog.refreshTable(name)
-    else:
-        parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
-        # Partition columns come last in a partitioned table's schema.
-        fields = [f for f in schema.fields if f.name not in (partition_by or [])]
-        fields += [schema[c] for c in partition_by or []]
-        ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
-        spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet{parts} LOCATION '{location}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Point ``name`` at ``query`` in one catalog step; columns and partitions are the query's own.
+
+    A stored table of that name gives way if its files lie outside the catalog's care
+    (an external table); one that the catalog would delete with its files is refused.
+    """
+    if spark.catalog.tableExists(name) and (kind := spark.catalog.getTable(name).tableType) != "VIEW":
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is a {kind} table; drop it before loading under its name")
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
 
 
 def replace_table(
@@ -94,10 +100,11 @@ def replace_table(
     location = _new_version(folder)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of a month meet in few tasks, large months in several, so files stay few.
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").format("parquet").partitionBy(*partition_by)
     writer.save(location)
     full = qualified(spark, name)
-    _point_table(spark, full, location, df.schema, partition_by)
+    publish_view(spark, full, f"SELECT * FROM parquet.`{location}`")
     log.info("table %s now holds version %s", full, location.rsplit("/", 1)[-1])
     return spark.table(full)
 
