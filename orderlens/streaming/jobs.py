@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.functions.dates import DATE_FORMATS
+from orderlens.functions.dates import DATE_FORMATS, fails
+from orderlens.functions.markers import null_if_marker
 from orderlens.functions.money import as_double, percent, round_mean
 from orderlens.operators.aggregates import in_years, year_sum
 from orderlens.operators.cleaning import transform_orders
@@ -30,8 +31,22 @@ from orderlens.sources.tables import LANDED_FILES, ORDER_LINES
 from orderlens.streaming.runner import latest_rows, read_or_empty, run_append, run_updates
 
 
-def table_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files matching ``glob`` in ``folder`` as a stream, oldest first."""
+MAX_FILES_PER_BATCH = 1_000
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(place) and fs.getFileStatus(place).isDirectory()
+
+
+def table_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+    """Parquet files matching ``glob`` in ``folder`` as a stream, oldest first.
+
+    If ``glob`` names a table stored as a folder of part files, those files are the stream.
+    """
+    if not any(c in glob for c in "*?[{") and _is_folder(spark, f"{folder}/{glob}"):
+        folder, glob = f"{folder}/{glob}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -44,8 +59,15 @@ def order_line_stream(spark: SparkSession, folder: str, glob: str = f"{ORDER_LIN
 
 
 def clean_stream(lines: DataFrame, date_format: str = DATE_FORMATS[0]) -> DataFrame:
-    """Stream rows cleaned as ``transform_orders`` does, with a fixed date layout."""
-    return transform_orders(lines, date_format=date_format, report=False)
+    """Stream rows cleaned as ``transform_orders`` does, with a fixed date layout.
+
+    A date that the layout cannot read stops the stream, as it stops a batch load, instead
+    of passing as a missing date.
+    """
+    text = null_if_marker(F.col("order_date"))
+    message = F.concat(F.lit(f"order date does not read as {date_format}: "), text)
+    checked = F.when(fails(text, date_format), F.raise_error(message).cast("string")).otherwise(text)
+    return transform_orders(lines.withColumn("order_date", checked), date_format=date_format, report=False)
 
 
 def _places(spark: SparkSession, job: str, folder: str, glob: str, result: DataFrame, state_dir: str | None) -> tuple[str, str]:
@@ -147,7 +169,7 @@ def daily_sales_watermark(
             as_double(F.col("_profit")).alias("total_profit"),
         )
     )
-    output, checkpoint = _places(spark, "streaming_daily_sales_watermark", folder, glob, days, state_dir)
+    output, checkpoint = _places(spark, f"streaming_daily_sales_watermark-{lateness.replace(' ', '_')}", folder, glob, days, state_dir)
     run_append(days, output, checkpoint)
     return read_or_empty(spark, output, days.schema)
 
@@ -232,7 +254,11 @@ def monthly_growth(
 
 
 def file_ingest(
-    spark: SparkSession, folder: str, glob: str = f"{LANDED_FILES}.parquet", state_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    glob: str = f"{LANDED_FILES}.parquet",
+    state_dir: str | None = None,
+    table: str = "streamed_sales_orders",
 ) -> DataFrame:
     """Load landed extracts as they arrive, each file exactly once, into the orders table.
 
@@ -257,4 +283,5 @@ def file_ingest(
     stored = incremental.read_orders(spark, table_dir)
     if stored is None:
         return spark.createDataFrame([], LOADED_SCHEMA)
+    incremental.publish_orders(spark, table_dir, table)
     return stored.select(*LOADED_COLUMNS)

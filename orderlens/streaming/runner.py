@@ -24,9 +24,26 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "_batch"
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, once: bool) -> StreamingQuery:
+    """Start a stream whose state lives on disk, not in executor memory; a running
+    checkpoint keeps the store it was made with."""
+    before = spark.conf.get(_STORE, None)
+    spark.conf.set(_STORE, _ON_DISK)
+    try:
+        return (writer.trigger(availableNow=True) if once else writer).start()
+    finally:
+        if before is None:
+            spark.conf.unset(_STORE)
+        else:
+            spark.conf.set(_STORE, before)
 
 
 def run_append(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> None:
@@ -38,7 +55,7 @@ def run_append(stream: DataFrame, output: str, checkpoint: str, once: bool = Tru
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    query = (writer.trigger(availableNow=True) if once else writer).start()
+    query = _start(writer, stream.sparkSession, once)
     if once:
         query.awaitTermination()
 
@@ -96,7 +113,7 @@ def run_updates(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    query = (writer.trigger(availableNow=True) if once else writer).start()
+    query = _start(writer, stream.sparkSession, once)
     if once:
         query.awaitTermination()
 
