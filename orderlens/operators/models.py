@@ -11,12 +11,11 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
-from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import checkpoint
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
@@ -77,7 +76,7 @@ def _distance_to_own(centers: list[list[float]], features: tuple[str, ...]) -> C
 
 
 def kmeans_segments(
-    points: DataFrame, k: int = 4, features: tuple[str, ...] = RFM_FEATURES, seed: int = 7, max_rounds: int = 100
+    points: DataFrame, k: int = 4, features: tuple[str, ...] = RFM_FEATURES, seed: int = 7
 ) -> DataFrame:
     """Assign each point a segment 0..k-1 at a fixed point of Lloyd's algorithm.
 
@@ -99,7 +98,7 @@ def kmeans_segments(
     assembled.unpersist()
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     previous = None
-    for _ in range(max_rounds):
+    while True:  # each round lowers the total distance, so no assignment comes back
         current = _nearest(centers, features)
         moved = (current != _nearest(previous, features)) if previous else F.lit(True)
         rows = (
@@ -127,67 +126,53 @@ def kmeans_segments(
 # Loss prediction -----------------------------------------------------------------
 
 
-def _cost_ratio() -> Column:
-    """Share of the list price that is cost, for a training line (None without a price).
-
-    A model feature, so double precision is enough and avoids wide-decimal division.
-    """
-    list_price = F.col("list_price").cast("double")
-    cost = list_price - F.col("discount").cast("double") - F.col("profit").cast("double")
-    return F.when(list_price > 0, cost / list_price)
+PRODUCT_BUCKETS = 1 << 12
+NUMBERS = ["_disc", "_log_list", "_qty"]
+BUCKETS = {"_product": "product_id", "_sub_category": "sub_category"}
 
 
-def loss_features(lines: DataFrame, product_cost: DataFrame, sub_cost: DataFrame, overall: float) -> DataFrame:
-    """Features known before costing: discount, list price, quantity, and the cost
-    ratios the training year showed for the line's product and sub-category."""
-    return (
-        lines.join(product_cost, "product_id", "left")
-        .join(sub_cost, "sub_category", "left")
-        .withColumns(
-            {
-                "_disc": F.coalesce(F.col("discount_percent").cast("double"), F.lit(0.0)) / 100.0,
-                "_cost": F.coalesce(F.col("_product_cost"), F.col("_sub_cost"), F.lit(overall)),
-                "_known": F.col("_product_cost").isNotNull().cast("double"),
-                "_log_list": F.log1p(F.greatest(F.coalesce(F.col("list_price").cast("double"), F.lit(0.0)), F.lit(0.0))),
-                "_qty": F.coalesce(F.col("quantity").cast("double"), F.lit(1.0)),
-            }
-        )
-        .withColumn("_margin", F.lit(1.0) - F.col("_disc") - F.col("_cost"))
+def loss_features(lines: DataFrame) -> DataFrame:
+    """Features known before costing: discount rate, list price, quantity, and hashed
+    buckets of the product and the sub-category."""
+    price = F.greatest(F.coalesce(F.col("list_price").cast("double"), F.lit(0.0)), F.lit(0.0))
+    return lines.withColumns(
+        {
+            "_disc": F.coalesce(F.col("discount_percent").cast("double"), F.lit(0.0)) / 100.0,
+            "_log_list": F.log1p(price),
+            "_qty": F.coalesce(F.col("quantity").cast("double"), F.lit(1.0)),
+            **{name: F.pmod(F.xxhash64(column), F.lit(PRODUCT_BUCKETS)).cast("int") for name, column in BUCKETS.items()},
+        }
     )
 
 
-FEATURE_COLUMNS = ["_disc", "_cost", "_margin", "_known", "_log_list", "_qty"]
-
-
 def train_and_score_losses(train: DataFrame, score: DataFrame) -> DataFrame:
     """Fit a logistic regression on ``train`` (label: profit < 0) and return ``score``
-    with ``loss_probability``. Only training rows inform the product encodings."""
+    with ``loss_probability``. Cost, sale price, profit and discount amounts are no features."""
     priced = train.where(F.col("profit").isNotNull())
-    # One product may carry a large share of all lines: join its statistics by
-    # broadcast when the per-product table is provably small.
-    product_cost = checkpoint(priced.groupBy("product_id").agg(F.avg(_cost_ratio()).alias("_product_cost")))
-    product_cost, _ = broadcast_if_small(product_cost)
-    sub_cost = checkpoint(priced.groupBy("sub_category").agg(F.avg(_cost_ratio()).alias("_sub_cost")))
-    sub_cost, _ = broadcast_if_small(sub_cost)
-    overall = priced.agg(F.avg(_cost_ratio())).first()[0] or 0.0
-    training = loss_features(priced, product_cost, sub_cost, overall).withColumn("label", (F.col("profit") < 0).cast("double"))
+    training = loss_features(priced).select(*NUMBERS, *BUCKETS, (F.col("profit") < 0).cast("double").alias("label"))
+    # The optimiser reads the training set once per iteration: materialise it once.
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    encoder = OneHotEncoder(inputCols=list(BUCKETS), outputCols=[f"{b}_v" for b in BUCKETS], dropLast=False).fit(training)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
+            encoder,
+            VectorAssembler(inputCols=[*NUMBERS, *encoder.getOutputCols()], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
         ]
     )
-    # The optimiser reads the training set once per iteration: materialise it once.
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = pipeline.fit(training).stages[-1]
     training.unpersist()
     # Score with the coefficients as a column expression: no model object travels to
     # the executors (a fitted model keeps its training summary, which holds the session).
     weights = [float(w) for w in fitted.coefficients.toArray()]
     margin = F.lit(float(fitted.intercept))
-    for name, weight in zip(FEATURE_COLUMNS, weights):
+    for name, weight in zip(NUMBERS, weights):
         margin = margin + F.lit(weight) * F.col(name)
-    scored = loss_features(score, product_cost, sub_cost, overall)
+    first = len(NUMBERS)
+    for name, size in zip(BUCKETS, encoder.categorySizes):
+        margin = margin + F.coalesce(F.get(F.lit(weights[first : first + size]), F.col(name)), F.lit(0.0))
+        first += size
+    scored = loss_features(score)
     return scored.withColumn("loss_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 

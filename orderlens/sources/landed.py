@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
 import zlib
@@ -56,6 +57,9 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 _BATCH_ROWS = 4096
+# Records end at LF or CRLF. The CSV reader would also end one at a lone CR, which
+# therefore passes it under a code point that is never a character.
+_LONE_CR, _CR = re.compile(r"\r(?!\n)"), "\ufdd0"
 
 
 def is_archive(path: F.Column) -> F.Column:
@@ -74,7 +78,7 @@ def _open_text(path: str, content: bytes) -> io.TextIOBase | None:
             return None
     else:
         raw = io.BytesIO(content)
-    return io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
+    return io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n")
 
 
 def _records(path: str, content: bytes) -> Iterator[tuple]:
@@ -82,13 +86,15 @@ def _records(path: str, content: bytes) -> Iterator[tuple]:
     if text is None:
         yield (path, None, None, None, None, UNREADABLE_ARCHIVE)
         return
-    reader = csv.reader(text)
+    csv.field_size_limit(2**31 - 1)  # a cell may be as long as a file
+    reader = csv.reader(_LONE_CR.sub(_CR, line) for line in text)
     headers: list[str] | None = None
     columns: list[str] | None = None
     line_no = 0
     for record in reader:
         if not record:
             continue  # a blank line is not a record
+        record = [cell.replace(_CR, "\r") for cell in record]
         if headers is None:
             headers = record
             columns = [normalize_name(h) for h in headers]
