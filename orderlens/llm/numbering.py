@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,13 +12,19 @@ from pyspark.sql import functions as F
 from orderlens.session import checkpoint
 
 
-def with_offsets(rows: DataFrame, weight: str, group: str | None = None, name: str = "offset") -> DataFrame:
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def with_offsets(
+    rows: DataFrame, weight: str, group: str | None = None, name: str = "offset", then: tuple[Step, str] | None = None
+) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the rows before each row, in the table or in its group.
 
     The rows are stored once, so both passes see the same partitions in the same order. The
     first pass totals each partition; prefix sums over these totals (one row for each
     partition and group) give every partition its start, and the second pass counts on from
-    there. ``weight`` holds no nulls; ``group`` holds small whole numbers.
+    there. ``weight`` holds no nulls; ``group`` holds small whole numbers. ``then``, a step
+    over the numbered batches and its schema, runs in the same worker process.
     """
     stored = checkpoint(rows)
     of = F.lit(0) if group is None else F.col(group)
@@ -43,4 +51,7 @@ def with_offsets(rows: DataFrame, weight: str, group: str | None = None, name: s
                 done[g] = done.get(g, 0) + int(steps[order[a:b]].sum())
             yield pa.RecordBatch.from_arrays([*own, pa.array(offsets)], [*batch.schema.names[:-2], name])
 
-    return joined.mapInArrow(count_on, schema)
+    if then is None:
+        return joined.mapInArrow(count_on, schema)
+    step, fields = then
+    return joined.mapInArrow(lambda batches: step(count_on(batches)), fields)

@@ -12,6 +12,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.numbering import with_offsets
 from orderlens.llm.words import exact_codes, slices
 
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
+BATCH_ROWS = 1_000  # token lists held at once
 
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then signs but no apostrophe
 
@@ -37,11 +39,11 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        with open(path, encoding="utf-8") as file:
-            content = file.read()
-        self.tokenizer, self.letters = Tokenizer.from_str(content), Tokenizer.from_str(content)
-        self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.steps = {
+            "letters": (normalizers.Sequence([]), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)),
+            "any": (self.tokenizer.normalizer, self.tokenizer.pre_tokenizer),
+        }
         self._forget()
 
     def _forget(self):
@@ -51,10 +53,13 @@ class WordTokens:
 
     def _learn(self, codes: np.ndarray, words: list[str]) -> None:
         parts = [m.groups() if (m := _PLAIN.fullmatch(w.lower())) else ("", w) for w in words]
-        for tokenizer, new in ((self.letters, {x for x, _ in parts}), (self.tokenizer, {x for _, x in parts})):
+        for steps, new in (("letters", {x for x, _ in parts}), ("any", {x for _, x in parts})):
+            self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.steps[steps]
             new = [x for x in new if x not in self.known]
-            for x, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[x] = array("I", found.ids).tobytes()
+            for k in range(0, len(new), 10_000):
+                some = new[k : k + 10_000]
+                for x, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                    self.known[x] = array("I", found.ids).tobytes()
         found = [self.known[x] + self.known[y] for x, y in parts]
         slot = np.arange(len(codes)) + len(self.ends) - 1
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
@@ -87,6 +92,12 @@ class WordTokens:
                 yield flat[a:b]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One for each worker process, so that words learned in one task serve the next."""
+    return WordTokens(path)
+
+
 def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row for each piece of each document: its tokens ``start`` to ``start + length`` of ``doc_tokens``.
 
@@ -96,9 +107,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, i
     """
 
     def tokenise(batches):
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(tokenizer)
         kind = np.uint16 if max(tokens.tokenizer.get_vocab_size(), end_id) < 1 << 16 else np.uint32
-        for batch in batches:
+        for batch in (whole.slice(k, BATCH_ROWS) for whole in batches for k in range(0, whole.num_rows, BATCH_ROWS)):
             rows = [np.append(x, np.uint32(end_id)).astype(kind) for x in tokens.encode(batch.column(1))]
             width = pa.array([kind().itemsize] * len(rows), pa.int32())
             columns = [batch.column(0), pa.array([len(x) for x in rows], pa.int64()), width, pa.array([x.tobytes() for x in rows], pa.binary())]
@@ -116,15 +127,16 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, i
                     size = min(length - offset, total - start)
                     out.append((i, start, size, all_ids[start : start + size].astype("<u4").tobytes(), total, sequence, offset))
                     start += size
-                    if len(out) >= 4096:
+                    if len(out) >= BATCH_ROWS:
                         yield _pieces(ids, out)
                         out = []
             if out:
                 yield _pieces(ids, out)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    counted = with_offsets(texts.mapInArrow(tokenise, "id long, doc_tokens long, width int, tokens binary"), "doc_tokens", name="place")
-    pieces = counted.mapInArrow(cut, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
+    tokens = texts.mapInArrow(tokenise, "id long, doc_tokens long, width int, tokens binary")
+    fields = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+    pieces = with_offsets(tokens, "doc_tokens", name="place", then=(cut, fields))
     return pieces.withColumnRenamed("id", id_col)
 
 
