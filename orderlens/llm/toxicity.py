@@ -20,7 +20,8 @@ from orderlens.llm.words import Words, slices, stem_codes
 
 BUCKET_BITS, FACTORS = 22, 6
 STEMS = (4, 5, 6, 7, 8)
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8_000
+LEAST_ROWS = 4  # a rarer bucket cannot show enough evidence
 EVIDENCE = 15.0  # chi-square a bucket needs against the labels to take part
 ROUNDS, RATE, DECAY = 300, 0.05, 2e-4
 
@@ -58,9 +59,11 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
     """Fit on each row's distinct buckets and its label, 0 or 1. Without both labels, the base rate is learned."""
     count, positive = len(labels), float(labels.sum())
     bias = float(np.log((positive + 0.5) / (count - positive + 0.5)))
-    rows = np.repeat(np.arange(count), [len(t) for t in terms])
-    flat = np.concatenate(terms) if terms else np.empty(0, np.int64)
-    at, slots = np.unique(flat, return_inverse=True)
+    rows = np.repeat(np.arange(count, dtype=np.int32), [len(t) for t in terms])
+    flat = np.concatenate(terms) if terms else np.empty(0, np.int32)
+    common = (np.bincount(flat, minlength=1) >= LEAST_ROWS)[flat] if len(flat) else np.zeros(0, bool)
+    rows = rows[common]
+    at, slots = np.unique(flat[common], return_inverse=True)
     if 0 < positive < count:
         total, toxic = np.bincount(slots), np.bincount(slots, labels[rows])
         expected = total * positive / count
@@ -108,7 +111,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())], ["id", "label", "terms"])
 
     table = sample.mapInArrow(terms, "id long, label int, terms binary").toArrow().sort_by("id")
-    return fit([np.frombuffer(x, np.int32).astype(np.int64) for x in table["terms"].to_pylist()], np.array(table["label"].to_pylist(), float))
+    return fit([np.frombuffer(x, np.int32) for x in table["terms"].to_pylist()], np.array(table["label"].to_pylist(), float))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
