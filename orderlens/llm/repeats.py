@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from orderlens.llm.words import Words, slices, windows, within
 CHUNK_WORDS = 1 << 21  # settled together in one task before anything is sent
 
 _PACKED = "part int, own boolean, docs binary, counts binary, codes binary, blocks binary"
-_HITS = "id long, codes binary"
+_PACKED_FIELDS = pa.schema({"part": pa.int32(), "own": pa.bool_()} | dict.fromkeys(("docs", "counts", "codes", "blocks"), pa.binary()))
+_HITS = "bucket int, docs binary, counts binary, codes binary"
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -41,19 +43,24 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     if window < 2:
         raise ValueError("window must be at least 2 words")
     parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = 4 * parts + 1  # of documents; odd, so that ids with a common step spread as well
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    anchors = _shared(texts.mapInArrow(_blocks_and_probes(window, parts), _PACKED), parts, np.uint32)
-    rows = docs.drop("n_words", "n_removed", "kept_text").withColumn("_id", F.col(id_col).cast("long"))
-    near = rows.join(_by_document(anchors), "_id", "left").where("_codes IS NOT NULL").select(F.col("_id").alias("id"), F.col(text_col).alias("text"), "_codes")
-    repeats = _shared(near.mapInArrow(_extended(window, parts), _PACKED), parts, np.uint64)
-    joined = rows.join(_by_document(repeats), "_id", "left").drop("_id")
-    fields = [f for f in joined.schema.fields if f.name != "_codes"]
-    schema = type(joined.schema)(fields).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return joined.mapInArrow(_kept(window, text_col), schema)
+    anchors = _shared(texts.mapInArrow(_blocks_and_probes(window, parts), _PACKED), parts, buckets, np.uint32)
+    kept = [c for c in docs.columns if c not in _RESULTS]
+    bucket = F.pmod(F.coalesce(F.col(id_col).cast("long"), F.lit(0)), F.lit(buckets)).cast("int")
+    rows = docs.select(bucket.alias("_bucket"), F.col(id_col).cast("long").alias("_id"), *kept)  # shuffled once for both steps
+    at = 2 + kept.index(text_col)
+    repeats = _shared(_beside(rows, anchors).applyInArrow(_extended(window, parts, at), _PACKED), parts, buckets, np.uint64)
+    schema = type(docs.schema)([docs.schema[c] for c in kept]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return _beside(rows, repeats).applyInArrow(_kept(window, at), schema)
 
 
-def _by_document(hits: DataFrame) -> DataFrame:
-    return hits.groupBy(F.col("id").alias("_id")).agg(F.collect_list("codes").alias("_codes")).hint("shuffle_hash")
+_RESULTS = ("n_words", "n_removed", "kept_text")
+
+
+def _beside(rows: DataFrame, hits: DataFrame):
+    """Each bucket of documents with what was found for it."""
+    return rows.groupBy("_bucket").cogroup(hits.groupBy("bucket"))
 
 
 def _block(window: int) -> int:
@@ -115,10 +122,9 @@ def _packed(codes: np.ndarray, docs: np.ndarray, blocks: np.ndarray | None, part
     for a, n in zip(*_runs(part), strict=True):
         starts, sizes = _runs(docs[a : a + n])
         rows.append((int(part[a]), False, docs[a : a + n][starts].tobytes(), sizes.astype(np.int32).tobytes(), codes[a : a + n].tobytes(), None if flags is None else np.packbits(flags[a : a + n]).tobytes()))
-    types = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
-    names = [x.split()[0] for x in _PACKED.split(", ")]
     for k in range(0, len(rows), 256):
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[k : k + 256], strict=True), types, strict=True)], names)
+        columns = zip(*rows[k : k + 256], strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PACKED_FIELDS.types, strict=True)], schema=_PACKED_FIELDS)
 
 
 def _in_chunks(batches, entries, parts: int) -> Iterator[pa.RecordBatch]:
@@ -157,33 +163,53 @@ def _anchor(codes: np.ndarray, parts: int) -> np.ndarray:
     return ((codes >> np.uint64(32)) % np.uint64(parts)) << np.uint64(32) | codes & np.uint64(0xFFFFFFFF)
 
 
-def _extended(window: int, parts: int):
+def _extended(window: int, parts: int, at: int):
     """Whole windows around the anchors that other documents share."""
     size = _block(window)
 
-    def entries(words: Words, batch, a):
-        hit = np.zeros(len(words.codes) + size, bool)
-        low = windows(words.codes, size).astype(np.uint32)
-        _mark(hit, low, words, batch.column(2), a, np.uint32)
-        near = np.cumsum(np.r_[0, hit])
-        fits = within(words, window)
-        at = np.flatnonzero(fits & (near[size : size + len(fits)] > near[: len(fits)]))
-        return at, windows(words.codes, window)[at], None
+    def extend(rows: pa.Table, hits: pa.Table) -> pa.Table:
+        found = _Found(hits, np.uint32)
+        some = rows.select([1, at]).filter(pc.is_in(rows.column(1), pa.array(found.ids))) if rows.num_rows else rows.select([])
 
-    return lambda batches: _in_chunks(batches, entries, parts)
+        def entries(words: Words, batch, a):
+            hit = np.zeros(len(words.codes) + size, bool)
+            found.mark(hit, windows(words.codes, size).astype(np.uint32), words, batch.column(0), a)
+            near = np.cumsum(np.r_[0, hit])
+            fits = within(words, window)
+            at = np.flatnonzero(fits & (near[size : size + len(fits)] > near[: len(fits)]))
+            return at, windows(words.codes, window)[at], None
+
+        return pa.Table.from_batches(_in_chunks(some.to_batches() if some.num_columns else [], entries, parts), _PACKED_FIELDS)
 
+    return extend
 
-def _mark(hit: np.ndarray, codes: np.ndarray, words: Words, found: pa.Array, a: int, kind: type) -> None:
-    """Set the places whose code is among those found for their row."""
-    for r in range(len(words.first) - 1):
-        if (lists := found[a + r]).is_valid:
-            mine = codes[words.first[r] : words.first[r + 1]]
-            wanted = np.frombuffer(b"".join(x.as_py() for x in lists), kind)
-            hit[words.first[r] : words.first[r] + len(mine)] = np.isin(mine, wanted)
 
+class _Found:
+    """Codes found for the documents of a bucket."""
 
-def _shared(packed: DataFrame, parts: int, kind: type) -> DataFrame:
-    """(id, codes) of the entries settled as shared, over all tasks."""
+    def __init__(self, hits: pa.Table, kind: type):
+        doc, code = [np.empty(0, np.int64)], [np.empty(0, kind)]
+        for x in hits.to_pylist():
+            doc.append(np.repeat(np.frombuffer(x["docs"], np.int64), np.frombuffer(x["counts"], np.int32)))
+            code.append(np.frombuffer(x["codes"], kind))
+        doc, code = np.concatenate(doc), np.concatenate(code)
+        order = np.argsort(doc, kind="stable")
+        self.codes = code[order]
+        self.ids, first = np.unique(doc[order], return_index=True)
+        self.first = np.r_[first, len(doc)]
+
+    def mark(self, hit: np.ndarray, codes: np.ndarray, words: Words, ids: pa.Array, a: int) -> None:
+        """Set the places whose code is among those found for their row."""
+        rows = ids.slice(a, len(words.first) - 1).to_pylist()
+        for r, doc in enumerate(rows):
+            k = int(np.searchsorted(self.ids, doc)) if doc is not None else len(self.ids)
+            if k < len(self.ids) and self.ids[k] == doc:
+                mine = codes[words.first[r] : words.first[r + 1]]
+                hit[words.first[r] : words.first[r] + len(mine)] = np.isin(mine, self.codes[self.first[k] : self.first[k + 1]])
+
+
+def _shared(packed: DataFrame, parts: int, buckets: int, kind: type) -> DataFrame:
+    """The entries settled as shared over all tasks, packed for each bucket of documents."""
 
     def settle(batches):
         codes, docs, blocks, own = [], [], [], []
@@ -194,7 +220,7 @@ def _shared(packed: DataFrame, parts: int, kind: type) -> DataFrame:
                 if x["own"]:
                     own.append((doc, code))
                     if sum(len(d) for d, _ in own[-64:]) > CHUNK_WORDS or len(own) >= 64:
-                        yield from _hits(own)
+                        yield from _hits(own, buckets)
                         own = []
                     continue
                 codes.append(code)
@@ -202,44 +228,41 @@ def _shared(packed: DataFrame, parts: int, kind: type) -> DataFrame:
                 if x["blocks"] is not None:
                     blocks.append(np.unpackbits(np.frombuffer(x["blocks"], np.uint8), count=len(code)).astype(bool))
         if own:
-            yield from _hits(own)
+            yield from _hits(own, buckets)
         if codes:
             code, doc = np.concatenate(codes), np.concatenate(docs)
             del codes, docs
             shared = _settle(code, doc, np.concatenate(blocks) if blocks else None)
-            yield from _hits([(doc[shared], code[shared])])
+            yield from _hits([(doc[shared], code[shared])], buckets)
 
     return packed.repartitionById(parts, "part").mapInArrow(settle, _HITS)
 
 
-def _hits(found: list) -> Iterator[pa.RecordBatch]:
-    """A row for each document with the codes found for it."""
+def _hits(found: list, buckets: int) -> Iterator[pa.RecordBatch]:
     doc, code = (np.concatenate(x) for x in zip(*found, strict=True))
     if not len(doc):
         return
-    order = np.argsort(doc, kind="stable")
+    order = np.lexsort((doc, doc % buckets))
     doc, code = doc[order], code[order]
-    starts, sizes = _runs(doc)
-    for k in range(0, len(starts), 10_000):
-        s, n = starts[k : k + 10_000], sizes[k : k + 10_000]
-        base = int(s[0])
-        ends = np.r_[s, s[-1] + n[-1]] - base
-        data = code[base : base + int(ends[-1])]
-        binary = pa.Array.from_buffers(pa.binary(), len(s), [None, pa.py_buffer((ends * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
-        yield pa.RecordBatch.from_arrays([pa.array(doc[s]), binary], ["id", "codes"])
+    rows = []
+    for a, n in zip(*_runs(doc % buckets), strict=True):
+        starts, sizes = _runs(doc[a : a + n])
+        rows.append((int(doc[a] % buckets), doc[a + starts].tobytes(), sizes.astype(np.int32).tobytes(), code[a : a + n].tobytes()))
+    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["bucket", "docs", "counts", "codes"])
 
 
-def _kept(window: int, text_col: str):
+def _kept(window: int, at: int):
     """Drop the words under repeated windows and join the rest."""
 
-    def keep(batches):
-        for batch in batches:
-            at = batch.schema.get_field_index("_codes")
-            found, total, removed, kept = batch.column(at), [], [], []
-            for a, b, words in slices(batch.column(batch.schema.get_field_index(text_col))):
+    def keep(rows: pa.Table, hits: pa.Table) -> pa.Table:
+        found, done = _Found(hits, np.uint64), []
+        for batch in rows.to_batches():
+            total, removed, kept = [], [], []
+            for a, _, words in slices(batch.column(at)):
                 codes = windows(words.codes, window)
                 hit = np.zeros(len(words.codes) + 1, bool)
-                _mark(hit, codes, words, found, a, np.uint64)
+                found.mark(hit, codes, words, batch.column(1), a)
                 step = np.zeros(len(words.codes) + window + 1, np.int64)
                 starts = np.flatnonzero(hit[: len(codes)] & within(words, window))
                 step[starts] += 1
@@ -249,9 +272,12 @@ def _kept(window: int, text_col: str):
                 total.append(np.diff(words.first))
                 removed.append(before[words.first[1:]] - before[words.first[:-1]])
                 kept += _texts(words, ~gone)
-            own = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != "_codes"]
-            new = [("n_words", _longs(total)), ("n_removed", _longs(removed)), ("kept_text", pa.array(kept, pa.string()))]
-            yield pa.RecordBatch.from_arrays([c for _, c in own + new], [n for n, _ in own + new])
+            new = [_longs(total), _longs(removed), pa.array(kept, pa.string())]
+            done.append(pa.RecordBatch.from_arrays([*batch.columns[2:], *new], [*batch.schema.names[2:], *_RESULTS]))
+        if done:
+            return pa.Table.from_batches(done)
+        own = [(f.name, pa.array([], f.type)) for f in list(rows.schema)[2:]]
+        return pa.table(dict(own) | {"n_words": _longs([]), "n_removed": _longs([]), "kept_text": pa.array([], pa.string())})
 
     return keep
 
