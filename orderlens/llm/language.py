@@ -187,7 +187,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for batch in batches:
             names, scores = [], []
             texts = batch.column(at)
-            for a, b, words in slices(texts, fold=True, limit=1 << 21):
+            for a, b, words in slices(texts, fold=True):
                 chance = model.label(words) if model.languages else np.empty((len(words.codes), 0))
                 letters = np.cumsum(np.r_[0, _LETTER[words.data]])
                 lettered = letters[words.end] > letters[words.begin]

@@ -29,7 +29,7 @@ BUCKETS, BAND = 96, 4  # 24 bands: a pair at 0.8 shares none with a chance of 3
 MANTISSA = 10
 SLACK = 0.22  # below the threshold; over five standard errors of the estimate
 BLOCK_SKETCHES = 4096
-BLOCK_SHINGLES = 1 << 21
+BLOCK_SHINGLES = 1 << 20
 
 _draws = np.random.RandomState(7)
 _SCALE = (_draws.randint(0, 1 << 31, BUCKETS, dtype=np.int64) * 2 + 1).astype(np.uint32)[:, None]

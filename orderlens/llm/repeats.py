@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.words import Words, slices, windows, within
 
-CHUNK_WORDS = 1 << 21  # settled together in one task before anything is sent
+CHUNK_WORDS = 1 << 20  # settled together in one task before anything is sent
 
 _PACKED = "part int, own boolean, docs binary, counts binary, codes binary, blocks binary"
 _PACKED_FIELDS = pa.schema({"part": pa.int32(), "own": pa.bool_()} | dict.fromkeys(("docs", "counts", "codes", "blocks"), pa.binary()))

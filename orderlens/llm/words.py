@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # of text coded at once; a longer text is a slice of its own
+SLICE_BYTES = 1 << 19  # of text coded at once; a longer text is a slice of its own
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
