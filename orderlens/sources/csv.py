@@ -5,7 +5,7 @@ as text, headers are normalised, whole-cell null markers become nulls, and the k
 columns get their types; a column not known gets the narrowest of whole number, number,
 truth value and text that reads all its cells. Files whose headers differ from the first
 file's, in names or order, fail the read: ``plans.landing.run_etl`` loads such a mix. A price or quantity cell
-that is neither a marker nor a number fails the read instead of silently becoming
+that is neither a marker nor a number its type holds exactly fails the read instead of silently becoming
 null. With ``multi_line=False`` (no quoted line breaks in the files) Spark splits
 large files across tasks; with quoted line breaks each file is read by one task.
 """
@@ -22,9 +22,9 @@ from orderlens.functions.markers import NULL_MARKERS, nullify_markers
 ORDER_TYPES: dict[str, str] = {
     "order_id": "long",
     "quantity": "long",
-    "cost_price": "decimal(18,4)",
-    "list_price": "decimal(18,4)",
-    "discount_percent": "decimal(7,4)",
+    "cost_price": "decimal(12,2)",
+    "list_price": "decimal(12,2)",
+    "discount_percent": "decimal(5,2)",
 }
 # Order columns that are text even where every cell is a number, such as postal codes.
 TEXT = frozenset(
