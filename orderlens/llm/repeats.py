@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     if window < 2:
         raise ValueError("window must be at least 2 words")
     parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    buckets = 4 * parts + 1  # of documents; odd, so that ids with a common step spread as well
+    buckets = parts | 1  # of documents, as many as partitions: each pair exchanges a packed row; odd, so that ids with a common step spread as well
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     anchors = _shared(texts.mapInArrow(_blocks_and_probes(window, parts), _PACKED), parts, buckets, np.uint32)
     kept = [c for c in docs.columns if c not in _RESULTS]
