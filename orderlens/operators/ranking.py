@@ -34,16 +34,8 @@ def top_per_group(
     return df.withColumn(rank_name, rank.over(w).cast("long")).where(F.col(rank_name) <= n)
 
 
-def global_positions(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Append the 1-based position of each row in the total order ``order``.
-
-    ``order`` must be a strict total order (end it in a unique key). The rows are
-    range-partitioned on it and sorted within each partition; the partition id and the
-    row's index inside its partition are fixed by a checkpoint in the shared checkpoint
-    folder, so the sampled range bounds cannot change between the two reads below, and
-    a lost executor costs a re-read, not a different answer. Per-partition counts (one
-    row per partition, a size set by ``partitions``) are prefix-summed and broadcast back.
-    """
+def _sorted_partitions(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, stored with each row's partition and index there."""
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +46,20 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
         # monotonically_increasing_id is (partition << 33) + index in partition order.
         .withColumn("_local", F.monotonically_increasing_id() - (F.col("_part").cast("long") * F.lit(1 << 33)))
     )
-    ordered = checkpoint(ordered)
+    return checkpoint(ordered)
+
+
+def global_positions(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Append the 1-based position of each row in the total order ``order``.
+
+    ``order`` must be a strict total order (end it in a unique key). The rows are
+    range-partitioned on it and sorted within each partition; the partition id and the
+    row's index inside its partition are fixed by a checkpoint in the shared checkpoint
+    folder, so the sampled range bounds cannot change between the two reads below, and
+    a lost executor costs a re-read, not a different answer. Per-partition counts (one
+    row per partition, a size set by ``partitions``) are prefix-summed and broadcast back.
+    """
+    ordered = _sorted_partitions(df, order, partitions)
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_rows"))
     # A window over one row per partition: bounded by ``partitions`` rows.
     offsets = counts.select(
@@ -72,6 +77,31 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
+def global_running_total(
+    df: DataFrame, order: list[Column], measure: str, position: str, before: str, total: str, partitions: int | None = None
+) -> DataFrame:
+    """Append each row's 1-based ``position`` in the strict total order ``order``, the sum of
+    ``measure`` over the rows ``before`` it, and its ``total`` over all rows.
+
+    Sums run within each range partition; one row per partition carries what lies ahead of it.
+    """
+    ordered = _sorted_partitions(df, order, partitions)
+    ahead = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_part").agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum")).select(
+        "_part",
+        F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_rows_ahead"),
+        F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("_sum_ahead"),
+        F.sum("_sum").over(Window.partitionBy()).alias(total),
+    )
+    within = F.sum(measure).over(Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ordered.withColumn("_within", F.coalesce(within, F.lit(0)))
+        .join(F.broadcast(offsets), "_part")
+        .withColumns({position: F.col("_rows_ahead") + F.col("_local") + 1, before: F.col("_sum_ahead") + F.col("_within")})
+        .drop("_part", "_local", "_within", "_rows_ahead", "_sum_ahead")
+    )
+
+
 def tile_of(position: Column, total: Column, k: int) -> Column:
     """``ntile(k)`` from a 1-based position among ``total`` rows.
 

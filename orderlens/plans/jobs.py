@@ -15,8 +15,8 @@ from pyspark.sql.types import StringType
 
 from orderlens.functions.dates import parse_date, year_month
 from orderlens.functions.markers import null_if_marker, nullify_markers
-from orderlens.operators import approx, cleaning, models, quality
-from orderlens.plans import analyses, incremental, landing, reports, suite
+from orderlens.operators import approx, cleaning, models, quality, spellings
+from orderlens.plans import analyses, customers, incremental, landing, products, reports, suite
 from orderlens.session import job_location
 from orderlens.sinks import tables
 from orderlens.sources.tables import read_day_labels, read_landed_files, read_order_lines
@@ -324,3 +324,41 @@ def discount_band_profitability(spark: SparkSession, root: str) -> DataFrame:
     """Sales, profit, margin and loss-line share per discount band."""
     lines = cleaning.transform_orders(read_order_lines(spark, root), report=False, keep_inputs=True)
     return reports.discount_band_profitability(lines)
+
+
+def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per order year, the share of customers with several orders, and of sales they bring."""
+    return customers.customer_repeat_rate(cleaned_orders(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first order: how many order again in each later month."""
+    return customers.customer_cohort_retention(cleaned_orders(spark, root))
+
+
+def product_return_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Returned lines per product and month, with their sale value."""
+    return products.product_return_lines(cleaned_orders(spark, root))
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's revenue rank and its class A, B or C for inventory planning."""
+    return products.product_abc_classes(cleaned_orders(spark, root))
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the same customers buy, with confidence and lift."""
+    return products.product_affinity(cleaned_orders(spark, root))
+
+
+CONFORMED_COLUMNS = ["ship_mode", "segment", "country", "city", "state", "region", "category", "sub_category"]
+
+
+def conform_spellings(spark: SparkSession, root: str, table: str = "replaced_spellings") -> DataFrame:
+    """Cleaned order lines with one spelling per value, so that reports do not split groups.
+
+    The replaced spellings are listed in ``table``.
+    """
+    clean = cleaned_orders(spark, root)
+    replaced = tables.replace_table(spellings.replaced_spellings(clean, CONFORMED_COLUMNS), table)
+    return spellings.conform(clean, replaced, CONFORMED_COLUMNS)
