@@ -64,7 +64,7 @@ def derive_pricing(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LayoutCounts:
-    """Result of the one aggregate that picks the order-date layout."""
+    """Values that each order-date layout tried cannot read, and the negative values found beside."""
 
     failures: dict[str, int]
     negative_sale_count: int | None = None
@@ -80,9 +80,10 @@ class LayoutCounts:
 
 
 def count_layout_failures(df: DataFrame, column: str = "order_date", with_negatives: bool = False) -> LayoutCounts:
-    """Count, in one aggregate, the values each candidate layout cannot read."""
+    """Count the values the first layout cannot read; only if there are any, those of the others too."""
     text = F.col(column)
-    aggs = [F.count_if(fails(text, fmt)).alias(f"f{i}") for i, fmt in enumerate(DATE_FORMATS)]
+    usual, *others = DATE_FORMATS
+    aggs = [F.count_if(fails(text, usual)).alias("failed")]
     if with_negatives:
         aggs += [
             F.count_if(F.col("sale_price") < 0).alias("neg_sale"),
@@ -90,7 +91,9 @@ def count_layout_failures(df: DataFrame, column: str = "order_date", with_negati
             F.count("*").alias("rows"),
         ]
     row = df.agg(*aggs).first()
-    failures = {fmt: int(row[f"f{i}"]) for i, fmt in enumerate(DATE_FORMATS)}
+    failures = {usual: int(row["failed"])}
+    if row["failed"]:
+        failures |= zip(others, df.agg(*[F.count_if(fails(text, fmt)) for fmt in others]).first())
     if with_negatives:
         return LayoutCounts(failures, int(row["neg_sale"]), int(row["neg_profit"]), int(row["rows"]))
     return LayoutCounts(failures)

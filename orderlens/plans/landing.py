@@ -165,7 +165,9 @@ def file_decisions(files: DataFrame, parsed: DataFrame) -> DataFrame:
         .when(date_format.isNull(), F.lit("bad_dates"))
     )
     decided = facts.withColumn("reason", reason).withColumn("date_format", date_format)
-    first_copy = Window.partitionBy("digest", F.col("reason").isNull()).orderBy("modification_time", "path")
+    # Rejected files stand alone, so that many alike, such as empty ones, do not meet in one task.
+    accepted = F.col("reason").isNull()
+    first_copy = Window.partitionBy(accepted, F.when(accepted, F.col("digest")).otherwise(F.col("path"))).orderBy("modification_time", "path")
     decided = decided.withColumn(
         "reason",
         F.when(F.col("reason").isNull() & (F.row_number().over(first_copy) > 1), F.lit("resent")).otherwise(F.col("reason")),
@@ -351,7 +353,7 @@ def zip_cells(files: DataFrame) -> DataFrame:
 
 def normalized_headers(files: DataFrame) -> DataFrame:
     """Per readable file and header position: raw header, normalised name, collision."""
-    heads = header_rows(readable(parse_landed_files(files))).select(
+    heads = header_rows(readable(parse_landed_files(files, only_headers=True))).select(
         "path", F.posexplode(F.arrays_zip("headers", "columns")).alias("_pos", "_h")
     )
     named = heads.select(
@@ -366,7 +368,7 @@ def normalized_headers(files: DataFrame) -> DataFrame:
 
 def required_columns_check(files: DataFrame) -> DataFrame:
     """Per readable file: required normalised columns it lacks (sorted) and ok."""
-    checks = header_checks(readable(parse_landed_files(files)))
+    checks = header_checks(readable(parse_landed_files(files, only_headers=True)))
     return checks.select("path", "missing", (F.size("missing") == 0).alias("ok"))
 
 

@@ -81,7 +81,7 @@ def _open_text(path: str, content: bytes) -> io.TextIOBase | None:
     return io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n")
 
 
-def _records(path: str, content: bytes) -> Iterator[tuple]:
+def _records(path: str, content: bytes, only_headers: bool) -> Iterator[tuple]:
     text = _open_text(path, content)
     if text is None:
         yield (path, None, None, None, None, UNREADABLE_ARCHIVE)
@@ -99,6 +99,8 @@ def _records(path: str, content: bytes) -> Iterator[tuple]:
             headers = record
             columns = [normalize_name(h) for h in headers]
             yield (path, 0, headers, columns, headers, None)
+            if only_headers:
+                return
             continue
         line_no += 1
         yield (path, line_no, headers, columns, record, None)
@@ -107,14 +109,14 @@ def _records(path: str, content: bytes) -> Iterator[tuple]:
         yield (path, 0, [], [], [], None)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_batches(batches: Iterator[pa.RecordBatch], only_headers: bool) -> Iterator[pa.RecordBatch]:
     buffer: list[tuple] = []
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
             content = contents[i].as_py() or b""
-            for row in _records(path, content):
+            for row in _records(path, content, only_headers):
                 buffer.append(row)
                 if len(buffer) >= _BATCH_ROWS:
                     yield _to_batch(buffer)
@@ -130,9 +132,12 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def parse_landed_files(files: DataFrame) -> DataFrame:
-    """Header and record rows of every landed file (see the module docstring)."""
-    return files.select("path", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
+def parse_landed_files(files: DataFrame, only_headers: bool = False) -> DataFrame:
+    """Header and record rows of every landed file (see the module docstring).
+
+    With ``only_headers`` parsing stops after the header row of each file.
+    """
+    return files.select("path", "content").mapInArrow(lambda batches: _parse_batches(batches, only_headers), PARSED_SCHEMA)
 
 
 def cell(columns: F.Column, cells: F.Column, name: str) -> F.Column:
