@@ -223,6 +223,11 @@ def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return load.audit
 
 
+def landed_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded file: size and missing cells as landed, dates, totals and negatives once cleaned."""
+    return landing.plan_load(read_landed_files(spark, root)).report
+
+
 def landed_file_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing cells per raw header of each readable landed file."""
     return landing.file_profile(read_landed_files(spark, root))

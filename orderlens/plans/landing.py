@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import DATE_FORMATS, fails, parse_date
 from orderlens.functions.markers import NULL_MARKERS, is_missing, null_if_marker
+from orderlens.functions.money import percent, round_amount
 from orderlens.operators.cleaning import pricing_columns
 from orderlens.session import checkpoint
 from orderlens.sources.landed import UNREADABLE_ARCHIVE, cell, file_cells, is_archive, parse_landed_files
@@ -198,8 +199,8 @@ def load_audit(decisions: DataFrame) -> DataFrame:
 BROADCAST_FILES = 50_000
 
 
-def order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None = None) -> DataFrame:
-    """Clean order lines of the loaded files, in the orders-table columns.
+def file_order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None = None) -> DataFrame:
+    """Clean order lines of the loaded files, in the orders-table columns after their ``path``.
 
     ``n_files`` (the number of landed files, when known) lets the per-file decisions be
     broadcast when they are provably small.
@@ -215,6 +216,7 @@ def order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None = No
     typed = {name: _value(name).try_cast(DECIMAL_TYPES[name]) for name in DECIMAL_COLUMNS}
     pricing = pricing_columns(typed["list_price"], typed["discount_percent"], typed["cost_price"])
     return records.select(
+        "path",
         _value("order_id").try_cast("long").alias("order_id"),
         order_date.alias("order_date"),
         *[_value(name).alias(name) for name in TEXT_COLUMNS],
@@ -223,6 +225,38 @@ def order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None = No
     )
 
 
+def load_report(parsed: DataFrame, decisions: DataFrame, n_files: int | None = None) -> DataFrame:
+    """Per loaded file: lines, columns and missing cells as it landed; negative values, date
+    range, totals and margin once cleaned. A file without lines has zeros and no dates."""
+    cleaned = file_order_rows(parsed, decisions, n_files).groupBy("path").agg(
+        F.count_if(F.col("sale_price") < 0).alias("_negative_sales"),
+        F.count_if(F.col("profit") < 0).alias("_negative_profits"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+        F.sum("sale_price").alias("_sales"),
+        F.sum("profit").alias("_profit"),
+    )
+    loaded = decisions.where(F.col("status") == LOADED).select("path", "row_count", "column_count", "null_cells")
+    return (
+        loaded.join(cleaned, "path", "left")
+        .na.fill(0, ["row_count", "null_cells", "_negative_sales", "_negative_profits", "_sales", "_profit"])
+        .select(
+            "path",
+            "row_count",
+            "column_count",
+            F.col("null_cells").cast("long").alias("missing_cells"),
+            F.col("_negative_sales").alias("negative_sale_count"),
+            F.col("_negative_profits").alias("negative_profit_count"),
+            percent(F.col("_negative_profits"), F.col("row_count")).alias("negative_profit_pct"),
+            F.col("_first").alias("min_date"),
+            F.col("_last").alias("max_date"),
+            round_amount(F.col("_sales")).alias("total_sales"),
+            round_amount(F.col("_profit")).alias("total_profit"),
+            percent(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
+        )
+    )
+
+
 @dataclass
 class LandedLoad:
     """Everything one pass over the landed files produces."""
@@ -233,7 +267,11 @@ class LandedLoad:
 
     @property
     def orders(self) -> DataFrame:
-        return order_rows(self.parsed, self.decisions, self.n_files)
+        return file_order_rows(self.parsed, self.decisions, self.n_files).drop("path")
+
+    @property
+    def report(self) -> DataFrame:
+        return load_report(self.parsed, self.decisions, self.n_files)
 
     @property
     def quarantine(self) -> DataFrame:

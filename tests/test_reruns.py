@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from orderlens.plans import incremental, landing
 from orderlens.sinks import tables
 from orderlens.sources.csv import read_csv
 from orderlens.sources.landed import parse_landed_files
+from orderlens.sources.tables import read_landed_files
 from orderlens.streaming import jobs as streams
 
 HEADER = (
@@ -89,3 +91,21 @@ def test_csv_infers_other_columns_and_refuses_another_order(spark, scratch):
         file.write("Order Id,City,Region,Weight,Note\n3,Bonn,West,1,b\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, folder).collect()
+
+
+def test_load_report_has_every_loaded_file(spark):
+    files = _file(spark, "two.csv", 1, 2, city="NA").union(_file(spark, "loss.csv", 3, price="4")).union(_file(spark, "none.csv"))
+    load = landing.plan_load(files)
+    day = dt.date(2022, 1, 2)
+    assert sorted(map(tuple, load.report.collect())) == [
+        ("loss.csv", 1, 17, 0, 0, 1, 100.0, day, day, 4.0, -1.0, -25.0),
+        ("none.csv", 0, 17, 0, 0, 0, None, None, None, 0.0, 0.0, None),
+        ("two.csv", 2, 17, 2, 0, 0, 0.0, day, day, 20.0, 10.0, 50.0),
+    ]
+
+
+def test_load_report_adds_up_to_the_loaded_rows(spark):
+    load = landing.plan_load(read_landed_files(spark, data_dir("sf0.001")))
+    report = load.report.agg(F.sum("row_count"), F.sum("total_sales")).first()
+    rows = load.orders.agg(F.count("*"), F.sum("sale_price").cast("double")).first()
+    assert report[0] == rows[0] and abs(report[1] - rows[1]) < 0.01 * load.report.count()
