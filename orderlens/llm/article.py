@@ -3,7 +3,9 @@
 A page is a line of tags and runs of text. Words score positive and tags negative, and one
 linear scan finds the region with the largest sum. The weights are learned from pages that
 label their own content with an ``article`` or ``main`` element; the two tags themselves are
-not features. Text in menus, footers, adverts, forms and the like has a kind of its own.
+not features. Menus, footers, adverts, forms and the like count neither for nor against the
+region around them, and their text is left out. Tags cost nothing within labelled content and
+little on a page without any, so that short list items stay in their article.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2_000
+TAGS_A_WORD = 3  # on a page without labelled content: a one-word item stays, a menu of one-word links does not
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</(?P=raw)\s*>|$)"
@@ -46,15 +49,16 @@ def _aside(name: str, rest: str, content: int) -> bool:
     )
 
 
-def pieces(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(kind, text, inside): tags as ``<name`` and text runs as ``word`` or ``aside``.
+def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """(kind, text, inside, aside): tags as ``<name`` and text runs as ``word``.
 
-    ``inside`` tells whether the piece lies in an article or main element.
+    ``inside`` tells whether the piece lies in an article or main element, ``aside`` whether it
+    belongs to a menu, an advert or the like.
     """
     last, content, skipped = 0, 0, []  # skipped: open elements within the outermost aside
     for m in _MARKUP.finditer(page):
         if m.start() > last:
-            yield ("aside" if skipped else "word"), page[last : m.start()], content > 0
+            yield "word", page[last : m.start()], content > 0, bool(skipped)
         last = m.end()
         name = (m["name"] or "").lower()
         if not name:
@@ -62,48 +66,55 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool]]:
         if name in _CONTENT:
             content = max(0, content + (-1 if m["close"] else 1))
             skipped = []  # a forgotten end tag never hides an article
-            yield "<|", "", content > 0
+            yield "<|", "", content > 0, False
         elif m["close"]:
+            yield f"<{name}", "", content > 0, bool(skipped)
             if name in skipped:
                 while skipped.pop() != name:
                     pass
-            yield f"<{name}", "", content > 0
         else:
             if name not in _EMPTY and (skipped or _aside(name, m["rest"] or "", content)):
                 skipped.append(name)
-            yield f"<{name}", "", content > 0
+            yield f"<{name}", "", content > 0, bool(skipped)
     if last < len(page):
-        yield ("aside" if skipped else "word"), page[last:], content > 0
+        yield "word", page[last:], content > 0, bool(skipped)
 
 
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
-    """Log odds of each kind to lie inside the labelled content; words above zero, all else below."""
+    """Log odds of each kind to lie inside the labelled content; words above zero, tags below."""
     inside, outside = Counter(), Counter()
     for page in pages:
         found = list(pieces(page))
         if any(x[2] for x in found):
-            for kind, text, within in found:
-                (inside if within else outside)[kind] += 1 if kind[0] == "<" else len(text.split())
+            for kind, text, within, aside in found:
+                if kind[0] == "<":
+                    (inside if within else outside)[kind] += 1
+                elif not aside:
+                    (inside if within else outside)[kind] += len(text.split())
     total_in, total_out = sum(inside.values()) + 1, sum(outside.values()) + 1
     odds = {k: math.log((inside[k] + 1) / total_in) - math.log((outside[k] + 1) / total_out) for k in {*inside, *outside}}
     weights = {k: min(-0.1, w) for k, w in odds.items()}
-    return weights | {"word": max(0.5, odds.get("word", 1.0)), "aside": min(-2.0, odds.get("aside", -2.0)), "<|": 0.0}
+    return weights | {"word": max(0.5, odds.get("word", 1.0)), "<|": 0.0}
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best region, blocks joined by one space; empty if nothing scores above zero."""
     found = list(pieces(page or ""))
+    least = -math.inf if any(x[2] for x in found) else -weights["word"] / TAGS_A_WORD
     best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, text, _) in enumerate(found):
+    for i, (kind, text, inside, aside) in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
-        total += weights.get(kind, -0.5) * (1 if kind[0] == "<" else len(text.split()))
+        if kind == "word" and not aside:
+            total += weights["word"] * len(text.split())
+        elif kind != "word" and not aside and not inside:
+            total += max(least, weights.get(kind, -0.5))
         if total > best:
             best, span = total, (start, i + 1)
     blocks = [""]
-    for kind, text, _ in found[span[0] : span[1]]:
+    for kind, text, _, aside in found[span[0] : span[1]]:
         if kind == "word":
-            blocks[-1] += text
+            blocks[-1] += "" if aside else text
         elif kind[1:] not in _INLINE and blocks[-1]:
             blocks.append("")
     return " ".join(" ".join(html.unescape(b) for b in blocks).split())

@@ -178,6 +178,23 @@ def test_articles_leave_the_page_furniture_out():
     assert main_text(None, weights) == main_text("<nav>Menu</nav>", weights) == ""
 
 
+def test_articles_keep_what_stands_around_an_advert_and_short_lists():
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    menu = "<nav><ul>" + "<li><a>Menu</a></li>" * 6 + "</ul></nav>"
+    page = f'<html><body>{menu}<div class="ad">{words("ad", 9)}</div><article><p>{words("text", 300)}</p></article><footer>us</footer></body></html>'
+    weights = learn_weights([page] * 500)
+    advert = f'<div class="advert"><ul>{"<li><a>buy this</a></li>" * 60}</ul></div>'
+    items = [f"item{k} here" for k in range(20)]
+    listed = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    for tag in ("article", "div"):
+        found = main_text(f"<body>{menu}<{tag}><p>{words('lead', 40)}</p>{advert}<p>{words('rest', 60)}</p>{listed}</{tag}></body>", weights)
+        assert found == " ".join([words("lead", 40), words("rest", 60), *items])
+    plain = "<ul>" + "<li><a>Menu</a></li>" * 6 + "</ul>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{plain}<{tag}><p>{words('text', 9)}</p></{tag}>{plain}</body>", weights) == words("text", 9)
+    assert main_text("<article><p>Sources<ul><li><a>One</a><li><a>Two</a></ul></article>", weights) == "Sources One Two"
+
+
 def test_preferences_share_the_longest_common_prefix(spark):
     both = [(0, "system", "be kind"), (1, "user", "hi")]
     rows = [(1, side, *t) for side in (True, False) for t in both] + [(1, True, 2, "assistant", "hello"), (1, False, 2, "assistant", "no"), (1, False, 3, "user", None)]
