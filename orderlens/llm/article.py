@@ -13,8 +13,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +40,24 @@ _ASIDES = frozenset("nav footer aside form button dialog menu".split())
 _CONTENT = frozenset(("article", "main"))
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SCOPE = ("table", "td", "th", "caption", "button", "object")  # what lies in one of these ends nothing outside it
+_IN_TABLE = frozenset("caption colgroup td th tr tbody thead tfoot".split())
+#: For each start tag, the open elements it ends, and the elements beyond which it ends none.
+_ENDS: dict[str, list[tuple[tuple[str, ...], tuple[str, ...]]]] = {
+    name: [(("p",), _SCOPE)]
+    for name in (
+        "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+        "header hgroup hr li main menu nav ol p pre search section summary table ul"
+    ).split()
+}
+_ENDS["li"].insert(0, (("li",), ("ul", "ol", "menu", *_SCOPE)))
+for _name in ("dt", "dd"):
+    _ENDS[_name].insert(0, (("dt", "dd"), ("dl", *_SCOPE)))
+for _name in ("td", "th"):
+    _ENDS[_name] = [(("td", "th", "caption"), ("tr", "table"))]
+_ENDS["tr"] = [(("tr", "caption", "colgroup"), ("table",))]
+for _name in ("tbody", "thead", "tfoot"):
+    _ENDS[_name] = [(("tbody", "thead", "tfoot", "tr", "caption", "colgroup"), ("table",))]
 
 
 def _aside(name: str, rest: str, content: int) -> bool:
@@ -49,42 +68,117 @@ def _aside(name: str, rest: str, content: int) -> bool:
     )
 
 
-def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+class _Open:
+    """The open elements of a page, outermost first, and where the outermost aside among them begins."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.at: defaultdict[str, list[int]] = defaultdict(list)  # places by name, those of all blocks under ""
+        self.aside: int | None = None
+
+    def _last(self, names: Iterable[str]) -> int:
+        return max((self.at[n][-1] for n in names if self.at[n]), default=-1)
+
+    def _cut(self, place: int) -> None:
+        while len(self.names) > place:
+            name = self.names.pop()
+            self.at[name].pop()
+            if name not in _INLINE:
+                self.at[""].pop()
+        if self.aside is not None and self.aside >= place:
+            self.aside = None
+
+    def make_room(self, name: str) -> None:
+        """End the elements that a start tag ends where their own end tag is left out.
+
+        A block in an advert within a paragraph, such as a link, does not end the advert.
+        """
+        for ended, scope in _ENDS.get(name, ()):
+            edge = self._last(scope)
+            inner = [self.at[n][-1] for n in ended if self.at[n] and self.at[n][-1] > edge]
+            if inner and not (ended == ("p",) and self.aside is not None and self.aside > inner[0]):
+                self._cut(min(inner))
+
+    def start(self, name: str, aside: bool) -> None:
+        if aside and self.aside is None:
+            self.aside = len(self.names)
+        self.at[name].append(len(self.names))
+        if name not in _INLINE:
+            self.at[""].append(len(self.names))
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        """End the innermost element of this name and all within it; an inline end tag leaves blocks open."""
+        place = self._last((name,))
+        if place < 0 or place < self._last(("table",) if name in _IN_TABLE else () if name == "table" else _SCOPE):
+            return
+        if name not in _INLINE or place > self._last(("",)):
+            self._cut(place)
+        elif self.aside == place:
+            self.aside = None
+
+
+def _parse(page: str, shown: Container[int]) -> tuple[list[tuple[str, str, bool, bool]], list[tuple[int, int, bool]]]:
+    """The pieces of a page, and (offset, words, inside) of each form that is an aside; those at ``shown`` are none."""
+    found, forms, last, content, words, form = [], [], 0, 0, 0, None
+    opened = _Open()
+    for m in chain(_MARKUP.finditer(page), (None,)):
+        begin = m.start() if m else len(page)
+        if begin > last:
+            text = page[last:begin]
+            words += len(text.split())
+            found.append(("word", text, content > 0, opened.aside is not None))
+        if m:
+            last = m.end()
+            name = (m["name"] or "").lower()
+            if not name:
+                continue
+            hidden = opened.aside is not None
+            if m["close"]:
+                opened.end(name)
+            else:
+                opened.make_room(name)
+                hidden = opened.aside is not None
+        if form and (not m or name in _CONTENT or opened.aside is None):
+            forms.append((form[0], words - form[1], form[2]))
+            form = None
+        if not m:
+            break
+        if name in _CONTENT:
+            content = max(0, content + (-1 if m["close"] else 1))
+            opened.aside = None  # a forgotten end tag never hides an article
+            hidden = False
+        if not m["close"] and name not in _EMPTY:
+            aside = begin not in shown and _aside(name, m["rest"] or "", content)
+            if aside and name == "form" and not hidden:
+                form = begin, words, content > 0
+            opened.start(name, aside)
+            hidden = opened.aside is not None
+        found.append(("<|" if name in _CONTENT else f"<{name}", "", content > 0, hidden))
+    return found, forms
+
+
+def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
     """(kind, text, inside, aside): tags as ``<name`` and text runs as ``word``.
 
     ``inside`` tells whether the piece lies in an article or main element, ``aside`` whether it
-    belongs to a menu, an advert or the like.
+    belongs to a menu, an advert or the like. A form around most words of a page is no aside,
+    unless the page labels other content.
     """
-    last, content, skipped = 0, 0, []  # skipped: open elements within the outermost aside
-    for m in _MARKUP.finditer(page):
-        if m.start() > last:
-            yield "word", page[last : m.start()], content > 0, bool(skipped)
-        last = m.end()
-        name = (m["name"] or "").lower()
-        if not name:
-            continue
-        if name in _CONTENT:
-            content = max(0, content + (-1 if m["close"] else 1))
-            skipped = []  # a forgotten end tag never hides an article
-            yield "<|", "", content > 0, False
-        elif m["close"]:
-            yield f"<{name}", "", content > 0, bool(skipped)
-            if name in skipped:
-                while skipped.pop() != name:
-                    pass
-        else:
-            if name not in _EMPTY and (skipped or _aside(name, m["rest"] or "", content)):
-                skipped.append(name)
-            yield f"<{name}", "", content > 0, bool(skipped)
-    if last < len(page):
-        yield "word", page[last:], content > 0, bool(skipped)
+    found, forms = _parse(page, ())
+    if forms:
+        half, labelled = sum(len(x[1].split()) for x in found) / 2, any(x[2] for x in found)
+        shown = {at for at, words, inside in forms if words > half and (inside or not labelled)}
+        if shown:
+            return _parse(page, shown)[0]
+    return found
 
 
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
     """Log odds of each kind to lie inside the labelled content; words above zero, tags below."""
     inside, outside = Counter(), Counter()
     for page in pages:
-        found = list(pieces(page))
+        found = pieces(page)
         if any(x[2] for x in found):
             for kind, text, within, aside in found:
                 if kind[0] == "<":
@@ -99,7 +193,7 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best region, blocks joined by one space; empty if nothing scores above zero."""
-    found = list(pieces(page or ""))
+    found = pieces(page or "")
     least = -math.inf if any(x[2] for x in found) else -weights["word"] / TAGS_A_WORD
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, text, inside, aside) in enumerate(found):

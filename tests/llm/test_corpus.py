@@ -195,6 +195,28 @@ def test_articles_keep_what_stands_around_an_advert_and_short_lists():
     assert main_text("<article><p>Sources<ul><li><a>One</a><li><a>Two</a></ul></article>", weights) == "Sources One Two"
 
 
+def test_asides_end_where_their_end_tag_is_left_out():
+    weights = learn_weights([f"<html><body><div><article><p>{'text ' * 50}</article></div></body></html>"] * 9)
+    for page, text in (
+        ('<p class="notice">old<p>New text', "New text"),
+        ('<div><p class="notice">old</div>New text', "New text"),
+        ('<p>One<ul><li class="ad">buy<li>two</ul>three', "One two three"),
+        ('<p>One<ul><li class="ad">buy<ul><li>more</ul>now</ul>three', "One three"),
+        ('<table><tr><td class="ad">buy<table><tr><td>more</table>now<td>One<tr><td>two</table>three', "One two three"),
+        ('<p>One<dl><dt class="ad">buy<dd>two</dl>', "One two"),
+        ('<p>One <a class="promo"><div>buy</a>two</div>', "One two"),
+        ('<p class="notice">old <b>old</b> old</i> old<h2>New</h2>text', "New text"),
+        ('<form id="page"><nav>Menu</nav><p>All text of<p>this page</form>', "All text of this page"),
+        ("<main><form><p>All text of<p>this page</form></main>", "All text of this page"),
+        ("<p>Some text of this page<form>Your name</form>", "Some text of this page"),
+        ("<article>Text</article><form>Your name and your address</form>", "Text"),
+    ):
+        for tag in ("article", "div"):
+            assert main_text(page, weights) == text, page
+            if "<form" not in page:
+                assert main_text(f"<body><{tag}>{page}</{tag}></body>", weights) == text, page
+
+
 def test_preferences_share_the_longest_common_prefix(spark):
     both = [(0, "system", "be kind"), (1, "user", "hi")]
     rows = [(1, side, *t) for side in (True, False) for t in both] + [(1, True, 2, "assistant", "hello"), (1, False, 2, "assistant", "no"), (1, False, 3, "user", None)]
