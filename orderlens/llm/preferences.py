@@ -30,15 +30,15 @@ def format_preferences(turns: DataFrame) -> DataFrame:
 
     ``turns`` has (pair_id, chosen, turn, role, text), ``chosen`` telling the conversation a turn
     belongs to. Turns are equal if role and text are. A null role reads as ``user``, a null text
-    as empty; rows without a pair, a side or a turn number are left out; of rows that repeat a
-    turn number the least (role, text) counts. A pair with one side has an empty prompt and an
-    empty completion for the other. Equal conversations are all prompt. A prompt never ends the
+    as empty; rows without a pair, a side or a turn number are left out. Equal turns of one number
+    count once; others that share a number are turns of their own, in order of role and text. A
+    pair with one side has an empty prompt and an empty completion for the other. Equal conversations are all prompt. A prompt never ends the
     conversation it was cut from in the middle of a turn, so prompt and completion join without
     a gap to the whole conversation.
     """
-    said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    single = turns.where("pair_id IS NOT NULL AND chosen IS NOT NULL AND turn IS NOT NULL").groupBy("pair_id", "turn", "chosen").agg(F.min(said).alias("said"))
-    item = F.struct("turn", F.col("said.role").alias("role"), F.col("said.text").alias("text"))
+    said = F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    single = turns.where("pair_id IS NOT NULL AND chosen IS NOT NULL AND turn IS NOT NULL").select("pair_id", "chosen", "turn", *said).distinct()
+    item = F.struct("turn", "role", "text")
     in_order = lambda side: F.transform(
         F.array_sort(F.collect_list(F.when(side, item))), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))
     )

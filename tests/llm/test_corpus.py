@@ -229,6 +229,15 @@ def test_preferences_share_the_longest_common_prefix(spark):
     assert (got[3].prompt_turns, got[3].chosen, got[3].rejected) == (1, "", "") and set(got) == {1, 2, 3}
 
 
+def test_preferences_keep_all_turns_that_share_a_number(spark):
+    # These turns are made up for the test.
+    turns = [(0, "user", "hi"), (0, "user", None), (0, "user", "hi"), (0, None, "hi"), (0, "system", "be kind"), (1, "assistant", "hello")]
+    rows = [(1, side, *t) for side in (True, False) for t in turns] + [(1, False, 1, "assistant", "no")]
+    (got,) = format_preferences(spark.createDataFrame(rows, "pair_id long, chosen boolean, turn long, role string, text string")).collect()
+    assert got.prompt == "<|system|>\nbe kind\n<|user|>\n\n<|user|>\nhi\n<|assistant|>\nhello\n"
+    assert (got.prompt_turns, got.chosen, got.rejected) == (4, "", "<|assistant|>\nno\n")
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
