@@ -20,7 +20,7 @@ from orderlens.llm.words import Words, slices, stem_codes
 
 BUCKET_BITS, FACTORS = 22, 6
 STEMS = (4, 5, 6, 7, 8)
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 20_000
 LEAST_ROWS = 4  # a rarer bucket cannot show enough evidence
 EVIDENCE = 15.0  # chi-square a bucket needs against the labels to take part
 ROUNDS, RATE, DECAY = 300, 0.05, 2e-4
@@ -55,24 +55,29 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.bias + linear + ((sums**2).sum(axis=0) - squares) / 2, -50, 50)))
 
 
+def _evidence(total: np.ndarray, toxic: np.ndarray, count: float, positive: float) -> np.ndarray:
+    """Chi-square of terms in ``total`` of ``count`` rows, ``toxic`` of them among the ``positive`` ones."""
+    expected = total * (positive / count)
+    return (np.abs(toxic - expected) - 0.5).clip(0) ** 2 / (expected * (1 - positive / count) * (1 - total / count) + 1e-9)
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
     """Fit on each row's distinct buckets and its label, 0 or 1. Without both labels, the base rate is learned."""
     count, positive = len(labels), float(labels.sum())
     bias = float(np.log((positive + 0.5) / (count - positive + 0.5)))
-    rows = np.repeat(np.arange(count, dtype=np.int32), [len(t) for t in terms])
-    flat = np.concatenate(terms) if terms else np.empty(0, np.int32)
-    common = (np.bincount(flat, minlength=1) >= LEAST_ROWS)[flat] if len(flat) else np.zeros(0, bool)
-    rows = rows[common]
-    at, slots = np.unique(flat[common], return_inverse=True)
+    strong = np.zeros(1 << BUCKET_BITS, bool)
     if 0 < positive < count:
-        total, toxic = np.bincount(slots), np.bincount(slots, labels[rows])
-        expected = total * positive / count
-        spread = expected * (1 - positive / count) * (1 - total / count) + 1e-9
-        strong = (np.abs(toxic - expected) - 0.5).clip(0) ** 2 / spread >= EVIDENCE
-    else:
-        strong = np.zeros(len(at), bool)
-    keep = strong[slots]
-    rows, slots, at = rows[keep], (np.cumsum(strong) - 1)[slots[keep]], at[strong]
+        total, toxic = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for own, label in zip(terms, labels, strict=True):  # row by row, since all terms at once take many times the memory
+            total[own] += 1
+            if label:
+                toxic[own] += 1
+        common = np.flatnonzero(total >= LEAST_ROWS)
+        strong[common] = _evidence(total[common], toxic[common], count, positive) >= EVIDENCE
+    at = np.flatnonzero(strong)
+    kept = [own[strong[own]] for own in terms]
+    rows = np.repeat(np.arange(count), [len(own) for own in kept])
+    slots = np.searchsorted(at, np.concatenate([np.empty(0, np.int32), *kept]))
     model = FactorizationMachine(at, bias, np.zeros(len(at)), np.random.RandomState(3).normal(0, 0.05, (len(at), FACTORS)))
     moments = [[0.0, 0.0], [np.zeros(len(at)), np.zeros(len(at))], [np.zeros((len(at), FACTORS)), np.zeros((len(at), FACTORS))]]
     for step in range(1, ROUNDS + 1 if len(at) else 0):
@@ -110,8 +115,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                 found += [numbers[i:j].astype(np.int32).tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())], ["id", "label", "terms"])
 
-    table = sample.mapInArrow(terms, "id long, label int, terms binary").toArrow().sort_by("id")
-    return fit([np.frombuffer(x, np.int32) for x in table["terms"].to_pylist()], np.array(table["label"].to_pylist(), float))
+    table = sample.mapInArrow(terms, "id long, label int, terms binary").toArrow()
+    order = np.argsort(table["id"].to_numpy(), kind="stable")
+    found = [np.frombuffer(x.as_buffer(), np.int32) for x in table["terms"]]  # views, no copies
+    return fit([found[i] for i in order], table["label"].to_numpy()[order].astype(float))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

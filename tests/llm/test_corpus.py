@@ -15,6 +15,7 @@ from orderlens.llm import language, toxicity
 from orderlens.llm.article import learn_weights, main_text
 from orderlens.llm.components import connected_components
 from orderlens.llm.contamination import find_leaks
+from orderlens.llm.folds import held_out
 from orderlens.llm.near_duplicates import near_duplicates, registers, similarity
 from orderlens.llm.packing import pack
 from orderlens.llm.preferences import format_preferences
@@ -166,6 +167,13 @@ def test_language_and_toxicity_learn_from_small_samples(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, empty).collect())
 
 
+def test_toxicity_trains_on_all_rows_of_a_table_below_the_sample_size(spark, monkeypatch):
+    docs = spark.range(12_000).select("id", F.concat(F.lit("word"), F.col("id") % 7).alias("text"))
+    monkeypatch.setattr(toxicity, "fit", lambda terms, labels: (len(terms), labels.sum()))
+    known = docs.where(~held_out(F.col("id")))
+    assert toxicity.learn(docs, docs.select("id", (F.col("id") % 2).alias("label"))) == (known.count(), known.where("id % 2 = 1").count())
+
+
 def test_articles_leave_the_page_furniture_out():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a>Menu</a></nav><div class="ad">buy this now</div>'
