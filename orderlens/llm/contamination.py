@@ -26,9 +26,13 @@ _BITS = np.array([bin(x).count("1") for x in range(256)], np.uint8)
 
 
 class _Index:
-    """Shingles, weights and fingerprints of some benchmark items."""
+    """Shingles, weights and fingerprints of some benchmark items.
 
-    def __init__(self, items: pa.Table):
+    ``shared`` has the shingles that lie in two or more items of the whole benchmark, sorted, in
+    how many they lie, and how many items there are; without it, these items are the whole.
+    """
+
+    def __init__(self, items: pa.Table, shared: tuple[np.ndarray, np.ndarray, int] | None = None):
         codes, item, place, self.words, self.ids = [], [], [], [], []
         ids = items["item"].to_pylist()
         text = items["text"].combine_chunks()
@@ -49,9 +53,12 @@ class _Index:
         self.item, self.place = self.item[order], self.place[order]
         self.codes = np.unique(codes)
         self.first = np.r_[np.searchsorted(codes[order], self.codes), len(codes)]
-        spread = np.array([len(np.unique(self.item[a:b])) for a, b in zip(self.first[:-1], self.first[1:], strict=True)])
-        self.weight = np.log1p(len(self.ids) / spread)  # a phrase that many items share says little
-        self.rare = float(np.log1p(len(self.ids)))
+        if shared is None:
+            spread = np.array([len(np.unique(self.item[a:b])) for a, b in zip(self.first[:-1], self.first[1:], strict=True)])
+            shared = self.codes[spread > 1], spread[spread > 1], len(self.ids)
+        self.shared, spread, count = shared
+        self.weight = np.log1p(count / spread)  # a phrase that many items share says little
+        self.rare = float(np.log1p(count))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.codes >> np.uint64(44)] = True
         by_item = np.argsort(self.item, kind="stable")
@@ -63,8 +70,10 @@ class _Index:
         self.near = np.ascontiguousarray((near <= RADIUS // 8).transpose(2, 0, 1))  # block, value, item
 
     def weights(self, codes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, self.weight[at], self.rare)
+        if not len(self.shared):
+            return np.full(len(codes), self.rare)
+        at = np.minimum(np.searchsorted(self.shared, codes), len(self.shared) - 1)
+        return np.where(self.shared[at] == codes, self.weight[at], self.rare)
 
     def fingerprints(self, sets: list[np.ndarray]) -> np.ndarray:
         flat = np.concatenate(sets)
@@ -77,6 +86,25 @@ class _Index:
         return float(shared / (self.weights(one).sum() + self.weights(self.sets[item]).sum() - shared))
 
 
+def _shared(benchmark: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The shingles in two or more items, sorted, in how many items each lies, and the number of items."""
+
+    def count(batches):
+        for batch in batches:
+            for _, _, words in slices(batch.column(0), fold=True, signs=True):
+                own = [np.unique(windows(words.codes[a:b], SHINGLE)) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+                codes, items = np.unique(np.concatenate([np.empty(0, np.uint64), *own]), return_counts=True)
+                whole = sum(len(x) > 0 for x in own)  # goes with a null for the shingle
+                yield pa.RecordBatch.from_arrays([pa.array([*codes.view(np.int64).tolist(), None], pa.int64()), pa.array([*items.tolist(), whole], pa.int64())], ["code", "items"])
+
+    counts = benchmark.where("text IS NOT NULL").select("text").mapInArrow(count, "code long, items long").groupBy("code").agg(F.sum("items").alias("items"))
+    table = counts.where("code IS NULL OR items > 1").toArrow()
+    known = table.filter(table["code"].is_valid())
+    codes, items = known["code"].to_numpy().view(np.uint64), known["items"].to_numpy()
+    order = np.argsort(codes)
+    return codes[order], items[order], sum(table.filter(table["code"].is_null())["items"].to_pylist())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """(id, item, start_word, n_words, similarity): each document and the items it contains.
 
@@ -87,16 +115,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Data
     """
     count = benchmark.count()
     blocks = max(1, -(-count // ITEMS))
+    shared = _shared(benchmark) if blocks > 1 else None
     found = []
     for k in range(blocks):
         part = benchmark.where("text IS NOT NULL").where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).select(F.col("item").cast("long"), "text")
-        found.append(docs.select("id", "text").mapInArrow(_search(part.toArrow(), percent / 100), "id long, item long, start_word long, n_words long, similarity double"))
+        found.append(docs.select("id", "text").mapInArrow(_search(part.toArrow(), shared, percent / 100), "id long, item long, start_word long, n_words long, similarity double"))
     return reduce(DataFrame.unionByName, found)
 
 
-def _search(items: pa.Table, least: float):
+def _search(items: pa.Table, shared: tuple[np.ndarray, np.ndarray, int] | None, least: float):
     def search(batches):
-        index = _Index(items)
+        index = _Index(items, shared)
         for batch in batches if index.ids else ():
             ids = batch.column(0)
             rows = []

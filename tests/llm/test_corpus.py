@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, toxicity
+from orderlens.llm import contamination, language, toxicity
 from orderlens.llm.article import learn_weights, main_text
 from orderlens.llm.components import connected_components
 from orderlens.llm.contamination import find_leaks
@@ -151,6 +151,17 @@ def test_leaks_with_edits_are_found(spark):
     assert got == {(1, 9): (1, 40), (2, 9): (0, 40)}
 
 
+def test_leaks_do_not_depend_on_how_items_are_split(spark, monkeypatch):
+    common = " ".join(f"common{x}" for x in range(20))
+    items = [(k, f"{common} " + " ".join(f"item{k}x{x}" for x in range(30))) for k in range(12)] + [(50, None), (51, "a b")]
+    docs = [(k, text.replace(f"item{k}x{k + 9} ", "other ")) for k, text in items[:12]]
+    tables = spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame(items, "item long, text string")
+    found = lambda: sorted(tuple(r)[:4] + (round(r.similarity, 9),) for r in find_leaks(*tables, percent=70).collect())
+    whole = found()
+    monkeypatch.setattr(contamination, "ITEMS", 4)
+    assert len(whole) == 12 and found() == whole
+
+
 def test_language_and_toxicity_learn_from_small_samples(spark):
     speech = {"en": "the cat and the dog with this thing", "de": "der hund und die katze mit dem ding"}
     rows = [(i, " ".join(np.random.RandomState(i).permutation(speech[lang].split() * 4)), lang) for i, lang in enumerate(["en", "de"] * 60)]
