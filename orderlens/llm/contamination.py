@@ -79,7 +79,8 @@ class _Index:
         flat = np.concatenate(sets)
         starts = np.cumsum([0, *map(len, sets)])[:-1]
         bits = np.unpackbits(flat.view(np.uint8).reshape(-1, 8), axis=1).astype(np.float32) * 2 - 1
-        return np.packbits(np.add.reduceat(bits * self.weights(flat)[:, None], starts, axis=0) > 0, axis=1).view(np.uint64).ravel()
+        # Square roots, so that one rare shingle does not outweigh many common ones in the random sum.
+        return np.packbits(np.add.reduceat(bits * np.sqrt(self.weights(flat))[:, None], starts, axis=0) > 0, axis=1).view(np.uint64).ravel()
 
     def similarity(self, one: np.ndarray, item: int) -> float:
         shared = self.weights(np.intersect1d(one, self.sets[item], assume_unique=True)).sum()

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import language, toxicity
 from orderlens.llm.article import extract_articles
+from orderlens.llm.codes import encode_vectors
 from orderlens.llm.contamination import find_leaks
+from orderlens.llm.copies import find_copies, write_snapshot
+from orderlens.llm.filters import audit_orders, failure_masks
 from orderlens.llm.folds import held_out
 from orderlens.llm.near_duplicates import near_duplicates
 from orderlens.llm.packing import pack
 from orderlens.llm.repeats import remove_repeats
 from orderlens.llm.sharding import assign_shards
 from orderlens.llm.topk import top_k
+from orderlens.session import checkpoint_root
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +81,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extract_articles(_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the row that stays of all with its text, how many there are, and a digest.
+
+    The documents up to the middle id are the stored ones; the rest arrive as a batch.
+    """
+    docs = _table(spark, root, "documents")
+    middle = docs.agg(F.avg("doc_id")).first()[0] or 0.0
+    late = F.coalesce(F.col("doc_id") > middle, F.lit(False))
+    folder = f"{checkpoint_root(spark)}/snapshot-{uuid.uuid4().hex}"
+    write_snapshot(docs.where(~late), folder)
+    found = find_copies(docs.where(late), docs.where(~late), folder)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, order of five text filters and step: what the filter keeps, removes and costs."""
+    return audit_orders(failure_masks(_table(spark, root, "documents"), _table(spark, root, "labels")))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with its error and that of its label."""
+    vectors = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    return encode_vectors(vectors).withColumnRenamed("id", "vec_id")
