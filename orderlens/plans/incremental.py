@@ -101,6 +101,7 @@ def append_files(files: DataFrame, table_dir: str, batch_id: str | None = None)
             "status": F.when(resent, F.lit(SKIPPED)).otherwise(F.col("status")),
         }
     ).drop("_seen")
+    decisions = checkpoint(decisions)
     rows = LandedLoad(load.parsed, decisions, load.n_files).orders.withColumn("load_batch", F.lit(batch))
     (
         rows.write.mode("overwrite")

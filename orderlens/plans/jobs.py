@@ -16,9 +16,11 @@ from pyspark.sql.types import StringType
 from orderlens.functions.dates import parse_date, year_month
 from orderlens.functions.markers import null_if_marker, nullify_markers
 from orderlens.operators import approx, cleaning, models, quality, spellings
-from orderlens.plans import analyses, customers, incremental, landing, products, reports, suite
+from orderlens.operators.reorder import predict_reorders
+from orderlens.plans import analyses, customers, incremental, landing, products, reports, suite, typed
 from orderlens.session import job_location
 from orderlens.sinks import tables
+from orderlens.sinks.months import MonthTable
 from orderlens.sources.tables import read_day_labels, read_landed_files, read_order_lines
 
 
@@ -367,3 +369,56 @@ def conform_spellings(spark: SparkSession, root: str, table: str = "replaced_spe
     clean = cleaned_orders(spark, root)
     replaced = tables.replace_table(spellings.replaced_spellings(clean, CONFORMED_COLUMNS), table)
     return spellings.conform(clean, replaced, CONFORMED_COLUMNS)
+
+
+def typed_landing_load(spark: SparkSession, root: str, table: str = "typed_landed_orders") -> DataFrame:
+    """Load the landed extracts with every column they have; returns the type chosen for each.
+
+    The lines are written to ``table`` under these columns and types.
+    """
+    return typed.load_typed(landing.plan_load(read_landed_files(spark, root)), table)
+
+
+def orders_month_refresh(
+    spark: SparkSession,
+    root: str,
+    cutoff: str = "2023-12-01 00:00:00",
+    table_dir: str | None = None,
+    table: str = "refreshed_sales_orders",
+) -> DataFrame:
+    """Bring the orders table by month up to date with the lines that landed from ``cutoff`` on.
+
+    Only the months these lines belong to are written. Returns every month with its rows
+    before, those added, and its totals. A rerun goes on from the last commit.
+    """
+    lines = cleaned_orders(spark, root)
+    start = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    months = MonthTable(spark, table_dir or job_location(spark, "orders_month_refresh", root, cutoff))
+    months.refresh(lines, start)
+    last = lines.agg(F.max("ingested_at")).first()[0]
+    if last is not None:
+        months.refresh(lines, last.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
+        months.publish(table)
+    return months.changes(months.first_reaching(start), months.latest()[0])
+
+
+def load_and_report(spark: SparkSession, root: str, table_dir: str | None = None, table: str = "reported_sales_orders") -> DataFrame:
+    """Append the landed extracts not loaded yet to ``table``, then run the eight analyses on it.
+
+    All results come back in one table of values (``suite.report_values``). Rejected files are
+    kept with their reason in ``<table>_quarantine``.
+    """
+    table_dir = table_dir or job_location(spark, "load_and_report", root, landing.LOADED_SCHEMA)
+    incremental.append_files(read_landed_files(spark, root), table_dir)
+    if incremental.read_orders(spark, table_dir) is None:
+        orders = spark.createDataFrame([], landing.LOADED_SCHEMA)
+    else:
+        incremental.publish_orders(spark, table_dir, table)
+        tables.replace_table(incremental.quarantined_files(spark, table_dir), f"{table}_quarantine")
+        orders = spark.table(tables.qualified(spark, table))
+    return suite.report_values(suite.business_reports(orders, read_day_labels(spark, root)))
+
+
+def customer_reorder_prediction(spark: SparkSession, root: str, cutoff: str = "2023-10-01") -> DataFrame:
+    """How likely each customer is to order in the three months from ``cutoff`` on, judged by earlier lines only."""
+    return predict_reorders(cleaned_orders(spark, root), dt.date.fromisoformat(cutoff))

@@ -16,6 +16,7 @@ earlier (by modification time, then path) file that was not itself rejected.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -26,7 +27,7 @@ from orderlens.functions.dates import DATE_FORMATS, fails, parse_date
 from orderlens.functions.markers import NULL_MARKERS, is_missing, null_if_marker
 from orderlens.functions.money import percent, round_amount
 from orderlens.operators.cleaning import pricing_columns
-from orderlens.session import checkpoint
+from orderlens.session import checkpoint, checkpoint_root
 from orderlens.sources.landed import UNREADABLE_ARCHIVE, cell, file_cells, is_archive, parse_landed_files
 
 log = logging.getLogger("orderlens")
@@ -61,12 +62,13 @@ LOADED_COLUMNS: tuple[str, ...] = (
 LOADED_SCHEMA = (
     "order_id long, order_date date, "
     + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
-    + ", quantity long, discount decimal(29,10), sale_price decimal(30,10), profit decimal(31,10)"
+    + ", quantity long, discount decimal(21,6), sale_price decimal(22,6), profit decimal(23,6)"
 )
+PRICE_TYPES = {"discount": "decimal(21,6)", "sale_price": "decimal(22,6)", "profit": "decimal(23,6)"}
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
-# A number that its type cannot hold exactly is a bad number; none is rounded on load.
-DECIMAL_TYPES = {"list_price": "decimal(18,4)", "cost_price": "decimal(18,4)", "discount_percent": "decimal(7,4)"}
+# Prices are read to six decimals and multiplied exactly; only the results are rounded.
+DECIMAL_TYPES = {"list_price": "decimal(22,6)", "cost_price": "decimal(22,6)", "discount_percent": "decimal(10,6)"}
 
 REJECTED, SKIPPED, LOADED = "rejected", "skipped", "loaded"
 
@@ -75,22 +77,28 @@ def _value(name: str) -> Column:
     return null_if_marker(cell(F.col("columns"), F.col("cells"), name))
 
 
-def _exact(text: Column, kind: str) -> Column:
-    """Whether the number in ``text`` fits ``kind`` with all its digits."""
-    return F.coalesce(text.try_cast(kind) == text.try_cast("decimal(38,18)"), F.lit(False))
-
-
 def _bad_number() -> Column:
     bad = F.lit(False)
     for name in DECIMAL_COLUMNS:
         v = _value(name)
-        bad = bad | (v.isNotNull() & (~v.rlike(DECIMAL_TEXT) | ~_exact(v, DECIMAL_TYPES[name])))
+        bad = bad | (v.isNotNull() & ~v.rlike(DECIMAL_TEXT))
     for name in WHOLE_COLUMNS:
         v = _value(name)
         bad = bad | (v.isNotNull() & (~v.rlike(WHOLE_TEXT) | v.try_cast("long").isNull()))
     return bad
 
 
+def _inexact_numbers() -> Column:
+    """How many of the record's prices its type cannot hold with all their digits."""
+
+    def inexact(name: str) -> Column:
+        v = _value(name)
+        exact = v.try_cast(DECIMAL_TYPES[name]) == v.try_cast("decimal(38,15)")
+        return F.when(v.isNotNull() & ~F.coalesce(exact, F.lit(False)), 1).otherwise(0)
+
+    return sum((inexact(name) for name in DECIMAL_COLUMNS), F.lit(0))
+
+
 def _padded_cells() -> Column:
     """The record's cells, one per header; absent cells are null."""
     return F.transform(F.col("headers"), lambda _h, i: F.get(F.col("cells"), i))
@@ -112,6 +120,7 @@ def header_checks(parsed: DataFrame) -> DataFrame:
     return header_rows(parsed).select(
         "path",
         "error",
+        "digest",
         F.size("headers").cast("long").alias("column_count"),
         (F.exists(cols, lambda c: c == F.lit("")) | (F.size(F.array_distinct(cols)) < F.size(cols))).alias("duplicate"),
         F.array_except(required, cols).alias("missing"),
@@ -126,6 +135,7 @@ def record_checks(parsed: DataFrame) -> DataFrame:
     aggs = [
         F.count("*").alias("row_count"),
         F.count_if(_bad_number()).alias("bad_numbers"),
+        F.sum(_inexact_numbers()).alias("inexact_numbers"),
         F.count(d).alias("n_dates"),
         F.sum(F.size(F.filter(_padded_cells(), lambda v: is_missing(v)))).alias("null_cells"),
     ]
@@ -146,14 +156,14 @@ def record_checks(parsed: DataFrame) -> DataFrame:
         lo = F.when(ok, F.col(f"_min{i}")).otherwise(lo)
         hi = F.when(ok, F.col(f"_max{i}")).otherwise(hi)
     return checks.select(
-        "path", "row_count", "bad_numbers", "n_dates", "null_cells",
+        "path", "row_count", "bad_numbers", "inexact_numbers", "n_dates", "null_cells",
         chosen.alias("date_format"), lo.alias("min_date"), hi.alias("max_date"),
     )
 
 
 def file_decisions(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per landed file: status, reason, chosen date layout and row counts."""
-    meta = files.select("path", "modification_time", "length", F.sha2(F.col("content"), 256).alias("digest"))
+    meta = files.select("path", "modification_time", "length")
     facts = meta.join(header_checks(parsed), "path", "left").join(record_checks(parsed), "path", "left")
     no_rows = F.col("row_count").isNull()
     date_format = F.when(no_rows, F.lit(DATE_FORMATS[0])).otherwise(F.col("date_format"))
@@ -221,7 +231,7 @@ def file_order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None
         order_date.alias("order_date"),
         *[_value(name).alias(name) for name in TEXT_COLUMNS],
         _value("quantity").try_cast("long").alias("quantity"),
-        *[pricing[name].alias(name) for name in ("discount", "sale_price", "profit")],
+        *[pricing[name].try_cast(kind).alias(name) for name, kind in PRICE_TYPES.items()],
     )
 
 
@@ -282,17 +292,30 @@ class LandedLoad:
         return load_audit(self.decisions)
 
 
+def stage(parsed: DataFrame) -> DataFrame:
+    """``parsed`` stored as Parquet in the shared checkpoint folder.
+
+    Later reads take only the columns they need, and headers repeated on every record
+    of a file are stored once.
+    """
+    spark = parsed.sparkSession
+    folder = f"{checkpoint_root(spark)}/landed-{uuid.uuid4().hex}"
+    parsed.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def plan_load(files: DataFrame, materialize: bool = True) -> LandedLoad:
     """Parse the landed files once and decide each file's fate.
 
-    With ``materialize`` the parsed records are checkpointed, so that the Python parser
-    runs once although the records are read for the checks and again for the rows.
+    With ``materialize`` the parsed records and the decisions are stored, so that each
+    file's bytes are read and hashed once, however many results are taken from the load.
     """
     parsed = parse_landed_files(files)
-    if materialize:
-        parsed = checkpoint(parsed)
     n_files = files.select("path").count()
-    return LandedLoad(parsed, file_decisions(files, parsed), n_files)
+    if not materialize:
+        return LandedLoad(parsed, file_decisions(files, parsed), n_files)
+    parsed = stage(parsed)
+    return LandedLoad(parsed, checkpoint(file_decisions(files, parsed)), n_files)
 
 
 def load_metrics(orders: DataFrame) -> tuple[DataFrame, Observation]:
@@ -316,7 +339,7 @@ def _half_up(value: Decimal, places: str) -> float:
 
 
 def _percent_half_up(part: Decimal, whole: Decimal) -> float:
-    # Totals carry at most six decimals, so 60 significant digits hold the quotient
+    # Totals carry six decimals, so 60 significant digits hold the quotient
     # exactly far past the rounding digit.
     with localcontext() as ctx:
         ctx.prec = 60
@@ -353,6 +376,9 @@ def report_load(load: LandedLoad, summary: dict) -> dict:
             "%d files %s%s: %d rows, %d null cells",
             r["files"], r["status"], f" ({r['reason']})" if r["reason"] else "", r["rows"] or 0, r["null_cells"] or 0,
         )
+    inexact = load.decisions.where(F.col("status") == LOADED).agg(F.sum("inexact_numbers")).first()[0]
+    if inexact:
+        log.warning("loaded prices with more digits than are kept (six decimals): %d; rounded", inexact)
     if summary["negative_sale_count"] or summary["negative_profit_count"]:
         log.warning(
             "loaded lines with negative sale price: %d, with negative profit: %d; kept",

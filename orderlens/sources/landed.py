@@ -11,6 +11,7 @@ Arrow batches rather than building the whole file in memory.
 ``parse_landed_files`` yields, per readable file, one header row (``line_no`` 0)
 and one row per data record (``line_no`` 1, 2, ... counting records, not physical
 lines), each carrying the file's raw headers, their normalised names and the cells.
+The header row also has the digest of the file's bytes, so that they are read only once.
 An archive that cannot be opened, or lacks ``orders.csv``, gives a single row with
 ``error = 'unreadable_archive'``. Everything after this point is Spark expressions.
 """
@@ -18,6 +19,7 @@ An archive that cannot be opened, or lacks ``orders.csv``, gives a single row wi
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import re
 import sys
@@ -44,7 +46,7 @@ UNREADABLE_ARCHIVE = "unreadable_archive"
 
 PARSED_SCHEMA = (
     "path string, line_no long, headers array<string>, columns array<string>, "
-    "cells array<string>, error string"
+    "cells array<string>, error string, digest string"
 )
 _ARROW_SCHEMA = pa.schema(
     [
@@ -54,9 +56,11 @@ _ARROW_SCHEMA = pa.schema(
         ("columns", pa.list_(pa.string())),
         ("cells", pa.list_(pa.string())),
         ("error", pa.string()),
+        ("digest", pa.string()),
     ]
 )
 _BATCH_ROWS = 4096
+_PIECE = 1 << 20  # bytes unpacked at once
 # Records end at LF or CRLF. The CSV reader would also end one at a lone CR, which
 # therefore passes it under a code point that is never a character.
 _LONE_CR, _CR = re.compile(r"\r(?!\n)"), "\ufdd0"
@@ -68,12 +72,19 @@ def is_archive(path: F.Column) -> F.Column:
 
 
 def _open_text(path: str, content: bytes) -> io.TextIOBase | None:
-    """The file's text (byte-order mark dropped), or None for an unreadable archive."""
+    """The file's text (byte-order mark dropped), or None for an unreadable archive.
+
+    An archive is unpacked in pieces, once to verify its checksum and again while its
+    records are read, so memory does not grow with the unpacked size.
+    """
     raw: io.BufferedIOBase
     if path.endswith(".zip"):
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
-            raw = io.BytesIO(archive.read(ARCHIVE_MEMBER))
+            with archive.open(ARCHIVE_MEMBER) as packed:
+                while packed.read(_PIECE):
+                    pass
+            raw = archive.open(ARCHIVE_MEMBER)
         except (zipfile.BadZipFile, KeyError, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError, ValueError):
             return None
     else:
@@ -81,32 +92,54 @@ def _open_text(path: str, content: bytes) -> io.TextIOBase | None:
     return io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n")
 
 
+class _Lines:
+    """The lines of a file; tells whether those read since ``start`` hold text, and lone CRs."""
+
+    def __init__(self, text: io.TextIOBase):
+        self.text, self.filled, self.lone_cr = text, False, False
+
+    def start(self) -> None:
+        self.filled = self.lone_cr = False
+
+    def __iter__(self) -> Iterator[str]:
+        for line in self.text:
+            self.filled = self.filled or bool(line.strip(" \t\r\n"))
+            if line.count("\r") > line.endswith("\r\n"):
+                self.lone_cr = True
+                line = _LONE_CR.sub(_CR, line)
+            yield line
+
+
 def _records(path: str, content: bytes, only_headers: bool) -> Iterator[tuple]:
-    text = _open_text(path, content)
+    text, digest = _open_text(path, content), hashlib.sha256(content).hexdigest()
     if text is None:
-        yield (path, None, None, None, None, UNREADABLE_ARCHIVE)
+        yield (path, None, None, None, None, UNREADABLE_ARCHIVE, digest)
         return
     csv.field_size_limit(2**31 - 1)  # a cell may be as long as a file
-    reader = csv.reader(_LONE_CR.sub(_CR, line) for line in text)
+    lines = _Lines(text)
     headers: list[str] | None = None
     columns: list[str] | None = None
     line_no = 0
-    for record in reader:
-        if not record:
-            continue  # a blank line is not a record
-        record = [cell.replace(_CR, "\r") for cell in record]
+    lines.start()
+    for record in csv.reader(lines):
+        filled, lone_cr = lines.filled, lines.lone_cr
+        lines.start()
+        if not filled:
+            continue  # an empty line, or one of spaces and tabs, is not a record; a quoted cell is
+        if lone_cr:
+            record = [cell.replace(_CR, "\r") for cell in record]
         if headers is None:
             headers = record
             columns = [normalize_name(h) for h in headers]
-            yield (path, 0, headers, columns, headers, None)
+            yield (path, 0, headers, columns, headers, None, digest)
             if only_headers:
                 return
             continue
         line_no += 1
-        yield (path, line_no, headers, columns, record, None)
+        yield (path, line_no, headers, columns, record, None, None)
     if headers is None:
         # An empty file: readable, with no columns.
-        yield (path, 0, [], [], [], None)
+        yield (path, 0, [], [], [], None, digest)
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch], only_headers: bool) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from orderlens.functions.headers import normalize_name
 from orderlens.functions.markers import NULL_MARKERS
-from orderlens.plans import landing
+from orderlens.plans import incremental, landing
 from orderlens.sources.tables import read_landed_files
 
 FILES_SCHEMA = "path string, modification_time timestamp, length long, content binary"
@@ -33,7 +33,7 @@ def _text(path: str, content: bytes) -> str | None:
 
 
 def _records(text: str) -> list[list[str]]:
-    return [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    return [r for r in csv.reader(io.StringIO(text, newline="")) if r and (len(r) > 1 or r[0].strip(" \t"))]
 
 
 def _layout(values: list[str]) -> str | None:
@@ -146,6 +146,28 @@ def test_csv_cells(spark):
     assert got[(1, "Order Id")] == "1"
 
 
+def test_lines_of_white_space_are_no_records(spark):
+    head, row = "Order Date,List Price,Cost Price,Discount Percent\n", "2023-01-02,{},2,0\n"
+    blank = "\n \n\t \r\n"
+    content = blank + head + blank + row.format("3.12345") + blank + row.format(4) + " \t"
+    files = _landed(spark, ("a.csv", content.encode()), ("one.csv", b'h\n" "\n \n""\nx\n'))
+    cells = {(r.path, r.line_no, r.header): r.value for r in landing.csv_cells(files).collect()}
+    assert {k[1] for k in cells if k[0] == "a.csv"} == {1, 2}
+    assert [cells["one.csv", n, "h"] for n in (1, 2, 3)] == [" ", "", "x"]  # quoted blank cells are records
+    load = landing.plan_load(files)
+    assert {r.path: r.reason for r in load.audit.collect()} == {"a.csv": None, "one.csv": "missing_columns"}
+    assert sorted(float(r.sale_price) for r in load.orders.collect()) == [3.12345, 4.0]
+
+
+def test_loaded_columns_have_their_types(spark, scratch):
+    files = _landed(spark, ("first.csv", TRICKY))
+    types = spark.createDataFrame([], landing.LOADED_SCHEMA).dtypes
+    assert dict(types)["profit"] == "decimal(23,6)" and landing.plan_load(files).orders.dtypes == types
+    assert landing.run_etl(files, "typed_columns_test").dtypes == types
+    incremental.append_files(files, f"{scratch}/orders")
+    assert incremental.read_orders(spark, f"{scratch}/orders").dtypes == types
+
+
 def test_zip_matches_plain_and_reports_bad_archives(spark):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,8 +77,9 @@ def test_long_cells_exact_prices_and_lone_carriage_returns(spark):
     assert row.city == long and float(row.sale_price) == 1.999
     cells = parse_landed_files(_file(spark, "d.csv", 1, 2, city="Os\rlo")).where("line_no > 0").collect()
     assert len(cells) == 2 and cells[0].cells[5] == "Os\rlo"
-    too_fine = landing.plan_load(_file(spark, "e.csv", 1, price="1.99999"))
-    assert too_fine.quarantine.first().reason == "bad_number"
+    fine = landing.plan_load(_file(spark, "e.csv", 1, price="1.9999996"))
+    assert fine.quarantine.count() == 0 and fine.orders.first().sale_price == Decimal("2.000000")
+    assert fine.decisions.first().inexact_numbers == 1
 
 
 def test_csv_infers_other_columns_and_refuses_another_order(spark, scratch):
