@@ -3,9 +3,11 @@
 A page is a line of tags and runs of text. Words score positive and tags negative, and one
 linear scan finds the region with the largest sum. The weights are learned from pages that
 label their own content with an ``article`` or ``main`` element; the two tags themselves are
-not features. Menus, footers, adverts, forms and the like count neither for nor against the
-region around them, and their text is left out. Tags cost nothing within labelled content and
-little on a page without any, so that short list items stay in their article.
+not features. On such a page, words outside the label score negative. Menus, footers, adverts,
+forms and the like count neither for nor against the region around them, and their text is left
+out; besides common names of such elements, those are known that labelled pages use only
+outside their content. Tags cost nothing within labelled content and little on a page without
+any, so that short list items stay in their article.
 """
 
 from __future__ import annotations
@@ -30,12 +32,18 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-#: Words in a class, id or role that mark an element as something other than the article.
+#: Names in a class, id or role that mark an element as something other than the article.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies footer menu nav navbar navigation newsletter notice notices popup promo promotion related search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: What such a name may be combined with, as in ``site-footer`` or ``comment-list``.
+_PLACES = frozenset(
+    "area bar block body bottom box buttons container global inner item items left links list main page posts right section signup site slot top unit wrap wrapper".split()
+)
+_COMMENTS = frozenset("comment comments".split())
+NAME_PAGES = 5  # a name is learned from at least so many labelled pages
 _ASIDES = frozenset("nav footer aside form button dialog menu".split())
 _CONTENT = frozenset(("article", "main"))
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -60,12 +68,20 @@ for _name in ("tbody", "thead", "tfoot"):
     _ENDS[_name] = [(("tbody", "thead", "tfoot", "tr", "caption", "colgroup"), ("table",))]
 
 
-def _aside(name: str, rest: str, content: int) -> bool:
+def _names(rest: str) -> list[str]:
+    """The class names, ids and roles in a tag's attributes."""
+    return [name for m in _ROLE.finditer(rest) for name in (m[1] or m[2] or m[3] or "").lower().split()] if "=" in rest else []
+
+
+def _marks_aside(name: str, learned: Container[str]) -> bool:
+    parts = [p for p in re.split(r"[^a-z]+", name) if p]
+    return f".{name}" in learned or (any(p in _ASIDE_WORDS for p in parts) and all(p in _ASIDE_WORDS or p in _PLACES for p in parts))
+
+
+def _aside(name: str, names: list[str], content: int, learned: Container[str]) -> bool:
     if name in _ASIDES or (name == "header" and not content):
         return True
-    return bool(rest) and name not in ("html", "body", *_CONTENT) and any(
-        word in _ASIDE_WORDS for m in _ROLE.finditer(rest) for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())
-    )
+    return name not in ("html", "body", "main") and any(_marks_aside(x, learned) for x in names)
 
 
 class _Open:
@@ -75,6 +91,7 @@ class _Open:
         self.names: list[str] = []
         self.at: defaultdict[str, list[int]] = defaultdict(list)  # places by name, those of all blocks under ""
         self.aside: int | None = None
+        self.comments = False  # whether that aside holds reader comments, which may be articles themselves
 
     def _last(self, names: Iterable[str]) -> int:
         return max((self.at[n][-1] for n in names if self.at[n]), default=-1)
@@ -118,9 +135,13 @@ class _Open:
             self.aside = None
 
 
-def _parse(page: str, shown: Container[int]) -> tuple[list[tuple[str, str, bool, bool]], list[tuple[int, int, bool]]]:
-    """The pieces of a page, and (offset, words, inside) of each form that is an aside; those at ``shown`` are none."""
-    found, forms, last, content, words, form = [], [], 0, 0, 0, None
+def _parse(page: str, shown: Container[int], learned: Container[str]) -> tuple[list[tuple[str, str, bool, bool]], list[tuple[int, int, bool]]]:
+    """The pieces of a page, and (offset, words, inside) of each aside that may be the page itself; those at ``shown`` are no asides.
+
+    These are forms, and elements with the name of an aside around a main headline.
+    """
+    found, around, last, words, wrapper = [], [], 0, 0, None
+    content, labels = 0, []  # open content elements; for each open article or main, whether it is one
     opened = _Open()
     for m in chain(_MARKUP.finditer(page), (None,)):
         begin = m.start() if m else len(page)
@@ -133,53 +154,93 @@ def _parse(page: str, shown: Container[int]) -> tuple[list[tuple[str, str, bool,
             name = (m["name"] or "").lower()
             if not name:
                 continue
+            names = [] if m["close"] else _names(m["rest"] or "")
             hidden = opened.aside is not None
             if m["close"]:
                 opened.end(name)
             else:
                 opened.make_room(name)
                 hidden = opened.aside is not None
-        if form and (not m or name in _CONTENT or opened.aside is None):
-            forms.append((form[0], words - form[1], form[2]))
-            form = None
+        labelled = bool(m) and name in _CONTENT
+        if labelled and not m["close"]:
+            # A forgotten end tag never hides an article, but reader comments can be articles too.
+            labels.append(not (hidden and opened.comments) and (begin in shown or not _aside(name, names, 1, learned)))
+            labelled = labels[-1]
+            content += labelled
+        elif labelled:
+            labelled = labels.pop() if labels else False
+            content -= labelled
+        if wrapper and (not m or labelled or opened.aside is None):
+            if wrapper[3]:
+                around.append((wrapper[0], words - wrapper[1], wrapper[2]))
+            wrapper = None
         if not m:
             break
-        if name in _CONTENT:
-            content = max(0, content + (-1 if m["close"] else 1))
-            opened.aside = None  # a forgotten end tag never hides an article
-            hidden = False
+        if labelled:
+            opened.aside, hidden = None, False
         if not m["close"] and name not in _EMPTY:
-            aside = begin not in shown and _aside(name, m["rest"] or "", content)
-            if aside and name == "form" and not hidden:
-                form = begin, words, content > 0
+            aside = not labelled and begin not in shown and _aside(name, names, content, learned)
+            if aside and not hidden:
+                opened.comments = any(part in _COMMENTS for x in names for part in re.split(r"[^a-z]+", x))
+                if name == "form" or name not in _ASIDES:
+                    wrapper = [begin, words, content > 0, name == "form"]
+            elif wrapper and name == "h1":
+                wrapper[3] = True
             opened.start(name, aside)
             hidden = opened.aside is not None
         found.append(("<|" if name in _CONTENT else f"<{name}", "", content > 0, hidden))
-    return found, forms
+    return found, around
 
 
-def pieces(page: str) -> list[tuple[str, str, bool, bool]]:
+def pieces(page: str, learned: Container[str] = ()) -> list[tuple[str, str, bool, bool]]:
     """(kind, text, inside, aside): tags as ``<name`` and text runs as ``word``.
 
     ``inside`` tells whether the piece lies in an article or main element, ``aside`` whether it
-    belongs to a menu, an advert or the like. A form around most words of a page is no aside,
-    unless the page labels other content.
+    belongs to a menu, an advert or the like; ``learned`` holds further names of these, each
+    after a dot. A form, or an element around a main headline, with most words of a page is no
+    aside, unless the page labels other content.
     """
-    found, forms = _parse(page, ())
-    if forms:
+    found, around = _parse(page, (), learned)
+    if around:
         half, labelled = sum(len(x[1].split()) for x in found) / 2, any(x[2] for x in found)
-        shown = {at for at, words, inside in forms if words > half and (inside or not labelled)}
+        shown = {at for at, words, inside in around if words > half and (inside or not labelled)}
         if shown:
-            return _parse(page, shown)[0]
+            return _parse(page, shown, learned)[0]
     return found
 
 
+def _outside_names(page: str) -> tuple[set[str], set[str]]:
+    """Names on elements apart from the labelled content of a page, and on those in or around it."""
+    apart, near, opened, content = set(), set(), [], 0
+    for m in _MARKUP.finditer(page):
+        name = (m["name"] or "").lower()
+        if m["close"]:
+            at = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == name), None)
+            if at is not None:
+                content -= sum(x[0] in _CONTENT for x in opened[at:])
+                del opened[at:]
+        elif name and name not in _EMPTY:
+            names = _names(m["rest"] or "")
+            (near if content or name in _CONTENT else apart).update(names)
+            opened.append((name, names))
+            if name in _CONTENT:
+                content += 1
+                near.update(x for _, own in opened for x in own)
+    return apart - near, near
+
+
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
-    """Log odds of each kind to lie inside the labelled content; words above zero, tags below."""
-    inside, outside = Counter(), Counter()
+    """Log odds of each kind to lie inside the labelled content; words above zero, tags below.
+
+    Names that at least ``NAME_PAGES`` pages use, and only apart from their content, are in it after a dot.
+    """
+    inside, outside, apart, near = Counter(), Counter(), Counter(), set()
     for page in pages:
         found = pieces(page)
         if any(x[2] for x in found):
+            own, other = _outside_names(page)
+            apart.update(own)
+            near |= other
             for kind, text, within, aside in found:
                 if kind[0] == "<":
                     (inside if within else outside)[kind] += 1
@@ -188,19 +249,21 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
     total_in, total_out = sum(inside.values()) + 1, sum(outside.values()) + 1
     odds = {k: math.log((inside[k] + 1) / total_in) - math.log((outside[k] + 1) / total_out) for k in {*inside, *outside}}
     weights = {k: min(-0.1, w) for k, w in odds.items()}
-    return weights | {"word": max(0.5, odds.get("word", 1.0)), "<|": 0.0}
+    names = {f".{x}": -1.0 for x, count in apart.items() if count >= NAME_PAGES and x not in near}
+    return weights | names | {"word": max(0.5, odds.get("word", 1.0)), "<|": 0.0}
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best region, blocks joined by one space; empty if nothing scores above zero."""
-    found = pieces(page or "")
-    least = -math.inf if any(x[2] for x in found) else -weights["word"] / TAGS_A_WORD
+    found = pieces(page or "", weights)
+    labelled = any(x[2] for x in found)
+    least = -math.inf if labelled else -weights["word"] / TAGS_A_WORD
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, text, inside, aside) in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
         if kind == "word" and not aside:
-            total += weights["word"] * len(text.split())
+            total += weights["word"] * len(text.split()) * (-1 if labelled and not inside else 1)
         elif kind != "word" and not aside and not inside:
             total += max(least, weights.get(kind, -0.5))
         if total > best:
@@ -226,8 +289,10 @@ def extract_articles(pages: DataFrame, html_col: str = "html", sample_pages: int
 
     sample = pages.select(page.alias("page")).where("page IS NOT NULL").withColumn("_key", F.xxhash64("page")).join(F.broadcast(chosen), "_key")
     weights = learn_weights(row.page for row in sample.dropDuplicates(["_key"]).select("page").toLocalIterator())
-    rows = pages.withColumn("_html", page).drop(html_col, "text", "n_chars")
-    schema = type(rows.schema)([f for f in rows.schema.fields if f.name != "_html"]).add("text", "string").add("n_chars", "long")
+    kept = pages.drop(html_col, "text", "n_chars")
+    source = "_" * (1 + max(map(len, pages.columns)))  # a name that no column has
+    rows = pages.select(*[F.col(f"`{c}`") for c in kept.columns], page.alias(source))
+    schema = type(kept.schema)(list(kept.schema.fields)).add("text", "string").add("n_chars", "long")
 
     def extract(batches):
         for batch in batches:
