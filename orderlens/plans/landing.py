@@ -403,7 +403,7 @@ def csv_cells(files: DataFrame) -> DataFrame:
 
 def zip_cells(files: DataFrame) -> DataFrame:
     """Cells of the archives' ``orders.csv``; one error row per unreadable archive."""
-    parsed = parse_landed_files(files.where(is_archive(F.col("path"))))
+    parsed = stage(parse_landed_files(files.where(is_archive(F.col("path")))))
     good = file_cells(parsed).withColumn("error", F.lit(None).cast("string"))
     bad = parsed.where(F.col("error").isNotNull()).select(
         "path",
@@ -439,7 +439,7 @@ def required_columns_check(files: DataFrame) -> DataFrame:
 def date_layouts(files: DataFrame) -> DataFrame:
     """Per readable file with an order_date column: the chosen layout, its value count
     and the date range under it (null when no layout reads every value)."""
-    parsed = readable(parse_landed_files(files))
+    parsed = readable(stage(parse_landed_files(files)))
     heads = header_checks(parsed).where(F.col("has_order_date")).select("path")
     checks = record_checks(parsed)
     joined = heads.join(checks, "path", "left")
@@ -456,7 +456,7 @@ def date_layouts(files: DataFrame) -> DataFrame:
 def file_profile(files: DataFrame, markers: tuple[str, ...] = NULL_MARKERS) -> DataFrame:
     """Per readable file and raw header with a missing cell: missing cells, data lines
     and headers. A cell is missing when absent from its line or a null marker."""
-    return profile_parsed(parse_landed_files(files), markers)
+    return profile_parsed(stage(parse_landed_files(files)), markers)
 
 
 def profile_parsed(parsed: DataFrame, markers: tuple[str, ...] = NULL_MARKERS) -> DataFrame:

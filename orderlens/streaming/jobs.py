@@ -7,22 +7,25 @@ source, and returns the current result as a batch DataFrame. Started again, a jo
 resumes from its checkpoint: input already processed is not read twice and the
 result stays the same.
 
-A stream cannot look at a whole column before it starts, so streamed order dates are
-read with one layout fixed up front (``yyyy-M-d`` by default) instead of the layout
-layout scan ``transform_orders`` runs on a table.
+A stream cannot look at a whole column before it starts, as ``transform_orders`` does on a
+table to find the layout of the order dates. Running totals are therefore kept by the date's
+text, or for every layout, and the layout is chosen when the result is read: it is then that
+of all lines so far. Only the job that closes days needs dates as lines arrive; it takes the
+layout of the lines present at its first start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.functions.dates import DATE_FORMATS, fails
-from orderlens.functions.markers import null_if_marker
+from orderlens.functions.dates import DATE_FORMATS, fails, parse_date
+from orderlens.functions.markers import null_if_marker, nullify_markers
 from orderlens.functions.money import as_double, percent, round_mean
 from orderlens.operators.aggregates import in_years, year_sum
-from orderlens.operators.cleaning import transform_orders
+from orderlens.operators.cleaning import PRICING_INPUTS, LayoutCounts, count_layout_failures, derive_pricing, transform_orders
 from orderlens.operators.quality import LINE_IDENTITY
 from orderlens.plans import incremental
 from orderlens.plans.landing import LOADED_COLUMNS, LOADED_SCHEMA
@@ -40,13 +43,19 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(place) and fs.getFileStatus(place).isDirectory()
 
 
+def _files(spark: SparkSession, folder: str, glob: str) -> tuple[str, str]:
+    """Folder and pattern of the files; those of a table where ``glob`` names one stored as a folder."""
+    if not any(c in glob for c in "*?[{") and _is_folder(spark, f"{folder}/{glob}"):
+        return f"{folder}/{glob}", "*.parquet"
+    return folder, glob
+
+
 def table_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Parquet files matching ``glob`` in ``folder`` as a stream, oldest first.
 
     If ``glob`` names a table stored as a folder of part files, those files are the stream.
     """
-    if not any(c in glob for c in "*?[{") and _is_folder(spark, f"{folder}/{glob}"):
-        folder, glob = f"{folder}/{glob}", "*.parquet"
+    folder, glob = _files(spark, folder, glob)
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -58,7 +67,7 @@ def order_line_stream(spark: SparkSession, folder: str, glob: str = f"{ORDER_LIN
     return table_stream(spark, folder, glob)
 
 
-def clean_stream(lines: DataFrame, date_format: str = DATE_FORMATS[0]) -> DataFrame:
+def clean_stream(lines: DataFrame, date_format: str) -> DataFrame:
     """Stream rows cleaned as ``transform_orders`` does, with a fixed date layout.
 
     A date that the layout cannot read stops the stream, as it stops a batch load, instead
@@ -70,6 +79,39 @@ def clean_stream(lines: DataFrame, date_format: str = DATE_FORMATS[0]) -> DataFr
     return transform_orders(lines.withColumn("order_date", checked), date_format=date_format, report=False)
 
 
+def priced_stream(lines: DataFrame) -> DataFrame:
+    """Stream rows cleaned as ``transform_orders`` does, but for the order date, which stays text."""
+    return derive_pricing(nullify_markers(lines)).drop(*PRICING_INPUTS)
+
+
+def _unread_dates() -> list[Column]:
+    """For each layout, how many dates of a group it cannot read."""
+    return [F.count_if(fails(F.col("order_date"), fmt)).alias(f"_unread_{i}") for i, fmt in enumerate(DATE_FORMATS)]
+
+
+def _layout(current: DataFrame) -> str:
+    """The layout of all dates so far, from the counts of ``_unread_dates``; an error if none reads them all."""
+    counts = current.agg(*[F.coalesce(F.sum(f"_unread_{i}"), F.lit(0)) for i in range(len(DATE_FORMATS))]).first()
+    return LayoutCounts(dict(zip(DATE_FORMATS, counts, strict=True))).chosen_format()
+
+
+def _with_dates(current: DataFrame) -> DataFrame:
+    """Totals by the text of their date, with that text read as a date in the layout of all of them."""
+    return current.withColumn("order_date", parse_date(F.col("order_date"), count_layout_failures(current).chosen_format()))
+
+
+def _layout_at_start(spark: SparkSession, folder: str, glob: str, place: str) -> str:
+    """The layout of the lines present when this is first called; it is stored at ``place`` and then stays."""
+    try:
+        return spark.read.parquet(place).first()[0]
+    except AnalysisException:
+        folder, glob = _files(spark, folder, glob)
+        present = spark.read.option("pathGlobFilter", glob).parquet(folder).select("order_date")
+        layout = count_layout_failures(nullify_markers(present)).chosen_format()
+        spark.createDataFrame([(layout,)], "layout string").coalesce(1).write.parquet(place)
+        return layout
+
+
 def _places(spark: SparkSession, job: str, folder: str, glob: str, result: DataFrame, state_dir: str | None) -> tuple[str, str]:
     """Output and checkpoint folders: ``state_dir`` if given, else a folder under the
     session's checkpoint folder fixed by the job, its source and its result schema, so
@@ -105,13 +147,15 @@ def _totals(df: DataFrame, *keys: str) -> DataFrame:
         F.sum("sale_price").alias("_sales"),
         F.count("sale_price").alias("_priced"),
         F.sum("profit").alias("_profit"),
+        *_unread_dates(),
     )
 
 
 def ship_mode_totals(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES}.parquet", state_dir: str | None = None) -> DataFrame:
     """Shipping-mode performance, kept current as lines arrive."""
-    totals = _totals(clean_stream(order_line_stream(spark, folder, glob)), "ship_mode")
+    totals = _totals(priced_stream(order_line_stream(spark, folder, glob)), "ship_mode")
     current = _updated(spark, "streaming_ship_mode_totals", folder, glob, totals, ["ship_mode"], state_dir)
+    _layout(current)
     return current.orderBy(F.desc_nulls_last("_profit"), F.asc_nulls_first("ship_mode")).select(
         "ship_mode",
         F.col("_rows").alias("order_count"),
@@ -123,15 +167,21 @@ def ship_mode_totals(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINE
 
 def daily_region_sales(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES}.parquet", state_dir: str | None = None) -> DataFrame:
     """Daily lines, sales and profit per region; late lines update their day."""
-    clean = clean_stream(order_line_stream(spark, folder, glob))
-    daily = clean.groupBy("order_date", "region").agg(
+    priced = priced_stream(order_line_stream(spark, folder, glob))
+    daily = priced.groupBy("order_date", "region").agg(
         F.count("*").alias("order_count"),
         F.sum("sale_price").alias("_sales"),
         F.sum("profit").alias("_profit"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
     current = _updated(spark, "streaming_daily_region_sales", folder, glob, daily, ["order_date", "region"], state_dir)
-    return current.select(
+    days = _with_dates(current).groupBy("order_date", "region").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("_sales").alias("_sales"),
+        F.sum("_profit").alias("_profit"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )
+    return days.select(
         "order_date",
         "region",
         "order_count",
@@ -154,7 +204,9 @@ def daily_sales_watermark(
     ``lateness``) has passed its end; lines for a day already closed are dropped.
     Lines without an order date have no event time and are left out.
     """
-    clean = clean_stream(order_line_stream(spark, folder, glob)).where(F.col("order_date").isNotNull())
+    job = f"streaming_daily_sales_watermark-{lateness.replace(' ', '_')}"
+    layout = _layout_at_start(spark, folder, glob, f"{state_dir or job_location(spark, job, folder, glob)}/layout")
+    clean = clean_stream(order_line_stream(spark, folder, glob), layout).where(F.col("order_date").isNotNull())
     # The order day as the instant 00:00 UTC, whatever the session time zone.
     event = clean.withColumn("_event", F.timestamp_seconds(F.unix_date("order_date").cast("long") * 86400))
     days = (
@@ -169,15 +221,14 @@ def daily_sales_watermark(
             as_double(F.col("_profit")).alias("total_profit"),
         )
     )
-    output, checkpoint = _places(spark, f"streaming_daily_sales_watermark-{lateness.replace(' ', '_')}", folder, glob, days, state_dir)
+    output, checkpoint = _places(spark, job, folder, glob, days, state_dir)
     run_append(days, output, checkpoint)
     return read_or_empty(spark, output, days.schema)
 
 
 def negative_alerts(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES}.parquet", state_dir: str | None = None) -> DataFrame:
     """An alert per arriving line with a negative sale price (first) or profit."""
-    clean = clean_stream(order_line_stream(spark, folder, glob))
-    alerts = clean.where((F.col("sale_price") < 0) | (F.col("profit") < 0)).select(
+    alerts = priced_stream(order_line_stream(spark, folder, glob)).where((F.col("sale_price") < 0) | (F.col("profit") < 0)).select(
         "order_id",
         "product_id",
         "ingested_at",
@@ -192,16 +243,18 @@ def negative_alerts(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES
 
 def new_customers(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES}.parquet", state_dir: str | None = None) -> DataFrame:
     """Each customer's first order day, first arrival, lines and spend so far."""
-    clean = clean_stream(order_line_stream(spark, folder, glob)).where(F.col("customer_id").isNotNull())
-    firsts = clean.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order_date"),
+    priced = priced_stream(order_line_stream(spark, folder, glob)).where(F.col("customer_id").isNotNull())
+    firsts = priced.groupBy("customer_id").agg(
+        *[F.min(parse_date(F.col("order_date"), fmt)).alias(f"_first_{i}") for i, fmt in enumerate(DATE_FORMATS)],
+        *_unread_dates(),
         F.min("ingested_at").alias("first_seen_at"),
         F.count("*").alias("order_count"),
         F.sum("sale_price").alias("_spent"),
     )
     current = _updated(spark, "streaming_new_customers", folder, glob, firsts, ["customer_id"], state_dir)
+    first = F.col(f"_first_{DATE_FORMATS.index(_layout(current))}").alias("first_order_date")
     return current.select(
-        "customer_id", "first_order_date", "first_seen_at", "order_count", as_double(F.col("_spent")).alias("total_spent")
+        "customer_id", first, "first_seen_at", "order_count", as_double(F.col("_spent")).alias("total_spent")
     )
 
 
@@ -209,8 +262,9 @@ def top_products(
     spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES}.parquet", n: int = 10, state_dir: str | None = None
 ) -> DataFrame:
     """The ``n`` highest-revenue products, kept current as lines arrive."""
-    totals = _totals(clean_stream(order_line_stream(spark, folder, glob)), "product_id")
+    totals = _totals(priced_stream(order_line_stream(spark, folder, glob)), "product_id")
     current = _updated(spark, "streaming_top_products", folder, glob, totals, ["product_id"], state_dir)
+    _layout(current)
     return (
         current.orderBy(F.desc_nulls_last("_sales"), F.asc_nulls_first("product_id"))
         .limit(n)
@@ -235,16 +289,16 @@ def monthly_growth(
 ) -> DataFrame:
     """Month-by-month base-year against target-year sales, kept current."""
     base, target = f"sales_{base_year}", f"sales_{target_year}"
-    clean = clean_stream(order_line_stream(spark, folder, glob))
-    sums = in_years(clean, "order_date", (base_year, target_year)).groupBy(
+    days = priced_stream(order_line_stream(spark, folder, glob)).groupBy("order_date").agg(F.sum("sale_price").alias("_sales"))
+    current = _updated(spark, "streaming_monthly_growth", folder, glob, days, ["order_date"], state_dir)
+    sums = in_years(_with_dates(current), "order_date", (base_year, target_year)).groupBy(
         F.month("order_date").cast("long").alias("order_month")
     ).agg(
-        year_sum("sale_price", "order_date", base_year).alias(base),
-        year_sum("sale_price", "order_date", target_year).alias(target),
+        year_sum("_sales", "order_date", base_year).alias(base),
+        year_sum("_sales", "order_date", target_year).alias(target),
     )
-    current = _updated(spark, "streaming_monthly_growth", folder, glob, sums, ["order_month"], state_dir)
     growth = F.col(target) - F.col(base)
-    return current.orderBy("order_month").select(
+    return sums.orderBy("order_month").select(
         "order_month",
         as_double(F.col(base)).alias(base),
         as_double(F.col(target)).alias(target),

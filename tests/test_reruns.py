@@ -62,12 +62,30 @@ def test_streams_read_a_table_of_many_files_and_resume(spark, scratch):
         lines.write.mode("append").parquet(f"{root}/order_lines.parquet")
 
 
-def test_stream_fails_on_dates_of_another_layout(spark, scratch):
-    lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet").limit(5).withColumn("order_date", F.lit("1/31/2022"))
-    root = os.path.join(scratch, "other_dates")
-    lines.write.parquet(f"{root}/order_lines.parquet")
-    with pytest.raises(Exception, match="order date does not read"):
-        streams.monthly_growth(spark, root, state_dir=os.path.join(scratch, "other_dates_state")).collect()
+STREAMS = {
+    "monthly_growth": streams.monthly_growth,
+    "daily_region_sales": streams.daily_region_sales,
+    "new_customers": streams.new_customers,
+    "ship_mode_totals": streams.ship_mode_totals,
+    "daily_sales_watermark": streams.daily_sales_watermark,
+}
+
+
+def test_streams_read_dates_of_another_layout(spark, scratch):
+    """The same lines with their dates written month first give the same results; a mix stops them."""
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")
+    day = F.to_date(F.when(F.col("order_date").rlike("^[0-9]"), F.col("order_date")), "yyyy-M-d")
+    plain, other = (os.path.join(scratch, x) for x in ("plain", "other"))
+    lines.write.parquet(f"{plain}/order_lines.parquet")
+    early = lines.withColumn("order_date", F.coalesce(F.date_format(day, "M/d/yyyy"), "order_date"))
+    early.write.parquet(f"{other}/order_lines.parquet")
+    for name, job in STREAMS.items():
+        want, got = (sorted(map(tuple, job(spark, root, state_dir=f"{root}_{name}").collect()), key=str) for root in (plain, other))
+        assert got == want and got, name
+    early.limit(3).withColumn("order_date", F.lit("2022-01-31")).write.mode("append").parquet(f"{other}/order_lines.parquet")
+    for name, job in STREAMS.items():
+        with pytest.raises(Exception, match="order date"):
+            job(spark, other, state_dir=f"{other}_{name}").collect()
 
 
 def test_long_cells_exact_prices_and_lone_carriage_returns(spark):
