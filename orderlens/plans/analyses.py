@@ -19,6 +19,7 @@ from orderlens.functions.money import as_double, percent, round_mean
 from orderlens.operators.aggregates import in_years, in_years_count, share_of_total, year_sum
 from orderlens.operators.cleaning import require_columns
 from orderlens.operators.ranking import global_ntile, top_per_group
+from orderlens.session import checkpoint
 
 # Weekday names, Sunday first, used when no label table is given (Arabic).
 ARABIC_DAYS: tuple[str, ...] = ("الأحد", "الإثنين", "الثلاثاء", "الأربعاء", "الخميس", "الجمعة", "السبت")
@@ -242,8 +243,8 @@ def customer_rfm(df: DataFrame, tiles: int = 4) -> DataFrame:
     Tiles split all customers into ``tiles`` consecutive buckets, earlier ones larger:
     recency by last order date (latest first, nulls last), frequency by lines and
     monetary by spend (both ascending, nulls first), each tie broken by customer_id.
-    The best customer scores (1, tiles, tiles). The split is computed without a
-    single-task window (see ``global_ntile``).
+    The best customer scores (1, tiles, tiles). Customers are stored once and never sorted:
+    only the last customer of each tile is looked up (see ``global_ntile``).
     """
     require_columns(df, ["customer_id"])
     customers = df.groupBy("customer_id").agg(
@@ -252,11 +253,13 @@ def customer_rfm(df: DataFrame, tiles: int = 4) -> DataFrame:
         F.sum("sale_price").alias("_spent"),
         F.sum("profit").alias("_profit"),
     )
-    cid = F.asc_nulls_first("customer_id")
-    scored = global_ntile(customers, [F.desc_nulls_last("last_order_date"), cid], tiles, "recency_quartile")
-    scored = global_ntile(scored, [F.asc("total_orders"), cid], tiles, "frequency_quartile")
-    scored = global_ntile(scored, [F.asc_nulls_first("_spent"), cid], tiles, "monetary_quartile")
-    return scored
+    last, cid = F.col("last_order_date"), F.col("customer_id")
+    orders = {
+        "recency_quartile": [last.isNull(), -F.unix_date(last), cid],
+        "frequency_quartile": [F.col("total_orders"), cid],
+        "monetary_quartile": [F.col("_spent"), cid],
+    }
+    return global_ntile(checkpoint(customers), orders, tiles)
 
 
 def _rfm_columns(scored: DataFrame) -> DataFrame:

@@ -8,35 +8,30 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens.operators import ranking
 from orderlens.operators.ranking import global_ntile, top_per_group
 
 
-@pytest.mark.parametrize("n, partitions", [(1, 3), (2, 3), (5, 4), (59, 7), (400, 8), (1001, 16)])
-def test_global_ntile_matches_ntile(spark, n, partitions):
+@pytest.mark.parametrize("sample", [200, 2000])
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 5, 59, 400, 3001])
+def test_global_ntile_matches_ntile(spark, monkeypatch, n, sample):
+    monkeypatch.setattr(ranking, "SAMPLE", sample)
     rng = random.Random(n)
     # Few distinct values so that ties are common; some nulls.
-    rows = [(i, rng.choice([None, 1, 2, 2, 3, 5, 8])) for i in range(n)]
-    df = spark.createDataFrame(rows, "id long, v int")
-    order = [F.asc_nulls_first("v"), F.asc("id")]
-    expected = df.withColumn("t", F.ntile(4).over(Window.orderBy(*order)))
-    got = global_ntile(df, order, 4, "t", partitions=partitions)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
-
-
-def test_global_ntile_descending_nulls_last(spark):
-    rows = [(i, None if i % 5 == 0 else i % 7) for i in range(37)]
-    df = spark.createDataFrame(rows, "id long, v int")
-    order = [F.desc_nulls_last("v"), F.asc("id")]
-    expected = df.withColumn("t", F.ntile(3).over(Window.orderBy(*order)))
-    got = global_ntile(df, order, 3, "t", partitions=5)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
-
-
-def test_global_ntile_plan_has_no_single_partition_window(spark):
-    df = spark.range(100).withColumn("v", F.col("id") % 10)
-    got = global_ntile(df, [F.asc("v"), F.asc("id")], 4, "t", partitions=4)
+    rows = [(i, rng.choice([None, 1, 2, 2, 3, 5, 8]), rng.choice(["a", "ä", None])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, v int, s string")
+    up, down = [F.asc_nulls_first("v"), F.asc("id")], [F.desc_nulls_last("v"), F.asc_nulls_first("s"), F.asc("id")]
+    expected = df.withColumns({"t": F.ntile(4).over(Window.orderBy(*up)), "u": F.ntile(4).over(Window.orderBy(*down))})
+    got = global_ntile(df, {"t": [F.col("v"), F.col("id")], "u": [F.isnull("v"), -F.col("v"), F.col("s"), F.col("id")]}, 4)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_global_ntile_neither_sorts_nor_shuffles_rows(spark):
+    df = spark.range(10_000).withColumn("v", F.col("id") % 10)
+    got = global_ntile(df, {"t": [F.col("v"), F.col("id")]}, 3)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    assert "Exchange" not in plan and "Sort" not in plan and "Window" not in plan
+    assert [r["count"] for r in got.groupBy("t").count().orderBy("t").collect()] == [3334, 3333, 3333]
 
 
 def test_top_per_group_dense_rank_keeps_ties(spark):
