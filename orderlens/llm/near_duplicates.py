@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80, id_col
         "low", "high", "n_shingles", F.coalesce("component", "node").alias("class")
     )
     out = sketches.drop("registers").join(classes, ["low", "high", "n_shingles"], "left")
-    component = F.coalesce("class", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("class", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))
 
 

@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     anchors = _shared(texts.mapInArrow(_blocks_and_probes(window, parts), _PACKED), parts, buckets, np.uint32)
     kept = [c for c in docs.columns if c not in _RESULTS]
     bucket = F.pmod(F.coalesce(F.col(id_col).cast("long"), F.lit(0)), F.lit(buckets)).cast("int")
-    rows = docs.select(bucket.alias("_bucket"), F.col(id_col).cast("long").alias("_id"), *kept)  # shuffled once for both steps
+    names = "_" * max(map(len, docs.columns))  # longer than any column's name
+    rows = docs.select(bucket.alias(f"{names}bucket"), F.col(id_col).cast("long").alias(f"{names}id"), *kept)  # shuffled once for both steps
     at = 2 + kept.index(text_col)
     repeats = _shared(_beside(rows, anchors).applyInArrow(_extended(window, parts, at), _PACKED), parts, buckets, np.uint64)
     schema = type(docs.schema)([docs.schema[c] for c in kept]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
@@ -60,7 +61,7 @@ _RESULTS = ("n_words", "n_removed", "kept_text")
 
 def _beside(rows: DataFrame, hits: DataFrame):
     """Each bucket of documents with what was found for it."""
-    return rows.groupBy("_bucket").cogroup(hits.groupBy("bucket"))
+    return rows.groupBy(rows.columns[0]).cogroup(hits.groupBy("bucket"))
 
 
 def _block(window: int) -> int:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 16  # rows under one set of bitmaps
-QUERY_ROWS = 512  # queries answered together in one task
+BLOCK_ROWS = 1 << 14  # rows under one set of bitmaps
+LARGEST = 1 << 45  # of a quantised component
 
 
 class BitSlices:
@@ -91,47 +91,65 @@ class BitSlices:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
     """(query_id, rank, id, score): each query's k highest inner products over all other rows.
 
-    Both tables have (id, vector). Components become floor(``scale`` * x). Ties go to the
-    smaller id; fewer than k rows give fewer results. A vector that is null, empty, or holds a
-    null or non-finite component takes no part; vectors of another length than the query's do
-    not meet it. Index blocks meet query blocks, so no task holds either table whole.
+    Both tables have (id, vector). Components become floor(``scale`` * x), at most ``LARGEST``
+    either way; a score beyond 64 bits counts as the largest of its sign. Ties go to the smaller
+    id; fewer than k rows give fewer results. A vector that is null, empty, or holds a null or
+    non-finite component takes no part; vectors of another length than the query's do not meet
+    it. The index is dealt into blocks once, and the queries pass through every block.
     """
-    index = _quantised(vectors, scale)
-    asked = _quantised(queries, scale)
-    n_rows, n_asked = index.count(), asked.count()
-    row_blocks, query_blocks = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_asked // QUERY_ROWS))
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    left = index.withColumn("r", block(row_blocks)).withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).withColumn("asked", F.lit(False))
-    right = asked.withColumn("q", block(query_blocks)).withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))).withColumn("asked", F.lit(True))
-    both = left.select("r", "q", "size", "asked", "id", "values").unionByName(right.select("r", "q", "size", "asked", "id", "values"))
-
-    def search(table: pa.Table) -> pa.Table:
-        is_query = np.array(table["asked"].to_pylist())
-        ids = table["id"].to_numpy()
-        values = np.frombuffer(b"".join(table["values"].to_pylist()), np.int32).reshape(len(ids), -1)
-        own, found = np.flatnonzero(~is_query), []
-        own = own[np.argsort(ids[own], kind="stable")]
-        if len(own):
-            block = BitSlices(values[own])
-            for i in np.flatnonzero(is_query):
-                sums, _ = block.scores(values[i])
-                place = int(np.searchsorted(ids[own], ids[i]))
-                mine = place if place < len(own) and ids[own[place]] == ids[i] else None
-                rows = own[block.best(sums, k, mine)]
-                scores = values[rows].astype(np.int64) @ values[i]
-                order = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(order), ids[i]), ids[rows[order]], scores[order]))
-        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "id", "score"), map(pa.array, columns), strict=True)))
-
-    near = both.groupBy("r", "q", "size").applyInArrow(search, "query_id long, id long, score long")
+    index, asked = _quantised(vectors, scale), _quantised(queries, scale)
+    blocks = max(1, -(-index.count() // BLOCK_ROWS))
+    own = index.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "size", F.lit(False).alias("asked"), "id", "values")
+    sent = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "size", F.lit(True).alias("asked"), "id", "values")
+
+    def search(batches):
+        of, rows, held = None, None, []  # the block at hand: its key, its index, its rows while they come in
+        for batch in batches:
+            key = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)], axis=1)
+            edges = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1), True]) if len(key) else []
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                ids = batch.column(3)[a:b].to_numpy()
+                values = np.frombuffer(b"".join(batch.column(4)[a:b].to_pylist()), np.int64).reshape(b - a, -1)
+                if of != tuple(key[a, :2]):
+                    of, rows, held = tuple(key[a, :2]), None, []
+                if not key[a, 2]:
+                    held.append((ids, values))
+                elif held:
+                    rows = rows or _Block(*map(np.concatenate, zip(*held, strict=True)))
+                    found = [rows.answer(i, q, k) for i, q in zip(ids, values, strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "id", "score"])
+
+    dealt = own.unionByName(sent).repartition(blocks, "block").sortWithinPartitions("block", "size", "asked", "id")
+    near = dealt.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
+class _Block:
+    """Rows of the index, ascending by id, under their bitmaps."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        self.ids, self.values, self.slices = ids, values, BitSlices(values)
+        self.largest = int(np.abs(values).max())
+
+    def answer(self, asked: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sums, _ = self.slices.scores(query)
+        place = int(np.searchsorted(self.ids, asked))
+        mine = place if place < len(self.ids) and self.ids[place] == asked else None
+        rows = self.slices.best(sums, k, mine)
+        if self.largest * int(np.abs(query).max()) * len(query) < 2**63:
+            scores = self.values[rows] @ query
+        else:
+            exact = self.values[rows].astype(object) @ query.astype(object)
+            scores = np.array([max(1 - 2**63, min(2**63 - 1, x)) for x in exact], np.int64)
+        order = np.lexsort((self.ids[rows], -scores))[:k]
+        return np.full(len(order), asked), self.ids[rows[order]], scores[order]
+
+
 def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """(id, size, values) with 32-bit whole numbers packed in ``values``; one row for each id."""
-    whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    """(id, size, values) with 64-bit whole numbers packed in ``values``."""
+    inside = lambda x: F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x.cast("double") * scale))
+    whole = F.transform("vector", lambda x: F.floor(inside(x)))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     kept = vectors.where(F.col("id").isNotNull() & (F.size("vector") > 0)).where(sound)
 
@@ -139,7 +157,7 @@ def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
         for batch in batches:
             lists = batch.column(1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(lists.offsets.to_numpy()), pa.int32()), pa.array([np.asarray(x.values, np.int32).tobytes() for x in lists], pa.binary())],
+                [batch.column(0), pa.array(np.diff(lists.offsets.to_numpy()), pa.int32()), pa.array([np.asarray(x.values, np.int64).tobytes() for x in lists], pa.binary())],
                 ["id", "size", "values"],
             )
 

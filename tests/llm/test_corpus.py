@@ -262,3 +262,21 @@ def test_empty_tables_give_empty_results(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (remove_repeats(none), near_duplicates(none), pack(none, path), assign_shards(none)):
         assert result.count() == 0
+
+
+def test_columns_named_like_those_of_the_operators(spark):
+    """Other columns pass through repeats, whatever their names; a row without an id has no class."""
+    rows = [(1, "a b c d e", "x", 1, 1), (2, "a b c d e", "y", 2, 2), (None, "a b c d e", "z", 3, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _bucket string, _id int, bucket int")
+    got = remove_repeats(docs, window=3).orderBy("bucket").collect()
+    assert [(r.doc_id, r._bucket, r._id, r.bucket, r.n_removed) for r in got] == [(1, "x", 1, 1, 0), (2, "y", 2, 2, 5), (None, "z", 3, 3, 0)]
+    classes = near_duplicates(docs).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in classes} == {(1, 1, True), (2, 1, False), (None, None, False)}
+
+
+def test_top_k_of_very_large_components(spark):
+    """Products within 64 bits are exact; those beyond count as the largest."""
+    vectors = spark.createDataFrame([(1, [1e9, 0.5]), (2, [-1e9, 1.0]), (3, [0.25, 1.0]), (4, [1e300, 0.0]), (5, [1e300, 1.0])], "id long, vector array<double>")
+    found = {(r.query_id, r.id): r.score for r in top_k(vectors, vectors, k=4, scale=64).collect()}
+    assert found[1, 3] == 64 * 10**9 * 16 + 32 * 64 and found[3, 2] == -64 * 10**9 * 16 + 64 * 64
+    assert found[4, 5] == 2**63 - 1 and len(found) == 20
