@@ -23,9 +23,46 @@ STEMS = (4, 5, 6, 7, 8)
 SAMPLE_ROWS = 20_000
 LEAST_ROWS = 4  # a rarer bucket cannot show enough evidence
 EVIDENCE = 15.0  # chi-square a bucket needs against the labels to take part
+PAIR_TERMS = 2_000  # the most frequent other buckets, looked at in pairs
+PAIR_SHARE = (0.005, 0.8)  # of the rows: what such a bucket must occur in
+PAIR_EVIDENCE = 150.0  # chi-square of a pair, higher as there are two million pairs
 ROUNDS, RATE, DECAY = 300, 0.05, 2e-4
 
 
+def _telling_pairs(terms: list[np.ndarray], labels: np.ndarray, total: np.ndarray, strong: np.ndarray) -> np.ndarray:
+    """Buckets without evidence of their own that show it beside another.
+
+    The evidence of a pair counts only as far as it exceeds that of both its terms. Copies of
+    a text count once, or any two of its words would seem to belong together.
+    """
+    first = {own.tobytes(): i for i, own in reversed(list(enumerate(terms)))}
+    chosen = sorted(first.values())
+    terms, labels = [terms[i] for i in chosen], labels[chosen]
+    count, positive = len(labels), float(labels.sum())
+    if not 0 < positive < count:
+        return np.empty(0, np.int64)
+    total = np.zeros_like(total)
+    for own in terms:
+        total[own] += 1
+    usual = np.flatnonzero((total >= max(LEAST_ROWS, PAIR_SHARE[0] * count)) & (total <= PAIR_SHARE[1] * count) & ~strong)
+    usual = np.sort(usual[np.argsort(-total[usual], kind="stable")][:PAIR_TERMS])
+    slot = np.full(1 << BUCKET_BITS, -1, np.int32)
+    slot[usual] = np.arange(len(usual))
+    both, toxic = np.zeros((2, len(usual), len(usual)), np.float32)
+    for a in range(0, count, 1024):  # a block of rows as a table of ones, multiplied with itself
+        ones = np.zeros((min(1024, count - a), len(usual)), np.float32)
+        for row, own in enumerate(terms[a : a + 1024]):
+            at = slot[own]
+            ones[row, at[at >= 0]] = 1
+        both += ones.T @ ones
+        ones = ones[labels[a : a + 1024] > 0]
+        toxic += ones.T @ ones
+    evidence = _evidence(both, toxic, count, positive)
+    alone = evidence.diagonal().copy()
+    evidence[both < LEAST_ROWS] = 0
+    return usual[(evidence - np.maximum(alone[:, None], alone) >= PAIR_EVIDENCE).any(axis=1)]
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of each term."""
     rows = words.rows()
@@ -74,6 +111,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
                 toxic[own] += 1
         common = np.flatnonzero(total >= LEAST_ROWS)
         strong[common] = _evidence(total[common], toxic[common], count, positive) >= EVIDENCE
+        strong[_telling_pairs(terms, labels, total, strong)] = True
     at = np.flatnonzero(strong)
     kept = [own[strong[own]] for own in terms]
     rows = np.repeat(np.arange(count), [len(own) for own in kept])

@@ -280,3 +280,18 @@ def test_top_k_of_very_large_components(spark):
     found = {(r.query_id, r.id): r.score for r in top_k(vectors, vectors, k=4, scale=64).collect()}
     assert found[1, 3] == 64 * 10**9 * 16 + 32 * 64 and found[3, 2] == -64 * 10**9 * 16 + 64 * 64
     assert found[4, 5] == 2**63 - 1 and len(found) == 20
+
+
+@pytest.mark.parametrize("toxic", [lambda a, b: a == b, lambda a, b: a != b])
+def test_toxicity_learns_words_that_tell_only_together(spark, toxic):
+    """The words are made up; each is as common in toxic texts as in others."""
+    draw = np.random.RandomState(5)
+    rows = []
+    for i in range(4000):
+        a, b = draw.randint(0, 2, 2)
+        words = [f"w{x}" for x in draw.randint(0, 300, 20)] + ["alpha"] * a + ["omega"] * b
+        rows.append((i, " ".join(draw.permutation(words)), int(toxic(a, b))))
+    table = spark.createDataFrame(rows, "id long, text string, label int")
+    model = toxicity.learn(table.select("id", "text"), table.select("id", "label"))
+    scored = toxicity.score_toxicity(table.select("id", "text"), model).join(table, "id").where(held_out(F.col("id")))
+    assert scored.where("predicted = label").count() > 0.9 * scored.count()
