@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 14  # rows under one set of bitmaps
+BLOCK_ROWS = 1 << 16  # rows under one set of bitmaps
+SHARES = 8  # of the queries; each meets its own copy of a block, so that even one block keeps several tasks busy
 LARGEST = 1 << 45  # of a quantised component
 
 
@@ -95,15 +96,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64)
     either way; a score beyond 64 bits counts as the largest of its sign. Ties go to the smaller
     id; fewer than k rows give fewer results. A vector that is null, empty, or holds a null or
     non-finite component takes no part; vectors of another length than the query's do not meet
-    it. The index is dealt into blocks once, and the queries pass through every block.
+    it. The index is dealt into blocks, and each query passes through one copy of every block.
     """
     index, asked = _quantised(vectors, scale), _quantised(queries, scale)
     blocks = max(1, -(-index.count() // BLOCK_ROWS))
-    own = index.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "size", F.lit(False).alias("asked"), "id", "values")
-    sent = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "size", F.lit(True).alias("asked"), "id", "values")
+    share = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    own = index.withColumn("share", every(SHARES)).withColumn("block", share(blocks)).withColumn("asked", F.lit(False))
+    sent = asked.withColumn("share", share(SHARES)).withColumn("block", every(blocks)).withColumn("asked", F.lit(True))
+    columns = [(F.col("block") * SHARES + F.col("share")).alias("part"), "size", "asked", "id", "values"]
 
     def search(batches):
-        of, rows, held = None, None, []  # the block at hand: its key, its index, its rows while they come in
+        of, rows, held = None, None, []  # the part at hand: its key, its index, its rows while they come in
         for batch in batches:
             key = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)], axis=1)
             edges = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1), True]) if len(key) else []
@@ -119,7 +123,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64)
                     found = [rows.answer(i, q, k) for i, q in zip(ids, values, strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "id", "score"])
 
-    dealt = own.unionByName(sent).repartition(blocks, "block").sortWithinPartitions("block", "size", "asked", "id")
+    both = own.select(*columns).unionByName(sent.select(*columns))
+    dealt = both.repartition(4 * SHARES * blocks, "part").sortWithinPartitions("part", "size", "asked", "id")
     near = dealt.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
