@@ -66,24 +66,28 @@ def _nearest(centers: list[list[float]], features: tuple[str, ...]) -> Column:
     return best
 
 
-def _distance_to_own(centers: list[list[float]], features: tuple[str, ...]) -> Column:
-    """Squared distance of a point to the centre of its current segment."""
+def _distance_to(segment: Column, centers: list[list[float]], features: tuple[str, ...]) -> Column:
+    """Distance of a point to the centre of ``segment``."""
     dist = F.lit(None).cast("double")
     for j, c in enumerate(centers):
         d = sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features))
-        dist = F.when(F.col("segment") == j, d).otherwise(dist)
-    return dist
+        dist = F.when(segment == j, d).otherwise(dist)
+    return F.sqrt(dist)
+
+
+SLACK = 1e-6  # a customer this much nearer another centre stays: averages differ in their last digits
 
 
 def kmeans_segments(
     points: DataFrame, k: int = 4, features: tuple[str, ...] = RFM_FEATURES, seed: int = 7
 ) -> DataFrame:
-    """Assign each point a segment 0..k-1 at a fixed point of Lloyd's algorithm.
+    """Assign each point a segment 0..k-1 at a fixed point of Lloyd's algorithm, within ``SLACK``.
 
     MLlib's k-means (k-means|| seeding, run to convergence) gives the starting centres. Each Lloyd round is
     then one aggregate over the checkpointed points: members' means under the new
-    centres, and how many points the new centres moved. Rounds stop when none moved, so
-    every centre is the mean of its members and every point is nearest its own centre.
+    centres, and how many points lie nearer another centre than that of their last segment.
+    Rounds stop when there is none, so every centre is the mean of its members and every
+    point is nearest its own centre.
     A segment left empty is re-seeded with the point farthest from its centre. Only the
     k centres travel to the Spark driver.
     """
@@ -100,7 +104,8 @@ def kmeans_segments(
     previous = None
     while True:  # each round lowers the total distance, so no assignment comes back
         current = _nearest(centers, features)
-        moved = (current != _nearest(previous, features)) if previous else F.lit(True)
+        last = _nearest(previous, features) if previous else None
+        moved = _distance_to(last, centers, features) > _distance_to(current, centers, features) + SLACK if previous else F.lit(True)
         rows = (
             points.groupBy(current.alias("segment"))
             .agg(*[F.avg(f).alias(f) for f in features], F.count_if(moved).alias("_moved"))
@@ -114,13 +119,14 @@ def kmeans_segments(
             if j not in means:
                 far = (
                     points.withColumn("segment", current)
-                    .withColumn("_d", _distance_to_own(centers, features))
+                    .withColumn("_d", _distance_to(F.col("segment"), centers, features))
                     .orderBy(F.desc("_d"), "customer_id")
                     .first()
                 )
                 means[j] = [far[f] for f in features]
         previous, centers = centers, [means[j] for j in range(k_eff)]
-    return points.select("customer_id", _nearest(centers, features).cast("int").alias("segment"))
+    # The centres are the means of the last assignment, which is therefore the one to keep.
+    return points.select("customer_id", last.cast("int").alias("segment"))
 
 
 # Loss prediction -----------------------------------------------------------------
