@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.groups import join_groups
 from orderlens.session import checkpoint
 
 
@@ -30,9 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _to_least(links: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Link each node and its neighbours to the least node around it."""
-    least = neighbours.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = links.join(least, "a")
+    """Link each node and its neighbours to the least node around it.
+
+    The centre of a star may hold most links, so such nodes are joined without a shuffle.
+    """
+    least = neighbours.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+    least = checkpoint(least)
+    joined = join_groups(links, least, "a", "n")
     moved = joined.select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b")
 

@@ -8,8 +8,9 @@ agree by chance, drops chance meetings. What stays is grouped, and inside a grou
 link is confirmed on the full shingle sets.
 
 Equal sets are one node from the start, so thousands of copies cost one comparison. A group
-too large for one task is dealt into blocks and every pair of blocks is compared on its own,
-so memory stays bounded and no link is lost.
+too large for one task is dealt into blocks: each is first compared with the group's least
+document, and only what that leaves open is compared across blocks. Memory stays bounded and
+no link is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.groups import join_groups
 from orderlens.llm.words import mix, slices, windows
 from orderlens.session import checkpoint
 
@@ -31,6 +33,8 @@ SLACK = 0.22  # below the threshold; over five standard errors of the estimate
 BLOCK_SKETCHES = 4096
 BLOCK_SHINGLES = 1 << 20
 
+Linked = Callable[[np.ndarray, pa.Array], tuple[np.ndarray, np.ndarray]]  # nodes and contents to links
+
 _draws = np.random.RandomState(7)
 _SCALE = (_draws.randint(0, 1 << 31, BUCKETS, dtype=np.int64) * 2 + 1).astype(np.uint32)[:, None]
 _SHIFT = _draws.randint(0, 1 << 32, BUCKETS, dtype=np.int64).astype(np.uint32)[:, None]
@@ -54,10 +58,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80, id_col
     )
     nodes = checkpoint(nodes)
     groups = connected_components(_sketch_links(nodes, percent / 100 - SLACK))
-    groups = checkpoint(groups.join(nodes.select("node", "n_shingles"), "node"))
-    members = _dealt(groups, "component", F.col("n_shingles"), BLOCK_SHINGLES)
-    whole = members.join(texts.withColumnRenamed("id", "node").where("node IS NOT NULL"), "node").select("component", "pair", "node", "text")
-    links = _grouped(whole, _confirmed(shingle, percent))
+    members = checkpoint(groups.join(nodes, "node").select(F.col("component").alias("group"), "node", F.col("n_shingles").alias("weight")))
+    whole = texts.where("id IS NOT NULL").select(F.col("id").alias("node"), F.col("text").alias("content"))
+    links = _links(members, whole, BLOCK_SHINGLES, _confirmed(shingle, percent))
     classes = nodes.join(connected_components(links), "node", "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "node").alias("class")
     )
@@ -111,30 +114,50 @@ def _sketched(size: int):
     return sketch
 
 
-def _dealt(rows: DataFrame, group: str, weight, most: int) -> DataFrame:
-    """Add ``pair``: the block pairs of a group that each row is part of.
+def _links(rows: DataFrame, content: DataFrame, most: int, linked: Linked) -> DataFrame:
+    """Links (a, b) that ``linked`` finds within each group of ``rows`` (group, node, weight).
 
-    A group up to ``most`` in weight is one block. A larger one is dealt into blocks, and a
-    row goes to every pair of blocks that holds its own.
+    A group up to ``most`` in weight is compared at once. A larger one is dealt into blocks,
+    each with the group's least node in it: whatever a block links to that node is one
+    component already. Only the rest is then compared with every block, so a group of near
+    copies costs work in proportion to its size, and no link is lost.
     """
-    sizes = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).cast("int").alias("_blocks"), F.count("*").alias("_n")).where("_n > 1")
-    own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda k: F.least(k, own) * F.col("_blocks") + F.greatest(k, own))
-    return rows.join(sizes, group).withColumn("pair", F.explode(pairs)).drop("_blocks", "_n")
+    of = rows.groupBy("group").agg(F.ceil(F.sum("weight") / most).alias("blocks"), F.count("*").alias("n"), F.min("node").alias("least"))
+    sizes = checkpoint(of.where("n > 1"))
+    placed = join_groups(rows, sizes, "group", "n").where("n IS NOT NULL")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    first = placed.withColumn("cell", F.explode(F.when(F.col("node") == F.col("least"), every).otherwise(F.array(own))))
+    links = checkpoint(_grouped(first.join(content, "node").select("group", "cell", "node", "content"), linked).distinct())
+    if sizes.where("blocks > 1").isEmpty():
+        return links
+
+    large = placed.where("blocks > 1")
+    settled = links.select(F.col("a").alias("node"), F.col("b").alias("least"), F.lit(True).alias("settled"))
+    large = checkpoint(large.join(settled, ["node", "least"], "left").withColumn("settled", F.coalesce("settled", F.col("node") == F.col("least"))))
+    left = large.where("NOT settled").groupBy("group").agg(F.ceil(F.sum("weight") / most).alias("parts"), F.count("*").alias("left"))
+    part, parts = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("parts")
+    others = F.sequence(F.lit(0).cast("long"), parts - 1)
+    among = F.transform(others, lambda k: F.least(k, part) * parts + F.greatest(k, part))
+    beside = F.transform(every, lambda k: parts * parts + part * F.col("blocks") + k)
+    to_rest = F.transform(others, lambda k: parts * parts + k * F.col("blocks") + own)
+    cells = F.when(F.col("settled"), to_rest).otherwise(F.concat(among, beside))
+    second = join_groups(large, checkpoint(left), "group", "left").where("parts IS NOT NULL").withColumn("cell", F.explode(cells))
+    more = _grouped(second.join(content, "node").select("group", "cell", "node", "content"), linked)
+    return links.unionByName(more).distinct()
 
 
 def _sketch_links(nodes: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that join all nodes with a band in common and sketches at least so similar."""
     width = 2 * BAND
     bands = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1)), lambda k: F.xxhash64(k, F.substring("registers", k * width + 1, F.lit(width))))
-    met = _dealt(nodes.select("node", F.explode(bands).alias("band")), "band", F.lit(1), BLOCK_SKETCHES)
-    met = met.join(nodes.select("node", "registers"), "node").select("band", "pair", "node", "registers")
+    met = nodes.select(F.explode(bands).alias("group"), "node", F.lit(1).alias("weight"))
 
     def linked(ids: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sketches = np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(ids), BUCKETS)
         return _spread(ids, lambda one, rest: similarity(sketches[one], sketches[rest]) >= least)
 
-    return _grouped(met, linked).distinct()
+    return _links(met, nodes.select("node", F.col("registers").alias("content")), BLOCK_SKETCHES, linked)
 
 
 def _spread(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -194,9 +217,8 @@ def _confirmed(size: int, percent: int):
     return linked
 
 
-def _grouped(rows: DataFrame, linked: Callable[[np.ndarray, pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Apply ``linked`` to the rows (group, pair, node, content) of each group and pair of blocks."""
-    group, pair, node, content = rows.columns
+def _grouped(rows: DataFrame, linked: Linked) -> DataFrame:
+    """Apply ``linked`` to the rows (group, cell, node, content) of each cell of a group."""
 
     def links(batches):
         held: list[pa.RecordBatch] = []
@@ -229,4 +251,4 @@ def _grouped(rows: DataFrame, linked: Callable[[np.ndarray, pa.Array], tuple[np.
         if a:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a), pa.int64()), pa.array(np.concatenate(b), pa.int64())], ["a", "b"])
 
-    return rows.repartition(group, pair).sortWithinPartitions(group, pair).mapInArrow(links, "a long, b long")
+    return rows.repartition("group", "cell").sortWithinPartitions("group", "cell").mapInArrow(links, "a long, b long")
