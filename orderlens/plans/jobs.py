@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from orderlens.functions.dates import parse_date, year_month
 from orderlens.functions.markers import null_if_marker, nullify_markers
-from orderlens.operators import approx, cleaning, models, quality, spellings
+from orderlens.operators import approx, attributes, cleaning, models, quality, spellings
 from orderlens.operators.reorder import predict_reorders
 from orderlens.plans import analyses, customers, incremental, landing, products, reports, suite, typed
 from orderlens.session import job_location
@@ -371,6 +371,29 @@ def conform_spellings(spark: SparkSession, root: str, table: str = "replaced_spe
     return spellings.conform(clean, replaced, CONFORMED_COLUMNS)
 
 
+ATTRIBUTE_KEYS = {"category": "product_id", "sub_category": "product_id", "region": "state", "segment": "customer_id"}
+
+
+def repair_order_attributes(spark: SparkSession, root: str, table: str = "replaced_attributes") -> DataFrame:
+    """Cleaned order lines whose category, region and segment agree with their product, state and customer.
+
+    The replaced values are listed in ``table``.
+    """
+    clean = cleaned_orders(spark, root)
+    replaced = tables.replace_table(attributes.replaced_attributes(clean, ATTRIBUTE_KEYS), table)
+    return attributes.settle_attributes(clean, replaced, ATTRIBUTE_KEYS)
+
+
+def profit_change_drivers(spark: SparkSession, root: str, base_year: int = 2022, target_year: int = 2023) -> DataFrame:
+    priced = cleaning.transform_orders(read_order_lines(spark, root), report=False, keep_inputs=True)
+    return products.profit_change_drivers(priced, base_year, target_year)
+
+
+def sales_cube(spark: SparkSession, root: str, table: str = "sales_cube") -> DataFrame:
+    """The sales cube, written as ``table`` for dashboards and returned as stored."""
+    return tables.replace_table(reports.sales_cube(cleaned_orders(spark, root)), table)
+
+
 def typed_landing_load(spark: SparkSession, root: str, table: str = "typed_landed_orders") -> DataFrame:
     """Load the landed extracts with every column they have; returns the type chosen for each.
 

@@ -79,3 +79,43 @@ def product_affinity(clean: DataFrame, least_percent: int = 1) -> DataFrame:
         percent(F.col("customers_both"), F.col("customers_product")).alias("confidence_pct"),
         ((F.col("customers_both") * customers).cast("double") / expected.cast("double")).alias("lift"),
     )
+
+
+def profit_change_drivers(priced: DataFrame, base_year: int = 2022, target_year: int = 2023) -> DataFrame:
+    """Why each sub-category's profit changed: volume, list price, discount, cost or assortment.
+
+    ``priced`` holds cleaned lines with their list and cost prices. Base-year amounts of a
+    product sold in both years are scaled to the target year's quantity; what then remains
+    comes from prices, discounts and costs. Products sold in one year only are assortment.
+    The five effects add up to ``profit_change``.
+    """
+    amounts = {"p": "profit", "l": "list_price", "d": "discount", "c": "cost_price", "u": "quantity"}
+    product = ["sub_category", "product_id"]
+    yearly = (
+        priced.withColumn("_year", F.year("order_date"))
+        .where(F.col("_year").isin(base_year, target_year))
+        .groupBy(*product, "_year")
+        .agg(*[F.sum(F.when(F.col("profit").isNotNull(), F.col(name))).alias(a) for a, name in amounts.items()])
+    )
+    sums = yearly.groupBy(*product).agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("_year") == year, F.col(a))), F.lit(0)).alias(f"{a}{i}")
+            for a in amounts
+            for i, year in enumerate((base_year, target_year))
+        ]
+    )
+    both = (F.col("u0") > 0) & (F.col("u1") > 0)
+    scaled = lambda name: as_double(F.col(name)) * F.col("u1") / F.when(both, F.col("u0"))
+    change = F.col("p1") - F.col("p0")
+    effects = {
+        "volume_effect": scaled("p0") - as_double(F.col("p0")),
+        "price_effect": as_double(F.col("l1")) - scaled("l0"),
+        "discount_effect": scaled("d0") - as_double(F.col("d1")),
+        "cost_effect": scaled("c0") - as_double(F.col("c1")),
+        "assortment_effect": F.when(~both, change),
+    }
+    # Summed as decimals, so that the order of the products does not matter.
+    total = lambda effect: as_double(F.coalesce(F.sum(effect.cast("decimal(28,10)")), F.lit(0)))
+    return sums.groupBy("sub_category").agg(
+        as_double(F.sum(change)).alias("profit_change"), *[total(effect).alias(name) for name, effect in effects.items()]
+    )

@@ -163,3 +163,35 @@ def discount_band_profitability(lines: DataFrame, bands: tuple[int, ...] = DISCO
             percent(F.col("loss_lines"), F.col("order_count")).alias("loss_line_pct"),
         )
     )
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Lines, customers, sales and profit for every combination of five dimensions, subtotals included.
+
+    ``grouped_by`` names the dimensions of a row; the others are null in it. Lines are first
+    summed per customer and finest combination, so that only these sums are repeated for the
+    32 groupings.
+    """
+    dimensions = ["region", "category", "segment", "ship_mode", "year_month"]
+    finest = (
+        clean.withColumn("year_month", year_month(F.col("order_date")))
+        .groupBy(*dimensions, "customer_id")
+        .agg(F.count("*").alias("_lines"), F.sum("sale_price").alias("_sales"), F.sum("profit").alias("_profit"))
+    )
+    named = [F.when(F.grouping(name) == 0, F.lit(name)) for name in dimensions]
+    cube = finest.cube(*dimensions).agg(
+        F.concat_ws(",", *named).alias("grouped_by"),
+        F.sum("_lines").alias("order_count"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("_sales").alias("_sales"),
+        F.sum("_profit").alias("_profit"),
+    )
+    return cube.select(
+        "grouped_by",
+        *dimensions,
+        "order_count",
+        "customers",
+        as_double(F.col("_sales")).alias("total_sales"),
+        as_double(F.col("_profit")).alias("total_profit"),
+        percent(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
+    )
