@@ -21,9 +21,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.landing import BROADCAST_FILES, LOADED, LOADED_COLUMNS, REJECTED, SKIPPED, LandedLoad, plan_load
+from orderlens.plans.landing import (
+    BROADCAST_FILES,
+    LOADED,
+    LOADED_COLUMNS,
+    LOADED_SCHEMA,
+    REJECTED,
+    SKIPPED,
+    LandedLoad,
+    judged_lines,
+    plan_load,
+    stage,
+)
 from orderlens.session import checkpoint
 from orderlens.sinks.tables import publish_view, qualified
+from orderlens.sources.landed import parse_landed_files
 
 log = logging.getLogger("orderlens")
 
@@ -73,6 +85,11 @@ def batch_id_for(files: DataFrame) -> tuple[int, str]:
     return int(row["n"]), f"{int(row['h'] or 0) & (2**64 - 1):016x}{int(row['g'] or 0) & (2**32 - 1):08x}"
 
 
+def _write_batch(rows: DataFrame, folder: str) -> None:
+    """Write the batch that ``load_batch`` names, in place of what an earlier try left of it."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(folder)
+
+
 def append_files(files: DataFrame, table_dir: str, batch_id: str | None = None) -> int:
     """Load the files of ``files`` not yet recorded; returns the number of new files.
 
@@ -103,20 +120,9 @@ def append_files(files: DataFrame, table_dir: str, batch_id: str | None = None)
     ).drop("_seen")
     decisions = checkpoint(decisions)
     rows = LandedLoad(load.parsed, decisions, load.n_files).orders.withColumn("load_batch", F.lit(batch))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch")
-        .parquet(f"{table_dir}/rows")
-    )
-    (
-        decisions.select("path", "digest", "status", "reason", "modification_time")
-        .withColumn("load_batch", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch")
-        .parquet(f"{table_dir}/files")
-    )
+    _write_batch(rows, f"{table_dir}/rows")
+    record = decisions.select("path", "digest", "status", "reason", "modification_time")
+    _write_batch(record.withColumn("load_batch", F.lit(batch)), f"{table_dir}/files")
     counts = {r["status"]: r["n"] for r in decisions.groupBy("status").agg(F.count("*").alias("n")).collect()}
     log.info(
         "batch %s: %d files loaded, %d rejected, %d skipped",
@@ -128,3 +134,41 @@ def append_files(files: DataFrame, table_dir: str, batch_id: str | None = None)
 def quarantined_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Files the appends rejected or skipped, with their reason."""
     return loaded_files(spark, table_dir).where(F.col("reason").isNotNull()).select("path", "reason", "modification_time")
+
+
+SALVAGED = "salvaged"
+
+
+def salvage_files(files: DataFrame, table_dir: str) -> int:
+    """Append the sound lines of files rejected for bad numbers or dates; returns the number of such files.
+
+    Of byte-identical files only the first is salvaged, once over all runs. Every line is kept
+    under ``<table_dir>/lines``, the faulty ones as text with their reason. As with other
+    batches, the file record comes last and commits the rest, so a stopped run can be repeated.
+    """
+    spark = files.sparkSession
+    record = loaded_files(spark, table_dir)
+    faulty = record.where((F.col("status") == REJECTED) & F.col("reason").isin("bad_number", "bad_dates"))
+    first = faulty.groupBy("digest").agg(F.min(F.struct("modification_time", "path")).alias("_first")).select("digest", "_first.*")
+    chosen = checkpoint(first.join(record.where(F.col("status") == SALVAGED).select("digest"), "digest", "left_anti"))
+    n_files, batch = batch_id_for(chosen)
+    if n_files == 0:
+        return 0
+    batch = f"{SALVAGED}-{batch}"
+    paths = chosen.select("path")
+    content = files.join(F.broadcast(paths) if n_files <= BROADCAST_FILES else paths, "path", "left_semi")
+    lines = judged_lines(stage(parse_landed_files(content, raw=True)), n_files).withColumn("load_batch", F.lit(batch))
+    _write_batch(lines, f"{table_dir}/lines")
+    stored = spark.read.parquet(f"{table_dir}/lines").where(F.col("load_batch") == batch)
+    _write_batch(stored.where("reason IS NULL").select(*LOADED_COLUMNS, "load_batch"), f"{table_dir}/rows")
+    done = chosen.select("path", "digest", F.lit(SALVAGED).alias("status"), F.lit(None).cast("string").alias("reason"), "modification_time")
+    _write_batch(done.withColumn("load_batch", F.lit(batch)), f"{table_dir}/files")
+    return n_files
+
+
+def salvaged_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every line of the salvaged files: path, line_no, raw, reason and the orders-table columns."""
+    found = _read_or_none(spark, f"{table_dir}/lines")
+    if found is None:
+        return spark.createDataFrame([], f"path string, line_no long, raw string, reason string, {LOADED_SCHEMA}")
+    return found.join(loaded_files(spark, table_dir).select("load_batch").distinct(), "load_batch", "left_semi").drop("load_batch")

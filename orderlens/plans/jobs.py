@@ -16,6 +16,8 @@ from pyspark.sql.types import StringType
 from orderlens.functions.dates import parse_date, year_month
 from orderlens.functions.markers import null_if_marker, nullify_markers
 from orderlens.operators import approx, attributes, cleaning, models, quality, spellings
+from orderlens.operators.anomalies import sales_anomaly_days as anomaly_days
+from orderlens.operators.recommend import recommend_products
 from orderlens.operators.reorder import predict_reorders
 from orderlens.plans import analyses, customers, incremental, landing, products, reports, suite, typed
 from orderlens.session import job_location
@@ -445,3 +447,32 @@ def load_and_report(spark: SparkSession, root: str, table_dir: str | None = None
 def customer_reorder_prediction(spark: SparkSession, root: str, cutoff: str = "2023-10-01") -> DataFrame:
     """How likely each customer is to order in the three months from ``cutoff`` on, judged by earlier lines only."""
     return predict_reorders(cleaned_orders(spark, root), dt.date.fromisoformat(cutoff))
+
+
+def sales_anomaly_days(spark: SparkSession, root: str, weeks: int = 13, times: int = 3) -> DataFrame:
+    """Days on which a region's sales lie far outside what the same weekday brought before."""
+    return anomaly_days(cleaned_orders(spark, root), weeks, times)
+
+
+def product_recommendations(spark: SparkSession, root: str, cutoff: str = "2023-10-01", n: int = 10) -> DataFrame:
+    """For each customer ``n`` products not bought yet but likely to be next, judged by lines before ``cutoff``."""
+    clean = cleaned_orders(spark, root)
+    return recommend_products(clean.where(F.col("order_date") < F.lit(cutoff).cast("date")), n)
+
+
+def salvage_rejected_files(spark: SparkSession, root: str, table_dir: str | None = None, table: str = "salvaged_sales_orders") -> DataFrame:
+    """Load the landed extracts, then the sound lines of files rejected for a few bad numbers or dates.
+
+    Returns every line of these files: cleaned, or with the reason it is set aside. ``table`` holds
+    all loaded lines, ``<table>_faulty_lines`` the text of those set aside. A rerun adds nothing.
+    """
+    table_dir = table_dir or job_location(spark, "salvage_rejected_files", root, landing.LOADED_SCHEMA)
+    files = read_landed_files(spark, root)
+    incremental.append_files(files, table_dir)
+    incremental.salvage_files(files, table_dir)
+    lines = incremental.salvaged_lines(spark, table_dir)
+    if incremental.read_orders(spark, table_dir) is not None:
+        incremental.publish_orders(spark, table_dir, table)
+    faulty = lines.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "raw")
+    tables.replace_table(faulty, f"{table}_faulty_lines")
+    return lines.select("path", "line_no", "reason", *landing.LOADED_COLUMNS)

@@ -223,16 +223,36 @@ def file_order_rows(parsed: DataFrame, decisions: DataFrame, n_files: int | None
     order_date = F.lit(None).cast("date")
     for fmt in reversed(DATE_FORMATS):
         order_date = F.when(F.col("_fmt") == fmt, parse_date(d, fmt)).otherwise(order_date)
+    return records.select("path", *[value.alias(name) for name, value in order_values(order_date).items()])
+
+
+def order_values(order_date: Column) -> dict[str, Column]:
+    """The orders-table columns of a parsed record whose date is ``order_date``."""
     typed = {name: _value(name).try_cast(DECIMAL_TYPES[name]) for name in DECIMAL_COLUMNS}
     pricing = pricing_columns(typed["list_price"], typed["discount_percent"], typed["cost_price"])
-    return records.select(
-        "path",
-        _value("order_id").try_cast("long").alias("order_id"),
-        order_date.alias("order_date"),
-        *[_value(name).alias(name) for name in TEXT_COLUMNS],
-        _value("quantity").try_cast("long").alias("quantity"),
-        *[pricing[name].try_cast(kind).alias(name) for name, kind in PRICE_TYPES.items()],
-    )
+    return {
+        "order_id": _value("order_id").try_cast("long"),
+        "order_date": order_date,
+        **{name: _value(name) for name in TEXT_COLUMNS},
+        "quantity": _value("quantity").try_cast("long"),
+        **{name: pricing[name].try_cast(kind) for name, kind in PRICE_TYPES.items()},
+    }
+
+
+def judged_lines(parsed: DataFrame, n_files: int) -> DataFrame:
+    """Each record on its own: path, line_no, raw, the reason it can't be loaded, and the orders-table columns.
+
+    Dates with slashes are read day first in a file where that reads more of them, else month
+    first. A record with a reason (``bad_number`` or ``bad_date``) has nulls in the other columns.
+    """
+    d = _value("order_date")
+    year_first, month_first, day_first = (parse_date(d, fmt) for fmt in DATE_FORMATS)
+    layouts = record_rows(parsed).groupBy("path").agg((F.count(day_first) > F.count(month_first)).alias("_day_first"))
+    records = record_rows(parsed).join(F.broadcast(layouts) if n_files <= BROADCAST_FILES else layouts, "path")
+    order_date = F.coalesce(year_first, F.when(F.col("_day_first"), day_first).otherwise(month_first))
+    reason = F.when(_bad_number(), "bad_number").when(d.isNotNull() & order_date.isNull(), "bad_date")
+    values = order_values(order_date)
+    return records.select("path", "line_no", "raw", reason.alias("reason"), *[F.when(reason.isNull(), v).alias(c) for c, v in values.items()])
 
 
 def load_report(parsed: DataFrame, decisions: DataFrame, n_files: int | None = None) -> DataFrame:

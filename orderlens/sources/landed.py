@@ -46,7 +46,7 @@ UNREADABLE_ARCHIVE = "unreadable_archive"
 
 PARSED_SCHEMA = (
     "path string, line_no long, headers array<string>, columns array<string>, "
-    "cells array<string>, error string, digest string"
+    "cells array<string>, error string, digest string, raw string"
 )
 _ARROW_SCHEMA = pa.schema(
     [
@@ -57,6 +57,7 @@ _ARROW_SCHEMA = pa.schema(
         ("cells", pa.list_(pa.string())),
         ("error", pa.string()),
         ("digest", pa.string()),
+        ("raw", pa.string()),
     ]
 )
 _BATCH_ROWS = 4096
@@ -93,16 +94,23 @@ def _open_text(path: str, content: bytes) -> io.TextIOBase | None:
 
 
 class _Lines:
-    """The lines of a file; tells whether those read since ``start`` hold text, and lone CRs."""
+    """The lines of a file; tells whether those read since ``start`` hold text, and lone CRs.
 
-    def __init__(self, text: io.TextIOBase):
-        self.text, self.filled, self.lone_cr = text, False, False
+    With ``keep`` it also holds them as they are in the file.
+    """
+
+    def __init__(self, text: io.TextIOBase, keep: bool = False):
+        self.text, self.keep = text, keep
+        self.start()
 
     def start(self) -> None:
         self.filled = self.lone_cr = False
+        self.raw: list[str] = []
 
     def __iter__(self) -> Iterator[str]:
         for line in self.text:
+            if self.keep:
+                self.raw.append(line)
             self.filled = self.filled or bool(line.strip(" \t\r\n"))
             if line.count("\r") > line.endswith("\r\n"):
                 self.lone_cr = True
@@ -110,19 +118,19 @@ class _Lines:
             yield line
 
 
-def _records(path: str, content: bytes, only_headers: bool) -> Iterator[tuple]:
+def _records(path: str, content: bytes, only_headers: bool, raw: bool) -> Iterator[tuple]:
     text, digest = _open_text(path, content), hashlib.sha256(content).hexdigest()
     if text is None:
-        yield (path, None, None, None, None, UNREADABLE_ARCHIVE, digest)
+        yield (path, None, None, None, None, UNREADABLE_ARCHIVE, digest, None)
         return
     csv.field_size_limit(2**31 - 1)  # a cell may be as long as a file
-    lines = _Lines(text)
+    lines = _Lines(text, keep=raw)
     headers: list[str] | None = None
     columns: list[str] | None = None
     line_no = 0
     lines.start()
     for record in csv.reader(lines):
-        filled, lone_cr = lines.filled, lines.lone_cr
+        filled, lone_cr, as_landed = lines.filled, lines.lone_cr, "".join(lines.raw).rstrip("\r\n") if raw else None
         lines.start()
         if not filled:
             continue  # an empty line, or one of spaces and tabs, is not a record; a quoted cell is
@@ -131,25 +139,25 @@ def _records(path: str, content: bytes, only_headers: bool) -> Iterator[tuple]:
         if headers is None:
             headers = record
             columns = [normalize_name(h) for h in headers]
-            yield (path, 0, headers, columns, headers, None, digest)
+            yield (path, 0, headers, columns, headers, None, digest, as_landed)
             if only_headers:
                 return
             continue
         line_no += 1
-        yield (path, line_no, headers, columns, record, None, None)
+        yield (path, line_no, headers, columns, record, None, None, as_landed)
     if headers is None:
         # An empty file: readable, with no columns.
-        yield (path, 0, [], [], [], None, digest)
+        yield (path, 0, [], [], [], None, digest, None)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], only_headers: bool) -> Iterator[pa.RecordBatch]:
+def _parse_batches(batches: Iterator[pa.RecordBatch], only_headers: bool, raw: bool) -> Iterator[pa.RecordBatch]:
     buffer: list[tuple] = []
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
             content = contents[i].as_py() or b""
-            for row in _records(path, content, only_headers):
+            for row in _records(path, content, only_headers, raw):
                 buffer.append(row)
                 if len(buffer) >= _BATCH_ROWS:
                     yield _to_batch(buffer)
@@ -165,12 +173,13 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def parse_landed_files(files: DataFrame, only_headers: bool = False) -> DataFrame:
+def parse_landed_files(files: DataFrame, only_headers: bool = False, raw: bool = False) -> DataFrame:
     """Header and record rows of every landed file (see the module docstring).
 
-    With ``only_headers`` parsing stops after the header row of each file.
+    With ``only_headers`` parsing stops after the header row of each file. With ``raw`` each
+    row also has its text as it stands in the file, without the final line break.
     """
-    return files.select("path", "content").mapInArrow(lambda batches: _parse_batches(batches, only_headers), PARSED_SCHEMA)
+    return files.select("path", "content").mapInArrow(lambda batches: _parse_batches(batches, only_headers, raw), PARSED_SCHEMA)
 
 
 def cell(columns: F.Column, cells: F.Column, name: str) -> F.Column:
