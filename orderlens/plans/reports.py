@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import year_month
@@ -165,26 +165,59 @@ def discount_band_profitability(lines: DataFrame, bands: tuple[int, ...] = DISCO
     )
 
 
+CUBE_DIMENSIONS = ("region", "category", "segment", "ship_mode", "year_month")
+
+
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Lines, customers, sales and profit for every combination of five dimensions, subtotals included.
 
-    ``grouped_by`` names the dimensions of a row; the others are null in it. Lines are first
-    summed per customer and finest combination, so that only these sums are repeated for the
-    32 groupings.
+    ``grouped_by`` names the dimensions of a row; the others are null in it. Lines and amounts
+    are first summed per finest combination. To count customers, the combinations of one
+    customer are brought together, reduced for each grouping to those that differ in it, and
+    added up where they are: no row per customer and grouping is ever moved.
     """
-    dimensions = ["region", "category", "segment", "ship_mode", "year_month"]
-    finest = (
-        clean.withColumn("year_month", year_month(F.col("order_date")))
-        .groupBy(*dimensions, "customer_id")
-        .agg(F.count("*").alias("_lines"), F.sum("sale_price").alias("_sales"), F.sum("profit").alias("_profit"))
+    dimensions = list(CUBE_DIMENSIONS)
+    lines = clean.withColumn("year_month", year_month(F.col("order_date")))
+    groupings = range(2 ** len(dimensions))
+    subsets = [[name for i, name in enumerate(dimensions) if g >> i & 1] for g in groupings]
+
+    sums = lines.groupBy(*dimensions).agg(F.count("*").alias("_lines"), F.sum("sale_price").alias("_sales"), F.sum("profit").alias("_profit"))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(g).alias("grouping"),
+                F.concat(F.lit(""), *[_cell_part(F.col(c)) for c in subset]).alias("cell"),
+                F.lit(",".join(subset)).alias("grouped_by"),
+                *[(F.col(c) if c in subset else F.lit(None).cast("string")).alias(c) for c in dimensions],
+            )
+            for g, subset in zip(groupings, subsets)
+        ]
+    )
+    totals = sums.select("_lines", "_sales", "_profit", F.explode(cells).alias("_c")).select("_c.*", "_lines", "_sales", "_profit")
+
+    parts = F.struct(*[_cell_part(F.col(c)).alias(c) for c in dimensions])
+    bought = lines.where(F.col("customer_id").isNotNull()).select("customer_id", parts.alias("_parts"))
+    own = bought.repartition("customer_id").groupBy("customer_id").agg(F.collect_set("_parts").alias("_own"))
+
+    def cell(part: Column) -> Column:
+        return F.concat(*[F.when(F.col("grouping").bitwiseAND(1 << i) != 0, part[c]).otherwise("") for i, c in enumerate(dimensions)])
+
+    customers = (
+        own.select("_own", F.explode(F.array(*map(F.lit, groupings))).alias("grouping"))
+        .select("grouping", F.explode(F.array_distinct(F.transform("_own", cell))).alias("cell"))
+        .groupBy("grouping", "cell")
+        .agg(F.count("*").alias("customers"))
     )
-    named = [F.when(F.grouping(name) == 0, F.lit(name)) for name in dimensions]
-    cube = finest.cube(*dimensions).agg(
-        F.concat_ws(",", *named).alias("grouped_by"),
-        F.sum("_lines").alias("order_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("_sales").alias("_sales"),
-        F.sum("_profit").alias("_profit"),
+    cube = (
+        totals.unionByName(customers, allowMissingColumns=True)
+        .groupBy("grouping", "cell")
+        .agg(
+            *[F.max(c).alias(c) for c in ("grouped_by", *dimensions)],
+            F.sum("_lines").alias("order_count"),
+            F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
+            F.sum("_sales").alias("_sales"),
+            F.sum("_profit").alias("_profit"),
+        )
     )
     return cube.select(
         "grouped_by",
@@ -195,3 +228,8 @@ def sales_cube(clean: DataFrame) -> DataFrame:
         as_double(F.col("_profit")).alias("total_profit"),
         percent(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
     )
+
+
+def _cell_part(value: Column) -> Column:
+    """``value`` with its length in front, so that several in a row stay apart; a null differs from any text."""
+    return F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("-"))

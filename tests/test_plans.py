@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
-from orderlens.plans import analyses, jobs, landing
+from orderlens.plans import analyses, jobs, landing, reports
 from orderlens.sources.tables import read_landed_files
 
 
@@ -71,3 +73,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in plan_of(df).split("\n") if re.search(r"\bExchange hashpartitioning", line)]
+
+
+def test_sales_cube_shuffles_customers_once(clean):
+    """Customers are moved before their lines are repeated for the groupings, not after."""
+    by_customer = [s for s in shuffles(reports.sales_cube(clean)) if "customer_id" in s]
+    assert len(by_customer) == 1 and "group" not in by_customer[0]
