@@ -6,7 +6,7 @@ costs one scan of the columns it reads, whatever the size of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -102,13 +102,24 @@ def dataset_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def line_digest(columns: tuple[str, ...] | list[str]) -> Column:
+    """SHA-256 over ``columns``: equal for copies only, whose text is equal to the letter and nulls in the same places."""
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
 def duplicate_line_audit(raw: DataFrame, identity: tuple[str, ...] = LINE_IDENTITY) -> DataFrame:
     """Sets of copies: lines equal in every identity column (nulls equal), found more
     than once, with how many rows, how many files and when they first and last landed.
+
+    Lines meet by a digest of these columns, once, before anything is counted.
     """
+    lines = raw.select(line_digest(identity).alias("_line"), "order_id", "src_file", "ingested_at").repartition("_line")
     return (
-        raw.groupBy(*identity)
+        lines.groupBy("_line")
         .agg(
+            F.max("order_id").alias("order_id"),
             F.count("*").alias("copies"),
             F.countDistinct("src_file").alias("files"),
             F.min("ingested_at").alias("first_ingested_at"),

@@ -83,3 +83,7 @@ def test_sales_cube_shuffles_customers_once(clean):
     """Customers are moved before their lines are repeated for the groupings, not after."""
     by_customer = [s for s in shuffles(reports.sales_cube(clean)) if "customer_id" in s]
     assert len(by_customer) == 1 and "group" not in by_customer[0]
+
+
+def test_duplicate_audit_shuffles_lines_once(spark):
+    assert len(shuffles(jobs.duplicate_line_audit(spark, data_dir("sf0.001")))) == 1
