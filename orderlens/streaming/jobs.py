@@ -134,8 +134,12 @@ def _schema_of(stream: DataFrame) -> StructType:
 
 def line_dedup(spark: SparkSession, folder: str, glob: str = f"{ORDER_LINES}.parquet", state_dir: str | None = None) -> DataFrame:
     """Arriving order lines without copies: one row per set of lines equal in all
-    delivered columns, taken from the copy that landed first (ties: smallest file)."""
-    lines = order_line_stream(spark, folder, glob)
+    delivered columns, taken from the copy that landed first (ties: smallest file).
+
+    Lines are dealt out before they are compared: few are copies, so sorting them where they
+    are read would only write them to disk once more.
+    """
+    lines = order_line_stream(spark, folder, glob).repartition(*LINE_IDENTITY)
     firsts = lines.groupBy(*LINE_IDENTITY).agg(F.min(F.struct("ingested_at", "src_file")).alias("_first"))
     current = _updated(spark, "streaming_line_dedup", folder, glob, firsts, list(LINE_IDENTITY), state_dir)
     return current.select(*LINE_IDENTITY, "_first.src_file", "_first.ingested_at")

@@ -19,10 +19,11 @@ again resumes where it stopped instead of reprocessing or losing input.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -128,7 +129,11 @@ def read_or_empty(spark: SparkSession, output: str, schema) -> DataFrame:
 
 def latest_rows(spark: SparkSession, output: str, keys: list[str], schema, upto: int | None = None) -> DataFrame:
     """The current value of each group: its row from the latest batch that changed it,
-    starting from the newest snapshot (batches up to ``upto`` when given)."""
+    starting from the newest snapshot (batches up to ``upto`` when given).
+
+    A snapshot, or the first batch where there is none, has each group once. Its rows are
+    taken as they are, but for the groups that later batches changed.
+    """
     with_batch = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     rows = read_or_empty(spark, output, with_batch)
     if upto is not None:
@@ -136,7 +141,17 @@ def latest_rows(spark: SparkSession, output: str, keys: list[str], schema, upto:
     snapshot = _latest_snapshot(spark, output)
     if snapshot is not None and (upto is None or snapshot[0] <= upto):
         at, folder = snapshot
-        base = spark.read.parquet(folder).withColumn(BATCH_COLUMN, F.lit(at).cast("long"))
-        rows = rows.where(F.col(BATCH_COLUMN) > at).unionByName(base)
+        base = spark.read.parquet(folder)
+    else:
+        at = rows.agg(F.min(BATCH_COLUMN)).first()[0]
+        if at is None:
+            return rows.drop(BATCH_COLUMN)
+        base = rows.where(F.col(BATCH_COLUMN) == at).drop(BATCH_COLUMN)
+    later = rows.where(F.col(BATCH_COLUMN) > at)
+    if later.isEmpty():
+        return base
     newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return rows.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)
+    changed = later.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)
+    renewed = later.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+    same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+    return base.join(renewed, same, "left_anti").unionByName(changed)

@@ -123,3 +123,18 @@ def test_update_results_read_from_snapshots(spark, scratch):
     got = latest_rows(spark, output, ["region"], totals.schema)
     expected = lines.groupBy("region").agg(F.count("*").alias("n"), F.sum("list_price").alias("s"))
     assert _rows(got) == _rows(expected)
+
+
+def test_results_of_one_batch_are_read_as_they_are(spark, scratch):
+    """Only groups that a later batch changed are looked up again."""
+    from orderlens.streaming.runner import latest_rows
+
+    output, schema = os.path.join(scratch, "out"), spark.createDataFrame([], "key string, n int").schema
+    first = spark.createDataFrame([("a", 1), (None, 2), ("c", 3)], schema)
+    first.withColumn("_batch", F.lit(0).cast("long")).write.partitionBy("_batch").parquet(output)
+    once = latest_rows(spark, output, ["key"], schema)
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    assert _rows(once) == _rows(first)
+    for batch, rows in enumerate([[(None, 4), ("d", 5)], [("d", 6)]], 1):
+        spark.createDataFrame(rows, schema).withColumn("_batch", F.lit(batch).cast("long")).write.mode("append").partitionBy("_batch").parquet(output)
+    assert _rows(latest_rows(spark, output, ["key"], schema)) == _rows(spark.createDataFrame([("a", 1), (None, 4), ("c", 3), ("d", 6)], schema))
