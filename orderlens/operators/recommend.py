@@ -4,7 +4,8 @@ Products are grouped by who buys them: two belong together if a customer bought
 or over other customers. Inside their group customers are offered the products most others
 buy, those of their own favourite sub-categories first. Best-seller lists are made once per
 group and sub-category, and a customer reads only as far down as their own purchases can reach,
-so neither pairs of products nor all products for each customer are ever formed.
+so neither pairs of products nor all products for each customer are ever formed. Lists are
+handed out in pages, and all offers of a customer meet in one shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.session import checkpoint
 
 PRIOR = 200  # purchases' worth of trust in what everyone buys, against the customer's own taste
+PAGE = 64  # products of a best-seller list that are handed out together
 
 
 def _with_groups(bought: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def recommend_products(past: DataFrame, n: int = 10) -> DataFrame:
         )
     )
     place = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("buyers"), "product_id"))
-    ranked = checkpoint(products.withColumn("list", lists).withColumn("place", place).select("list", "place", "product_id", "buyers", "weight"))
+    ranked = products.withColumn("list", lists).withColumn("place", place)
+    entry = F.struct("place", "product_id", "buyers", "weight")
+    pages = checkpoint(ranked.groupBy("list", F.floor((F.col("place") - 1) / PAGE).alias("page")).agg(F.collect_list(entry).alias("entries")))
 
     read = (
         bought.join(products.select("product_id", "group", "kind", "in_group"), "product_id")
@@ -65,16 +69,18 @@ def recommend_products(past: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("customer_id", "list")
         .agg(F.count("*").alias("own"), F.max("in_group").alias("in_group"))
         .where((F.col("list.level") > 0) | (F.col("in_group") < F.col("own") + n))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("own") + n).cast("int"))))
+        .withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("own") + n - 1) / PAGE))))
     )
     taste = F.when(F.col("list.level") == 2, F.col("own") * F.col("weight")).otherwise(0)
-    offers = read.join(ranked, ["list", "place"]).select(
+    entries = read.join(pages, ["list", "page"]).select("customer_id", "list", "own", F.inline("entries")).where(F.col("place") <= F.col("own") + n)
+    offers = entries.select(
         "customer_id", "product_id", (F.col("list.level") > 0).alias("near"), (F.col("buyers") * (taste + PRIOR)).alias("score"), F.lit(False).alias("owned")
     )
     owned = bought.select("*", F.lit(False).alias("near"), F.lit(0.0).alias("score"), F.lit(True).alias("owned"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("near"), F.desc("score"), "product_id")
     return (
         offers.unionByName(owned)
+        .repartition("customer_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max("near").alias("near"), F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where(~F.col("owned"))

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from conftest import data_dir
+from orderlens.operators.recommend import recommend_products
 from orderlens.plans import analyses, jobs, landing, reports
 from orderlens.sources.tables import read_landed_files
 
@@ -87,3 +88,11 @@ def test_sales_cube_shuffles_customers_once(clean):
 
 def test_duplicate_audit_shuffles_lines_once(spark):
     assert len(shuffles(jobs.duplicate_line_audit(spark, data_dir("sf0.001")))) == 1
+
+
+def test_recommendations_meet_by_customer_in_one_shuffle(spark):
+    """Made-up purchases; products are not dealt out by customer and product first."""
+    rows = [(f"c{i}", f"p{(i + k) % 90}", "x") for i in range(90) for k in range(3)]
+    found = recommend_products(spark.createDataFrame(rows, "customer_id string, product_id string, sub_category string"), 70)
+    assert not [s for s in shuffles(found) if re.search(r"customer_id#\d+, product_id#\d+, \d+\)", s)]
+    assert found.count() == 90 * 70  # more than one page of the list
