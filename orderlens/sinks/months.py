@@ -1,9 +1,11 @@
 """A table of order months of which single months can be renewed.
 
-``rows/load=<id>/order_year=<y>/order_month=<m>/`` holds whole months, each written by one
-load; ``commits/<id>`` lists, after each load, which load every month is read from, and
+``rows/load=<id>/order_year=<y>/order_month=<m>/`` holds the lines of a month that one load
+brought; ``commits/<id>`` lists, after each load, which loads every month is read from, and
 up to which arrival time lines are included. A load writes only the months its new lines
-belong to, and its commit, a single file, makes them all current at once. A load that stops
+belong to, and its commit, a single file, makes them all current at once. It adds its lines
+to what these months hold; a month that comes to ``MAX_PARTS`` loads is written whole again,
+so that its files stay few. A load that stops
 before it leaves folders that no commit names, and the next run does its work again. One
 job at a time may renew a table.
 """
@@ -23,6 +25,7 @@ from orderlens.sinks.tables import publish_view, qualified, with_order_period
 log = logging.getLogger("orderlens")
 
 PERIOD = ("order_year", "order_month")
+MAX_PARTS = 8
 COMMIT_SCHEMA = (
     "order_year int, order_month int, load string, row_count long, sales decimal(38,6), profit decimal(38,6), number int, until timestamp"
 )
@@ -57,7 +60,7 @@ class MonthTable:
         return reaching.agg(F.min("number")).first()[0] or 0
 
     def months(self, number: int) -> DataFrame:
-        """The months of commit ``number``: their load, rows and totals."""
+        """The months of commit ``number``, a row for each load they are read from, with its rows and totals."""
         return self.commits().where((F.col("number") == number) & F.col("load").isNotNull())
 
     def _current(self, months: DataFrame) -> Column:
@@ -94,12 +97,14 @@ class MonthTable:
         arrival = F.col(self.arrival)
         new = with_order_period(lines.where((arrival < F.lit(until)) & (F.lit(True) if since is None else arrival >= F.lit(since))))
         touched = [r[0] for r in new.select(_month(*map(F.col, PERIOD))).distinct().collect()]  # as many as months
-        renewed = _month(*map(F.col, PERIOD)).isin(touched)
+        month = _month(*map(F.col, PERIOD))
         known = self.months(number)
+        parts = known.where(month.isin(touched)).groupBy(month.alias("month")).count()
+        full = month.isin([r.month for r in parts.where(F.col("count") >= MAX_PARTS - 1).collect()])
         load = f"{number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        months = known.where(~renewed)
+        months = known.where(~full)
         if touched:
-            old = self._read(known.where(renewed))
+            old = self._read(known.where(full))
             whole = new if old is None else old.unionByName(new)
             whole.hint("rebalance", *PERIOD).write.partitionBy(*PERIOD).parquet(f"{self.folder}/rows/load={load}")
             written = self.spark.read.schema(whole.schema).parquet(f"{self.folder}/rows/load={load}")
@@ -114,11 +119,13 @@ class MonthTable:
 
     def changes(self, before: int, after: int) -> DataFrame:
         """Per month of commit ``after``: its rows at ``before``, those added since, and its totals."""
-        old = self.months(before).select(_month(F.col("order_year"), F.col("order_month")).alias("_month"), F.col("row_count").alias("_before"))
+        month = _month(*map(F.col, PERIOD))
+        old = self.months(before).groupBy(month.alias("_month")).agg(F.sum("row_count").alias("_before"))
         rows = F.coalesce("_before", F.lit(0))
         return (
             self.months(after)
-            .withColumn("_month", _month(F.col("order_year"), F.col("order_month")))
+            .groupBy(*PERIOD, month.alias("_month"))
+            .agg(*[F.sum(c).alias(c) for c in ("row_count", "sales", "profit")])
             .join(old, "_month", "left")
             .select(
                 *PERIOD,

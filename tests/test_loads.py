@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from orderlens.operators.reorder import predict_reorders
 from orderlens.plans import jobs, landing, suite, typed
-from orderlens.sinks.months import MonthTable
+from orderlens.sinks.months import MAX_PARTS, MonthTable
 from orderlens.sources.tables import read_day_labels
 
 UTC = dt.timezone.utc
@@ -99,6 +99,20 @@ def test_month_refresh_writes_only_touched_months_and_survives_a_stop(spark, scr
     assert spark.table("months_test").agg(F.sum("order_id")).first()[0] == 24
 
 
+def test_month_refresh_adds_new_lines_without_copying_the_month(spark, scratch):
+    """One line a day: each load stores that line alone, until the month has too many parts."""
+    lines = spark.createDataFrame([_line(day, "2023-01-05", day) for day in range(1, 11)], LINES)
+    table, stored = MonthTable(spark, f"{scratch}/months"), []
+    for day in range(1, 11):
+        table.refresh(lines, dt.datetime(2023, 5, day, 12, tzinfo=UTC))
+        stored.append(spark.read.parquet(f"{table.folder}/rows").count())
+        assert table.read().count() == day and table.months(day).count() < MAX_PARTS
+    assert stored == [*range(1, 8), 15, 16, 17]
+    assert [tuple(r) for r in table.changes(2, 10).collect()] == [(2023, 1, 2, 8, True, 55.0, -55.0)]
+    table.publish("month_parts_test")
+    assert spark.table("month_parts_test").agg(F.sum("order_id")).first()[0] == 55
+
+
 def test_refreshed_months_equal_a_full_write(spark, scratch):
     root = data_dir("sf0.001")
     for _ in range(2):
