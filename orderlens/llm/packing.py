@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.numbering import with_offsets
 from orderlens.llm.words import exact_codes, slices
 
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 20  # some 100 MB
 BATCH_ROWS = 1_000  # token lists held at once
 
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then signs but no apostrophe
@@ -73,7 +73,10 @@ class WordTokens:
         for _, _, words in slices(texts, fold=True):
             if b"<|" in words.data.tobytes():  # a special token's name holds only as it is written
                 words.codes = exact_codes(words)
-            distinct, at, inverse = np.unique(words.codes, return_index=True, return_inverse=True)
+            coded = pa.array(words.codes).dictionary_encode()  # hashed, which is quicker than sorting them
+            distinct, inverse = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            at = np.empty(len(distinct), np.int64)
+            at[inverse] = np.arange(len(inverse))
             if len(self.codes) + len(distinct) > CACHED_WORDS:
                 self._forget()
             place = np.searchsorted(self.codes, distinct)
