@@ -8,6 +8,7 @@ document lie where.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -22,12 +23,42 @@ from pyspark.sql import functions as F
 from orderlens.llm.numbering import with_offsets
 from orderlens.llm.words import exact_codes, slices
 
-CACHED_WORDS = 1 << 20  # some 100 MB
+CACHED_WORDS = 1 << 20  # some 65 MB
 BATCH_ROWS = 1_000  # token lists held at once
 
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then signs but no apostrophe
 
 
+class _Remembered:
+    """Token ids by 64-bit code, in arrays: worker processes outlive the job, and a dict would hold several times the memory."""
+
+    def __init__(self):
+        self.codes, self.slot = np.empty(0, np.uint64), np.empty(0, np.int32)  # codes in order
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def new(self, codes: np.ndarray) -> np.ndarray:
+        """Which of the codes are not remembered yet."""
+        place = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), bool)
+        inside = place < len(self.codes)
+        new[inside] = self.codes[place[inside]] != codes[inside]
+        return new
+
+    def add(self, codes: np.ndarray, found: list[bytes]) -> None:
+        """Remember the ids of distinct new codes."""
+        order = np.argsort(codes)
+        at = np.searchsorted(self.codes, codes[order])
+        self.slot = np.insert(self.slot, at, order + len(self.codes))
+        self.codes = np.insert(self.codes, at, codes[order])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)])
+
+    def spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of remembered codes start and end in ``ids``."""
+        slot = self.slot[np.searchsorted(self.codes, codes)]
+        return self.ends[slot], self.ends[slot + 1]
+
+
 class WordTokens:
     """Token ids of whole texts, each distinct word tokenised once.
 
@@ -39,6 +70,7 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread keeps memory of its own
         self.tokenizer = Tokenizer.from_file(path)
         self.steps = {
             "letters": (normalizers.Sequence([]), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)),
@@ -47,26 +79,24 @@ class WordTokens:
         self._forget()
 
     def _forget(self):
-        self.codes, self.slot = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
-        self.known: dict[str, bytes] = {"": b""}
+        self.words, self.parts = _Remembered(), _Remembered()
 
     def _learn(self, codes: np.ndarray, words: list[str]) -> None:
         parts = [m.groups() if (m := _PLAIN.fullmatch(w.lower())) else ("", w) for w in words]
-        for steps, new in (("letters", {x for x, _ in parts}), ("any", {x for _, x in parts})):
+        known = {"": b""}
+        for steps, distinct in (("letters", {x for x, _ in parts}), ("any", {x for _, x in parts})):
             self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.steps[steps]
-            new = [x for x in new if x not in self.known]
+            some = list(distinct - {""})
+            hashes = np.fromiter(map(hash, some), np.int64, len(some)).view(np.uint64)
+            new = np.flatnonzero(self.parts.new(hashes))
+            found = []
             for k in range(0, len(new), 10_000):
-                some = new[k : k + 10_000]
-                for x, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                    self.known[x] = array("I", found.ids).tobytes()
-        found = [self.known[x] + self.known[y] for x, y in parts]
-        slot = np.arange(len(codes)) + len(self.ends) - 1
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)])
-        codes, slot = np.concatenate([self.codes, codes]), np.concatenate([self.slot, slot])
-        order = np.argsort(codes, kind="stable")
-        self.codes, self.slot = codes[order], slot[order]
+                encoded = self.tokenizer.encode_batch_fast([some[i] for i in new[k : k + 10_000]], add_special_tokens=False)
+                found += [array("I", x.ids).tobytes() for x in encoded]
+            self.parts.add(hashes[new], found)
+            for x, start, end in zip(some, *(x.tolist() for x in self.parts.spans(hashes)), strict=True):
+                known[x] = self.parts.ids[start:end].tobytes()
+        self.words.add(codes, [known[x] + known[y] for x, y in parts])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text."""
@@ -77,19 +107,16 @@ class WordTokens:
             distinct, inverse = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             at = np.empty(len(distinct), np.int64)
             at[inverse] = np.arange(len(inverse))
-            if len(self.codes) + len(distinct) > CACHED_WORDS:
+            if len(self.words.codes) + len(distinct) > CACHED_WORDS:
                 self._forget()
-            place = np.searchsorted(self.codes, distinct)
-            new = np.ones(len(distinct), bool)
-            inside = place < len(self.codes)
-            new[inside] = self.codes[place[inside]] != distinct[inside]
+            new = self.words.new(distinct)
             if new.any():
                 data = words.data.tobytes()
                 self._learn(distinct[new], [data[a:b].decode() for a, b in zip(words.begin[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)])
-            slot = self.slot[np.searchsorted(self.codes, distinct)][inverse]
-            starts, sizes = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
+            starts, stops = (x[inverse] for x in self.words.spans(distinct))
+            sizes = stops - starts
             ends = np.cumsum(sizes)
-            flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+            flat = self.words.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
             edges = np.r_[0, ends][words.first]
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 yield flat[a:b]

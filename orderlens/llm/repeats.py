@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.words import Words, slices, windows, within
 
 CHUNK_WORDS = 1 << 20  # settled together in one task before anything is sent
+SORTED_WORDS = 1 << 18  # sorted at once to settle them, which takes some 64 bytes for each
 
 _PACKED = "part int, own boolean, docs binary, counts binary, codes binary, blocks binary"
 _PACKED_FIELDS = pa.schema({"part": pa.int32(), "own": pa.bool_()} | dict.fromkeys(("docs", "counts", "codes", "blocks"), pa.binary()))
@@ -75,6 +76,16 @@ def _settle(codes: np.ndarray, docs: np.ndarray, blocks: np.ndarray | None) -> n
     With ``blocks`` (is the entry also a reference block?): the code is a block somewhere and
     occurs in two documents. Without: the code occurs in an earlier document.
     """
+    out = np.empty(len(codes), bool)
+    shares = 1 << max(0, (len(codes) - 1).bit_length() - (SORTED_WORDS - 1).bit_length())
+    for k in range(shares):  # equal codes are in one share
+        at = np.flatnonzero(codes & codes.dtype.type(shares - 1) == k)
+        if len(at):
+            out[at] = _settle_sorted(codes[at], docs[at], None if blocks is None else blocks[at])
+    return out
+
+
+def _settle_sorted(codes: np.ndarray, docs: np.ndarray, blocks: np.ndarray | None) -> np.ndarray:
     order = np.argsort(codes)
     code, doc = codes[order], docs[order]
     starts = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
@@ -145,7 +156,9 @@ def _in_chunks(batches, entries, parts: int) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(held: list) -> tuple:
+    """One array of each kind; the pieces are let go."""
     codes, docs, blocks = zip(*held, strict=True)
+    held.clear()
     return np.concatenate(codes), np.concatenate(docs), None if blocks[0] is None else np.concatenate(blocks)
 
 
@@ -213,26 +226,27 @@ def _shared(packed: DataFrame, parts: int, buckets: int, kind: type) -> DataFram
     """The entries settled as shared over all tasks, packed for each bucket of documents."""
 
     def settle(batches):
-        codes, docs, blocks, own = [], [], [], []
+        codes, docs, counts, blocks, own = [], [], [], [], []
         for batch in batches:
             for x in batch.to_pylist():
-                doc = np.repeat(np.frombuffer(x["docs"], np.int64), np.frombuffer(x["counts"], np.int32))
+                doc, count = np.frombuffer(x["docs"], np.int64), np.frombuffer(x["counts"], np.int32)
                 code = np.frombuffer(x["codes"], kind)
                 if x["own"]:
-                    own.append((doc, code))
+                    own.append((np.repeat(doc, count), code))
                     if sum(len(d) for d, _ in own[-64:]) > CHUNK_WORDS or len(own) >= 64:
                         yield from _hits(own, buckets)
                         own = []
                     continue
                 codes.append(code)
                 docs.append(doc)
+                counts.append(count)
                 if x["blocks"] is not None:
                     blocks.append(np.unpackbits(np.frombuffer(x["blocks"], np.uint8), count=len(code)).astype(bool))
         if own:
             yield from _hits(own, buckets)
         if codes:
-            code, doc = np.concatenate(codes), np.concatenate(docs)
-            del codes, docs
+            code, doc = np.concatenate(codes), np.repeat(np.concatenate(docs), np.concatenate(counts))
+            del codes, docs, counts, x  # the packed bytes go with them
             shared = _settle(code, doc, np.concatenate(blocks) if blocks else None)
             yield from _hits([(doc[shared], code[shared])], buckets)
 
